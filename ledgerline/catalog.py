@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.plans import gold
+from ledgerline.plans import checks, gold
 from ledgerline.plans.warehouse import Warehouse
 
 
@@ -65,3 +65,70 @@ def sales_flat(spark: SparkSession, source_dir: str) -> DataFrame:
 def sales_by_country_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Flagship report: lines, sales and quantity by customer country and product category."""
     return gold.sales_summary(_wh(spark, source_dir).sales_flat, ["country", "category"])
+
+
+# Data-quality checks.
+
+def _check(name: str):
+    def run(spark: SparkSession, source_dir: str) -> DataFrame:
+        wh = _wh(spark, source_dir)
+        return checks.quality_checks(wh.bronze, wh.silver, wh.as_of)[name]()
+    run.__name__ = name
+    run.__doc__ = getattr(checks, name).__doc__
+    return run
+
+
+dq_marital_profile = _check("dq_marital_profile")
+dq_crm_gender_profile = _check("dq_crm_gender_profile")
+dq_customer_domain = _check("dq_customer_domain")
+dq_missing_names = _check("dq_missing_names")
+dq_invalid_cost = _check("dq_invalid_cost")
+dq_product_line_profile = _check("dq_product_line_profile")
+dq_product_line_domain = _check("dq_product_line_domain")
+dq_inverted_intervals = _check("dq_inverted_intervals")
+dq_short_product_keys = _check("dq_short_product_keys")
+dq_malformed_dates = _check("dq_malformed_dates")
+dq_dates_out_of_range = _check("dq_dates_out_of_range")
+dq_sales_inconsistencies = _check("dq_sales_inconsistencies")
+dq_zero_division_risk = _check("dq_zero_division_risk")
+dq_prefixed_ids = _check("dq_prefixed_ids")
+dq_future_birthdates = _check("dq_future_birthdates")
+dq_erp_gender_profile = _check("dq_erp_gender_profile")
+dq_hyphenated_ids = _check("dq_hyphenated_ids")
+dq_country_profile = _check("dq_country_profile")
+dq_missing_country = _check("dq_missing_country")
+dq_layer_row_counts = _check("dq_layer_row_counts")
+dq_missing_category = _check("dq_missing_category")
+dq_issue_summary = _check("dq_issue_summary")
+
+
+def dq_duplicate_customer_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.dq_duplicate_customer_ids(_wh(spark, source_dir).bronze["crm_cust_info"])
+
+
+def dq_duplicate_product_numbers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.dq_duplicate_product_numbers(_wh(spark, source_dir).silver["crm_prd_info"])
+
+
+def dq_orphan_sales_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir)
+    return checks.dq_orphan_sales_customers(wh.silver["crm_sls_details"], wh.customer_rows)
+
+
+def dq_orphan_sales_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir)
+    return checks.dq_orphan_sales_products(wh.silver["crm_sls_details"], wh.product_rows)
+
+
+def dq_unmatched_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir)
+    return checks.dq_unmatched_categories(wh.silver["crm_prd_info"], wh.bronze["erp_prd_cat"])
+
+
+def dq_customers_without_demographics(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _wh(spark, source_dir).silver
+    return checks.dq_customers_without_demographics(s["crm_cust_info"], s["erp_cust_info"], s["erp_cust_loc"])
+
+
+def dq_overlong_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.dq_overlong_values(_wh(spark, source_dir).bronze)
