@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.plans import checks, gold
+from ledgerline.plans import checks, gold, reports
 from ledgerline.plans.warehouse import Warehouse
 
 
@@ -132,3 +132,61 @@ def dq_customers_without_demographics(spark: SparkSession, source_dir: str) -> D
 
 def dq_overlong_values(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.dq_overlong_values(_wh(spark, source_dir).bronze)
+
+
+# Reports.
+
+def _flat_report(builder):
+    def run(spark: SparkSession, source_dir: str) -> DataFrame:
+        return builder(_wh(spark, source_dir).sales_flat)
+    run.__name__ = builder.__name__
+    run.__doc__ = builder.__doc__
+    return run
+
+
+def _sales_report(builder):
+    def run(spark: SparkSession, source_dir: str) -> DataFrame:
+        return builder(_wh(spark, source_dir).silver["crm_sls_details"])
+    run.__name__ = builder.__name__
+    run.__doc__ = builder.__doc__
+    return run
+
+
+monthly_sales_trend = _flat_report(reports.monthly_sales_trend)
+category_sales_by_year = _flat_report(reports.category_sales_by_year)
+sales_rollup_country_category = _flat_report(reports.sales_rollup_country_category)
+top_customers_by_sales = _flat_report(reports.top_customers_by_sales)
+top_products_per_category = _flat_report(reports.top_products_per_category)
+customer_rfm = _flat_report(reports.customer_rfm)
+cohort_retention = _flat_report(reports.cohort_retention)
+shipping_performance = _flat_report(reports.shipping_performance)
+customer_age_band_sales = _flat_report(reports.customer_age_band_sales)
+category_month_over_month = _flat_report(reports.category_month_over_month)
+gender_marital_sales = _flat_report(reports.gender_marital_sales)
+customer_profile = _flat_report(reports.customer_profile)
+sales_by_year_product_line = _flat_report(reports.sales_by_year_product_line)
+
+market_basket_pairs = _sales_report(reports.market_basket_pairs)
+repeat_purchase_gap = _sales_report(reports.repeat_purchase_gap)
+customer_running_sales = _sales_report(reports.customer_running_sales)
+order_headers = _sales_report(reports.order_headers)
+
+
+def product_margin_asof(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _wh(spark, source_dir).silver
+    return reports.product_margin_asof(s["crm_sls_details"], s["crm_prd_info"])
+
+
+def product_cost_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.product_cost_changes(_wh(spark, source_dir).bronze["crm_prd_info"])
+
+
+def customer_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.customer_versions(_wh(spark, source_dir).bronze["crm_cust_info"])
+
+
+def latest_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Newest CRM record per customer id, raw values."""
+    return reports.latest_records(
+        _wh(spark, source_dir).bronze["crm_cust_info"], ["cst_id"],
+        ["cst_create_date", "cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gendr"])
