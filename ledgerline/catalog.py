@@ -8,10 +8,18 @@ reproducible; the underlying plan functions take them as parameters.
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.plans import checks, gold, reports
+from ledgerline import DEFAULT_AS_OF, DEFAULT_RUN_AT
+from ledgerline.plans import checks, gold, jobs, reports
+from ledgerline.plans.storage import TableStore
 from ledgerline.plans.warehouse import Warehouse
+from ledgerline.session import work_dir
+from ledgerline.sources import feeds
+from ledgerline.sources.tables import read_feed_files
 
 
 def _wh(spark: SparkSession, source_dir: str) -> Warehouse:
@@ -190,3 +198,59 @@ def latest_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.latest_records(
         _wh(spark, source_dir).bronze["crm_cust_info"], ["cst_id"],
         ["cst_create_date", "cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gendr"])
+
+
+# Jobs that write tables. Each writes under the session's work folder, in a
+# store keyed by the source folder, so reruns on the same input are idempotent.
+
+def _store(spark: SparkSession, source_dir: str, job: str) -> TableStore:
+    tag = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
+    return TableStore(spark, work_dir(spark, f"{job}-{tag}"))
+
+
+def feed_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every delivered data line that cannot be parsed, with the reason."""
+    return feeds.rejected_lines(feeds.parse_feed_lines(read_feed_files(spark, source_dir)))
+
+
+def load_bronze_feeds(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Parse all delivered files into the six bronze tables and the quarantine; counts per table."""
+    return jobs.load_bronze_feeds(_store(spark, source_dir, "bronze"), read_feed_files(spark, source_dir))
+
+
+def load_silver(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild the six silver tables from the bronze tables; rows in and out per table."""
+    wh = _wh(spark, source_dir)
+    return jobs.load_silver(_store(spark, source_dir, "silver"), wh.bronze, wh.as_of, wh.run_at)
+
+
+def publish_gold(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write both dimensions and the fact from one silver snapshot and publish them as views."""
+    wh = _wh(spark, source_dir)
+    return jobs.publish_gold(_store(spark, source_dir, "gold"), wh.silver)
+
+
+def run_quality_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run and store the 22 checks with one as-of date; rows returned per check."""
+    wh = _wh(spark, source_dir)
+    return jobs.run_quality_checks(_store(spark, source_dir, "checks"), wh.bronze, wh.silver, wh.as_of)
+
+
+def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivered files through bronze, silver, gold and checks; resumes after a stop."""
+    return jobs.refresh_warehouse(_store(spark, source_dir, "refresh"), read_feed_files(spark, source_dir),
+                                  DEFAULT_AS_OF, DEFAULT_RUN_AT)
+
+
+def incremental_feed_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Append newly delivered sales files to bronze sales once each; one row per file."""
+    wh = _wh(spark, source_dir)
+    return jobs.incremental_feed_load(_store(spark, source_dir, "incremental"), read_feed_files(spark, source_dir),
+                                      base_sales=wh.bronze["crm_sls_details"])
+
+
+def upsert_customers_from_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge weekly customer files into the CRM customers, newest record per id winning."""
+    wh = _wh(spark, source_dir)
+    return jobs.upsert_customers_from_feed(_store(spark, source_dir, "customers"), wh.bronze["crm_cust_info"],
+                                           read_feed_files(spark, source_dir))
