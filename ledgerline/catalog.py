@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline import DEFAULT_AS_OF, DEFAULT_RUN_AT
-from ledgerline.plans import checks, gold, jobs, reports
+from ledgerline.plans import checks, gold, identity, jobs, reports
 from ledgerline.plans.storage import TableStore
 from ledgerline.plans.warehouse import Warehouse
 from ledgerline.session import work_dir
@@ -254,3 +254,39 @@ def upsert_customers_from_feed(spark: SparkSession, source_dir: str) -> DataFram
     wh = _wh(spark, source_dir)
     return jobs.upsert_customers_from_feed(_store(spark, source_dir, "customers"), wh.bronze["crm_cust_info"],
                                            read_feed_files(spark, source_dir))
+
+
+# Reconciliation, identity, approximations and samples.
+
+def layer_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row counts and sales totals of bronze, silver and gold sales."""
+    wh = _wh(spark, source_dir)
+    return reports.layer_reconciliation(wh.bronze["crm_sls_details"], wh.silver["crm_sls_details"], wh.sales_flat)
+
+
+def duplicate_customer_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Different customer ids sharing a normalised full name and birth date."""
+    s = _wh(spark, source_dir).silver
+    return identity.duplicate_customer_candidates(s["crm_cust_info"], s["erp_cust_info"])
+
+
+def customer_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer ids linked transitively by name and birth date or by customer key."""
+    s = _wh(spark, source_dir).silver
+    return identity.customer_identity_clusters(s["crm_cust_info"], s["erp_cust_info"])
+
+
+approx_distinct_customers_by_month = _sales_report(reports.approx_distinct_customers_by_month)
+approx_sales_quantiles_by_category = _flat_report(reports.approx_sales_quantiles_by_category)
+approx_top_products = _sales_report(reports.approx_top_products)
+
+
+def sample_sales_by_category(spark: SparkSession, source_dir: str, per_stratum: int = 1000,
+                             seed: int = 20260101) -> DataFrame:
+    """Stratified random sample of flat sales rows, up to ``per_stratum`` per category."""
+    from ledgerline.operators.sampling import with_draw_key
+    from ledgerline.plans.silver import clean_sales
+    wh = _wh(spark, source_dir)
+    sales = clean_sales(with_draw_key(wh.bronze["crm_sls_details"], seed), wh.run_at, keep=("_draw",))
+    flat = gold.build_sales_flat(sales, wh.customer_rows, wh.product_rows, keep=("_draw",))
+    return reports.sample_sales_by_category(flat, per_stratum)

@@ -113,6 +113,12 @@ def prefer_master(master: ColumnOrName, fallback: ColumnOrName, unknown: str = "
         F.coalesce(col(fallback), F.lit(unknown)))
 
 
+# Whitespace removed from names before comparing them: ASCII whitespace, the
+# vertical tab, every Unicode space separator (no-break spaces included) and
+# the byte-order mark. The pattern reads the same in Java and RE2 syntax.
+WHITESPACE_PATTERN = r"[\s\x{0B}\p{Z}\x{FEFF}]+"
+
+
 def squeeze_name(c: ColumnOrName) -> Column:
     """Upper-case with every whitespace character removed (spaces, tabs, no-break spaces)."""
-    return F.upper(F.regexp_replace(col(c), r"[\s\p{Z}\uFEFF]+", ""))
+    return F.upper(F.regexp_replace(col(c), WHITESPACE_PATTERN, ""))

@@ -111,7 +111,8 @@ FLAT_COLUMNS = ["order_number", "order_date", "shipment_date", "due_date", "sale
                 "product_line", "cost"]
 
 
-def build_sales_flat(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+def build_sales_flat(sales: DataFrame, customers: DataFrame, products: DataFrame,
+                     keep: tuple[str, ...] = ()) -> DataFrame:
     """One wide row per fact row, from silver sales and the dimension rows.
 
     A fact row carries the surrogate key of the dimension row it matched, so
@@ -131,7 +132,7 @@ def build_sales_flat(sales: DataFrame, customers: DataFrame, products: DataFrame
         F.col("sls_ord_num").alias("order_number"), F.col("sls_order_dt").alias("order_date"),
         F.col("sls_ship_dt").alias("shipment_date"), F.col("sls_due_dt").alias("due_date"),
         F.col("sls_sales").alias("sales"), F.col("sls_quantity").alias("quantity"),
-        F.col("sls_price").alias("price"), *FLAT_COLUMNS[7:])
+        F.col("sls_price").alias("price"), *FLAT_COLUMNS[7:], *keep)
 
 
 def flat_from_star(fact: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:

@@ -462,3 +462,56 @@ FROM (SELECT *, row_number() OVER (PARTITION BY cst_id ORDER BY cst_create_date
         cst_marital_status DESC NULLS LAST, cst_gendr DESC NULLS LAST) AS n
       FROM crm_cust_info WHERE cst_id IS NOT NULL)
 WHERE n = 1"""
+
+
+def layer_reconciliation(bronze_sales: DataFrame, silver_sales: DataFrame, flat: DataFrame) -> DataFrame:
+    """Row counts and sales totals of bronze, silver and gold sales (the fact has the flat rows)."""
+    parts = [
+        bronze_sales.agg(F.lit("bronze").alias("layer"), F.count(F.lit(1)).cast("bigint").alias("row_count"),
+                         F.sum("sls_sales").cast("bigint").alias("total_sales")),
+        silver_sales.agg(F.lit("silver").alias("layer"), F.count(F.lit(1)).cast("bigint").alias("row_count"),
+                         F.sum("sls_sales").cast("bigint").alias("total_sales")),
+        flat.agg(F.lit("gold").alias("layer"), F.count(F.lit(1)).cast("bigint").alias("row_count"),
+                 F.sum("sales").cast("bigint").alias("total_sales")),
+    ]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+LAYER_RECONCILIATION_SQL = _with_gold("""SELECT 'bronze' AS layer, CAST(count(*) AS BIGINT) AS row_count,
+       CAST(sum(sls_sales) AS BIGINT) AS total_sales FROM crm_sls_details
+UNION ALL SELECT 'silver', CAST(count(*) AS BIGINT), CAST(sum(sls_sales) AS BIGINT) FROM silver_sales
+UNION ALL SELECT 'gold', CAST(count(*) AS BIGINT), CAST(sum(sales) AS BIGINT) FROM fact_sales""")
+
+
+def approx_distinct_customers_by_month(silver_sales: DataFrame) -> DataFrame:
+    """Estimated distinct buying customers per order month (HyperLogLog++, about 1% error)."""
+    from ledgerline.operators.sketches import approx_distinct
+    base = silver_sales.where(F.col("sls_cust_id").isNotNull() & F.col("sls_order_dt").isNotNull())
+    return approx_distinct(base, [month_start("sls_order_dt").alias("order_month")], "sls_cust_id",
+                           "approx_customers")
+
+
+def approx_sales_quantiles_by_category(flat: DataFrame) -> DataFrame:
+    """Median, 90th and 99th percentile of line sales per category (rank error below 0.01%)."""
+    from ledgerline.operators.sketches import approx_quantiles
+    base = flat.where(F.col("sales").isNotNull())
+    out = approx_quantiles(base, ["category"], "sales", [0.5, 0.9, 0.99], ["p50", "p90", "p99"])
+    return out.select("category", "lines", *[F.col(c).cast("bigint").alias(c) for c in ("p50", "p90", "p99")])
+
+
+def approx_top_products(silver_sales: DataFrame, share: float = 0.01) -> DataFrame:
+    """Products holding at least ``share`` of all sales lines, with their line counts."""
+    from ledgerline.operators.sketches import heavy_hitters
+    hits = heavy_hitters(silver_sales, key("sls_prd_key"), share)
+    return hits.select(F.col("item").alias("product_number"), F.col("est_lines").cast("bigint").alias("est_lines"))
+
+
+SAMPLE_COLUMNS = ["category", "order_number", "product_number", "customer_id", "order_date", "sales"]
+
+
+def sample_sales_by_category(flat_with_draw: DataFrame, per_stratum: int = 1000) -> DataFrame:
+    """Up to ``per_stratum`` uniformly drawn flat rows per category (``_draw`` holds the keys)."""
+    from ledgerline.operators.sampling import stratified_sample
+    picked = stratified_sample(flat_with_draw, ["category"], per_stratum, "_draw",
+                               tiebreak=["customer_no", "first_name", "last_name", "product_name", "subcategory"])
+    return picked.select(*SAMPLE_COLUMNS)

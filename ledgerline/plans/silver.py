@@ -65,8 +65,11 @@ def clean_products(df: DataFrame, run_at=DEFAULT_RUN_AT) -> DataFrame:
         "prd_start_dt", "prd_end_dt", as_timestamp_literal(run_at).alias("loaded_at"))
 
 
-def clean_sales(df: DataFrame, run_at=DEFAULT_RUN_AT) -> DataFrame:
-    """Parse the integer dates, repair the amount and derive missing prices from raw values."""
+def clean_sales(df: DataFrame, run_at=DEFAULT_RUN_AT, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Parse the integer dates, repair the amount and derive missing prices from raw values.
+
+    ``keep`` names extra input columns passed through unchanged.
+    """
     return df.select(
         "sls_ord_num", "sls_prd_key", "sls_cust_id",
         parse_int_date("sls_order_dt").alias("sls_order_dt"),
@@ -75,7 +78,7 @@ def clean_sales(df: DataFrame, run_at=DEFAULT_RUN_AT) -> DataFrame:
         repair_sales("sls_sales", "sls_quantity", "sls_price").alias("sls_sales"),
         F.col("sls_quantity"),
         derive_price("sls_sales", "sls_quantity", "sls_price").alias("sls_price"),
-        as_timestamp_literal(run_at).alias("loaded_at"))
+        as_timestamp_literal(run_at).alias("loaded_at"), *keep)
 
 
 def clean_demographics(df: DataFrame, as_of=DEFAULT_AS_OF, run_at=DEFAULT_RUN_AT) -> DataFrame:
