@@ -290,3 +290,21 @@ def sample_sales_by_category(spark: SparkSession, source_dir: str, per_stratum:
     sales = clean_sales(with_draw_key(wh.bronze["crm_sls_details"], seed), wh.run_at, keep=("_draw",))
     flat = gold.build_sales_flat(sales, wh.customer_rows, wh.product_rows, keep=("_draw",))
     return reports.sample_sales_by_category(flat, per_stratum)
+
+
+# Models.
+
+def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Four customer segments by recency, frequency and monetary value."""
+    return reports.customer_segments(reports.customer_rfm(_wh(spark, source_dir).sales_flat))
+
+
+def impute_gender(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gender predicted from first names for customers whose gender is unknown."""
+    return reports.impute_gender(_wh(spark, source_dir).silver["crm_cust_info"])
+
+
+def sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Next three months of sales per category from each category's recent trend."""
+    wh = _wh(spark, source_dir)
+    return reports.sales_forecast(wh.sales_flat, wh.as_of)

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from ledgerline.operators.sequence import ordered_scan
 
 
-def competition_rank(df: DataFrame, keys: Sequence[str], value: str, name: str,
-                     descending: bool = True) -> DataFrame:
-    """``name`` = 1 + rows of the same keys with a strictly better ``value`` (ties share a rank).
+def rank_table(df: DataFrame, keys: Sequence[str], value: str, name: str,
+               descending: bool = True) -> DataFrame:
+    """One row per (keys, value) with ``name`` = 1 + rows of the same keys with a better value.
 
     Rows are first counted per (keys, value); the running count over those
     distinct values comes from ``ordered_scan``, which splits a large key
@@ -23,9 +23,15 @@ def competition_rank(df: DataFrame, keys: Sequence[str], value: str, name: str,
     sort_value = (-F.col(value)) if descending else F.col(value)
     counts = counts.withColumn("_rank_sort", sort_value)
     scanned = ordered_scan(counts, keys, ["_rank_sort"], running=("_rank_n", "_rank_cum"))
-    ranks = scanned.select(*[F.col(k).alias(f"_rank_k{i}") for i, k in enumerate(keys)],
-                           F.col(value).alias("_rank_v"),
-                           (F.col("_rank_cum") - F.col("_rank_n") + 1).cast("int").alias(name))
+    return scanned.select(*keys, value, (F.col("_rank_cum") - F.col("_rank_n") + 1).cast("int").alias(name))
+
+
+def competition_rank(df: DataFrame, keys: Sequence[str], value: str, name: str,
+                     descending: bool = True) -> DataFrame:
+    """``name`` = 1 + rows of the same keys with a strictly better ``value`` (ties share a rank)."""
+    keys = list(keys)
+    ranks = rank_table(df, keys, value, name, descending).select(
+        *[F.col(k).alias(f"_rank_k{i}") for i, k in enumerate(keys)], F.col(value).alias("_rank_v"), name)
     cond = [df[value] == ranks["_rank_v"]] + [
         df[k].eqNullSafe(ranks[f"_rank_k{i}"]) for i, k in enumerate(keys)]
     joined = df.join(ranks, cond, "inner")

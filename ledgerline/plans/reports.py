@@ -18,8 +18,9 @@ from ledgerline.functions.dates import (
     whole_years_between,
 )
 from ledgerline.functions.text import decode_gender, decode_marital_status, key, trim_names
-from ledgerline.operators.ranking import competition_rank, top_k_with_ties
+from ledgerline.operators.ranking import competition_rank, rank_table, top_k_with_ties
 from ledgerline.operators.sequence import ordered_scan
+from ledgerline.session import reliable_checkpoint
 
 
 def _sum(c: str, alias: str, zero_when_empty: bool = False):
@@ -80,10 +81,12 @@ def customer_rfm(flat: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
         F.date_diff(as_date_literal(as_of), F.max("order_date")).cast("int").alias("recency_days"),
         F.count_distinct("order_number").cast("bigint").alias("frequency"),
         F.coalesce(F.sum("sales"), F.lit(0)).cast("bigint").alias("monetary"))
+    per = reliable_checkpoint(per)
     n = per.agg(F.count(F.lit(1))).scalar()
-    ranked = competition_rank(per, [], "recency_days", "_r_rank", descending=False)
-    ranked = competition_rank(ranked, [], "frequency", "_f_rank")
-    ranked = competition_rank(ranked, [], "monetary", "_m_rank")
+    r = rank_table(per, [], "recency_days", "_r_rank", descending=False)
+    f = rank_table(per, [], "frequency", "_f_rank")
+    m = rank_table(per, [], "monetary", "_m_rank")
+    ranked = per.join(r, "recency_days").join(f, "frequency").join(m, "monetary")
     scored = ranked.select("customer_id", "recency_days", "frequency", "monetary",
                            _score("_r_rank", n).alias("r_score"), _score("_f_rank", n).alias("f_score"),
                            _score("_m_rank", n).alias("m_score"))
@@ -515,3 +518,42 @@ def sample_sales_by_category(flat_with_draw: DataFrame, per_stratum: int = 1000)
     picked = stratified_sample(flat_with_draw, ["category"], per_stratum, "_draw",
                                tiebreak=["customer_no", "first_name", "last_name", "product_name", "subcategory"])
     return picked.select(*SAMPLE_COLUMNS)
+
+
+def customer_segments(rfm: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
+    """Four customer segments from standardised recency, frequency and log monetary value."""
+    from ledgerline.operators.learn import kmeans_segments, standardise
+    feats = rfm.select("customer_id", F.col("recency_days").cast("double").alias("recency"),
+                       F.col("frequency").cast("double").alias("frequency"),
+                       F.log1p(F.greatest(F.col("monetary"), F.lit(0)).cast("double")).alias("monetary"))
+    z = standardise(feats, ["recency", "frequency", "monetary"])
+    seg = kmeans_segments(z.select("customer_id", "z_recency", "z_frequency", "z_monetary"),
+                          ["z_recency", "z_frequency", "z_monetary"], k, seed)
+    return seg.select("customer_id", "segment", "z_recency", "z_frequency", "z_monetary")
+
+
+def impute_gender(silver_customers: DataFrame) -> DataFrame:
+    """Predict gender for customers without one, from first names of customers with one."""
+    from ledgerline.operators.learn import predict_gender_by_name, train_gender_by_name
+    usable = F.col("cst_firstname").isNotNull() & (F.trim("cst_firstname") != "")
+    labelled = silver_customers.where(usable & F.col("cst_gendr").isin("Female", "Male"))
+    unknown = silver_customers.where(usable & (F.col("cst_gendr") == "N/A")).select("cst_id", "cst_firstname")
+    return predict_gender_by_name(train_gender_by_name(labelled), unknown)
+
+
+def sales_forecast(flat: DataFrame, as_of=DEFAULT_AS_OF, horizon: int = 3, window: int = 24) -> DataFrame:
+    """Monthly sales per category for the next ``horizon`` months from a linear trend.
+
+    History is the order months from 1900 up to ``as_of`` (later or earlier
+    dates are data errors); the trend is fitted per category on the last
+    ``window`` months, months without sales counting as zero.
+    """
+    from ledgerline.operators.learn import linear_trend_forecast
+    base = flat.where(F.col("order_date").between(F.lit("1900-01-01").cast("date"), as_date_literal(as_of)))
+    month_index = (F.year("order_date") * 12 + F.month("order_date") - 1).alias("_m")
+    monthly = base.groupBy("category", month_index).agg(F.coalesce(F.sum("sales"), F.lit(0)).alias("_sales"))
+    fc = linear_trend_forecast(monthly, "category", "_m", "_sales", horizon, window)
+    month = F.make_date((F.col("_m") / 12).cast("int"), (F.col("_m") % 12 + 1).cast("int"), F.lit(1))
+    return fc.select("category", month.alias("forecast_month"),
+                     F.round("forecast").cast("bigint").alias("forecast_sales"),
+                     F.lit("linear trend").alias("method"))

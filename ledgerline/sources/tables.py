@@ -18,14 +18,45 @@ def table_path(source_dir: str, name: str) -> str:
 
 
 def read_bronze(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """One bronze table with its declared schema; filters and projections reach the scan."""
-    return conform(spark.read.parquet(table_path(source_dir, name)), BRONZE[name])
+    """One bronze table read with its declared schema (no footer inference).
+
+    Filters and projections still reach the Parquet scan.
+    """
+    schema = BRONZE[name]
+    return spark.read.schema(schema).parquet(table_path(source_dir, name))
+
+
+class BronzeTables(dict):
+    """The bronze tables of a folder, each opened on first use."""
+
+    def __init__(self, spark: SparkSession, source_dir: str):
+        super().__init__()
+        self._spark, self._dir = spark, source_dir
+
+    def __missing__(self, name: str) -> DataFrame:
+        if name not in BRONZE:
+            raise KeyError(name)
+        df = read_bronze(self._spark, self._dir, name)
+        self[name] = df
+        return df
+
+    def keys(self):
+        return BRONZE.keys()
+
+    def __iter__(self):
+        return iter(BRONZE_TABLES)
+
+    def items(self):
+        return [(name, self[name]) for name in BRONZE_TABLES]
+
+    def values(self):
+        return [self[name] for name in BRONZE_TABLES]
 
 
 def read_bronze_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    return {name: read_bronze(spark, source_dir, name) for name in BRONZE_TABLES}
+    return BronzeTables(spark, source_dir)
 
 
 def read_feed_files(spark: SparkSession, source_dir: str) -> DataFrame:
     """Delivered CSV files, one row per line."""
-    return conform(spark.read.parquet(table_path(source_dir, "feed_files")), FEED_FILES)
+    return spark.read.schema(FEED_FILES).parquet(table_path(source_dir, "feed_files"))
