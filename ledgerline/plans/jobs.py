@@ -278,3 +278,27 @@ def upsert_customers_from_feed(store: TableStore, customers: DataFrame, feed_lin
     merged = merge_customers(customers, customer_delta(feed_lines))
     store.replace(merged, "crm_cust_info_merged", stage="upsert")
     return store.read("crm_cust_info_merged")
+
+
+# Bronze from a folder of source CSV files.
+
+def load_bronze_csv(store: TableStore, source_dir: str, files: dict[str, str] | None = None,
+                    run_id: str = "bronze-csv") -> DataFrame:
+    """Load the six source CSV files of ``source_dir`` into bronze, quarantining bad lines."""
+    from ledgerline.sources.csv_files import SOURCE_FILES, ingest_csv
+    files = files or SOURCE_FILES
+    spark = store.spark
+    tables, rejects = {}, []
+    for table, rel in files.items():
+        rows, bad = ingest_csv(spark, f"{source_dir.rstrip('/')}/{rel}", table)
+        tables[table] = rows
+        rejects.append(bad.withColumn("bronze_table", F.lit(table)))
+    quarantine = rejects[0]
+    for bad in rejects[1:]:
+        quarantine = quarantine.unionByName(bad)
+    written = run_stage(store, run_id, "bronze", lambda: {**tables, REJECTS: quarantine},
+                        notes={REJECTS: "quarantine"})
+    rejected = {r["bronze_table"]: r["n"] for r in
+                store.read(REJECTS).groupBy("bronze_table").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return _rows(spark, "bronze_table string, rows_loaded bigint, rows_rejected bigint",
+                 [(t, written[t], rejected.get(t, 0)) for t in files])

@@ -82,9 +82,10 @@ def _field_problem(spec: Column, i: Column) -> Column:
                   F.concat(name, F.lit(" is longer than "), spec["limit"].cast("string"), F.lit(" characters"))))
 
 
-def _line_problem() -> Column:
+def line_problem() -> Column:
     """First broken rule of a split data line, NULL when it parses.
 
+    Reads ``bronze_table``, ``_text`` (the line) and ``_fields`` (its fields).
     One generic rule per field reads the table's layout from a small literal
     map, which keeps the expression the same size whatever the number of feeds.
     """
@@ -114,21 +115,25 @@ def parse_feed_lines(feed_lines: DataFrame, earliest_copy_only: bool = True) ->
     split = tagged.withColumn("_text", text).withColumn("_fields", F.split(text, ",", -1))
     is_data = F.col("line_no") > 1
     return split.withColumn("is_data", is_data).withColumn(
-        "reason", F.when(is_data, _line_problem())).drop("_text")
+        "reason", F.when(is_data, line_problem())).drop("_text")
 
 
-def typed_rows(parsed: DataFrame, table: str, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Accepted data lines of ``table`` as typed bronze rows (plus ``extra`` columns)."""
-    schema = BRONZE[table]
-    ok = parsed.where((F.col("bronze_table") == table) & F.col("is_data") & F.col("reason").isNull())
+def typed_fields(table: str) -> list[Column]:
+    """The fields of ``_fields`` converted to the columns of ``table``."""
     cols = []
-    for i, f in enumerate(schema.fields):
+    for i, f in enumerate(BRONZE[table].fields):
         v = _field(i)
         if isinstance(f.dataType, T.DateType):
             cols.append(F.to_date(v, "yyyy-MM-dd").alias(f.name))
         else:
             cols.append(v.cast(f.dataType).alias(f.name))
-    return ok.select(*extra, *cols)
+    return cols
+
+
+def typed_rows(parsed: DataFrame, table: str, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Accepted data lines of ``table`` as typed bronze rows (plus ``extra`` columns)."""
+    ok = parsed.where((F.col("bronze_table") == table) & F.col("is_data") & F.col("reason").isNull())
+    return ok.select(*extra, *typed_fields(table))
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
