@@ -22,8 +22,25 @@ from ledgerline.sources import feeds
 from ledgerline.sources.tables import read_feed_files
 
 
+_WAREHOUSES: dict[tuple, Warehouse] = {}
+
+
 def _wh(spark: SparkSession, source_dir: str) -> Warehouse:
-    return Warehouse(spark, source_dir)
+    """The warehouse of ``source_dir`` for this session, built once and shared by queries.
+
+    Its materialised pieces (rebuilt product intervals, numbered dimensions)
+    are then computed once per session instead of once per query.
+    """
+    key = (id(spark), os.path.abspath(source_dir))
+    wh = _WAREHOUSES.get(key)
+    if wh is None or wh.spark is not spark:
+        wh = _WAREHOUSES[key] = Warehouse(spark, source_dir)
+    return wh
+
+
+def forget_warehouses() -> None:
+    """Drop the shared warehouses (after the source tables changed)."""
+    _WAREHOUSES.clear()
 
 
 # Silver tables.
