@@ -138,3 +138,8 @@ def close_intervals(df: DataFrame, key_col: str, start: str, tiebreak: str, end:
     """
     scanned = ordered_scan(df, [key_col], [start, tiebreak], lead={"_next_start": start})
     return scanned.withColumn(end, F.date_sub(F.col("_next_start"), 1)).drop("_next_start")
+
+
+def assign_surrogate_key(df: DataFrame, order_by: Sequence[str], name: str) -> DataFrame:
+    """Number the rows 1..N over the whole table in ``order_by`` order (NULL first)."""
+    return number_rows(df, order_by, name)

@@ -428,3 +428,17 @@ def _overlong_sql() -> str:
 
 
 DQ_OVERLONG_VALUES_SQL = _overlong_sql()
+
+
+def dq_duplicate_keys(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Keys that are NULL or repeat, with their row counts and distinct full rows."""
+    return duplicate_keys(df, keys)
+
+
+def dq_orphan_facts(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str | None = None,
+                    normalise: bool = False) -> DataFrame:
+    """Fact rows whose key matches no dimension row (a NULL key never matches)."""
+    dim_key = dim_key or fact_key
+    left = key(fact[fact_key]) if normalise else fact[fact_key]
+    right = key(dim_key) if normalise else F.col(dim_key)
+    return orphans(fact, dim, left, right)

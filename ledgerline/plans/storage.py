@@ -124,3 +124,10 @@ class TableStore:
             return set()
         rows = log.where((F.col("run_id") == run_id) & F.col("stage").isNotNull()).select("stage").distinct()
         return {r["stage"] for r in rows.collect()}
+
+
+def full_refresh(store: TableStore, df: DataFrame, table: str, schema: T.StructType | None = None) -> int:
+    """Replace ``table`` with ``df`` (cast to ``schema`` when given); the old rows stay until success."""
+    if schema is not None:
+        df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return store.replace(df, table)
