@@ -33,3 +33,35 @@ def broadcast_if_small(df: DataFrame, max_bytes: int | None = None) -> tuple[Dat
     if rows * estimated_row_bytes(df) <= max_bytes:
         return F.broadcast(df), True
     return df, False
+
+
+def month_index(c) -> F.Column:
+    """Months since year 0 (January of year y is 12 * y)."""
+    return F.year(c) * 12 + F.month(c) - 1
+
+
+def interval_join(events: DataFrame, intervals: DataFrame, key: str, at: str, start: str, end: str,
+                  how: str = "inner") -> DataFrame:
+    """Events joined to the intervals of the same key with ``start <= at`` and (``end`` NULL or ``at <= end``).
+
+    A range join without multiplying each event by every interval of its
+    key: intervals are expanded to the calendar months they cover (clipped
+    to the months that events occupy; an open end runs to the last of them),
+    events carry their own month, and the equi-join on (key, month) only
+    pairs an event with the intervals touching its month before the exact
+    date test. Each (event, interval) pair meets in exactly one month.
+    Intervals with a NULL start or an end before their start never match.
+    """
+    span = events.where(F.col(at).isNotNull()).agg(F.min(month_index(F.col(at))).alias("lo"),
+                                                   F.max(month_index(F.col(at))).alias("hi"))
+    lo, hi = span.select("lo").scalar(), span.select("hi").scalar()
+    valid = intervals.where(F.col(start).isNotNull() & (F.col(end).isNull() | (F.col(end) >= F.col(start))))
+    first = F.greatest(month_index(F.col(start)), lo)
+    last = F.least(F.coalesce(month_index(F.col(end)), hi), hi)
+    expanded = (valid.where(first <= last)
+                .withColumn("_i_bucket", F.explode(F.sequence(first, last)))
+                .withColumnRenamed(key, "_i_key"))
+    dated = events.withColumn("_e_bucket", month_index(F.col(at)))
+    cond = ((dated[key] == expanded["_i_key"]) & (dated["_e_bucket"] == expanded["_i_bucket"])
+            & (expanded[start] <= dated[at]) & (expanded[end].isNull() | (dated[at] <= expanded[end])))
+    return dated.join(expanded, cond, how).drop("_e_bucket", "_i_bucket", "_i_key")

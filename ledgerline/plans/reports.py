@@ -109,14 +109,15 @@ def cohort_retention(flat: DataFrame) -> DataFrame:
 def product_margin_asof(silver_sales: DataFrame, silver_products: DataFrame) -> DataFrame:
     """Margin with the cost of the product version valid on each order date.
 
-    An equi-join on the normalised product number narrowed by the validity
-    interval; a sale matches every version valid on its date.
+    A bucketed range join (``interval_join``): a sale meets only the versions
+    of its product that touch its order month, then the exact validity test
+    applies; a sale matches every version valid on its date.
     """
+    from ledgerline.operators.joins import interval_join
     s = silver_sales.where(F.col("sls_order_dt").isNotNull()).select(
         key("sls_prd_key").alias("product_number"), "sls_order_dt", "sls_sales", "sls_quantity")
-    v = silver_products.select(key("prd_key").alias("_vkey"), "prd_start_dt", "prd_end_dt", "prd_cost")
-    matched = s.join(v, (s["product_number"] == v["_vkey"]) & (v["prd_start_dt"] <= s["sls_order_dt"])
-                     & (v["prd_end_dt"].isNull() | (v["prd_end_dt"] >= s["sls_order_dt"])), "inner")
+    v = silver_products.select(key("prd_key").alias("product_number"), "prd_start_dt", "prd_end_dt", "prd_cost")
+    matched = interval_join(s, v, "product_number", "sls_order_dt", "prd_start_dt", "prd_end_dt")
     per = matched.groupBy("product_number", F.year("sls_order_dt").alias("order_year")).agg(
         _lines(), _sum("sls_sales", "sales", zero_when_empty=True),
         F.coalesce(F.sum(F.col("sls_quantity").cast("bigint") * F.col("prd_cost").cast("bigint")),

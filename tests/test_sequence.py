@@ -58,3 +58,24 @@ def test_ranks_match_window_ranks(spark):
     ranked = df.withColumn("r", F.rank().over(Window.orderBy(F.desc("v")))).where("r <= 10")
     assert sorted(tuple(r) for r in top.select("id", "r").collect()) == \
         sorted(tuple(r) for r in ranked.select("id", "r").collect())
+
+
+def test_interval_join_matches_brute_force(spark):
+    import datetime as dt
+
+    from ledgerline.operators.joins import interval_join
+    rnd = random.Random(11)
+    base = dt.date(2020, 1, 1)
+    events = [(f"p{rnd.randint(0, 4)}", base + dt.timedelta(days=rnd.randint(0, 900)), i) for i in range(600)]
+    events.append(("p1", None, 9999))
+    intervals = []
+    for j in range(200):
+        start = None if j % 37 == 0 else base + dt.timedelta(days=rnd.randint(-100, 900))
+        end = None if j % 3 == 0 or start is None else start + dt.timedelta(days=rnd.randint(-20, 200))
+        intervals.append(("p0" if j % 2 else f"p{rnd.randint(0, 4)}", start, end, j))
+    e = spark.createDataFrame(events, "k string, d date, eid int")
+    v = spark.createDataFrame(intervals, "k string, s date, x date, vid int")
+    got = sorted((r.eid, r.vid) for r in interval_join(e, v, "k", "d", "s", "x").collect())
+    expected = sorted((eid, vid) for k, d, eid in events for kk, s, x, vid in intervals
+                      if k == kk and d is not None and s is not None and s <= d and (x is None or d <= x))
+    assert got == expected
