@@ -52,9 +52,9 @@ def interval_join(events: DataFrame, intervals: DataFrame, key: str, at: str, st
     date test. Each (event, interval) pair meets in exactly one month.
     Intervals with a NULL start or an end before their start never match.
     """
-    span = events.where(F.col(at).isNotNull()).agg(F.min(month_index(F.col(at))).alias("lo"),
-                                                   F.max(month_index(F.col(at))).alias("hi"))
-    lo, hi = span.select("lo").scalar(), span.select("hi").scalar()
+    span = events.where(F.col(at).isNotNull()).agg(F.struct(
+        F.min(month_index(F.col(at))).alias("lo"), F.max(month_index(F.col(at))).alias("hi"))).scalar()
+    lo, hi = span["lo"], span["hi"]
     valid = intervals.where(F.col(start).isNotNull() & (F.col(end).isNull() | (F.col(end) >= F.col(start))))
     first = F.greatest(month_index(F.col(start)), lo)
     last = F.least(F.coalesce(month_index(F.col(end)), hi), hi)

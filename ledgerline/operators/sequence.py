@@ -3,7 +3,10 @@
 A plain ``Window.partitionBy(key).orderBy(...)`` sends every row of a key to
 one task, and a window without ``partitionBy`` sends the whole table to one
 task. Both fail when one key (or the whole table) holds a large share of the
-data. ``ordered_scan`` instead:
+data. ``ordered_scan`` first counts the rows of the largest key (one small
+aggregate). When every key fits in one task (``ledgerline.scan.maxRowsPerKey``,
+2,000,000 rows by default) it uses ordinary windows per key. Otherwise, and
+always for a scan of the whole table, it:
 
 1. range-partitions the rows on ``keys + order`` (a hot key is cut into
    several ranges) and checkpoints, because sampled range bounds may differ
@@ -41,12 +44,31 @@ _PREV = "_scan_prev"
 _NEXT = "_scan_next"
 
 
+DEFAULT_MAX_ROWS_PER_KEY = 2_000_000
+
+
+def _plain_scan(df: DataFrame, keys: list[str], order: list[str], seq, running, lag, lead) -> DataFrame:
+    """The same columns from ordinary windows partitioned by ``keys`` (every key fits one task)."""
+    w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    cols = [F.col(c) for c in df.columns]
+    if seq:
+        cols.append(F.row_number().over(w).cast("bigint").alias(seq))
+    if running:
+        value, out = running
+        cols.append(F.sum(F.coalesce(F.col(value), F.lit(0)).cast("bigint")).over(
+            w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias(out))
+    cols += [F.lag(src).over(w).alias(out) for out, src in lag.items()]
+    cols += [F.lead(src).over(w).alias(out) for out, src in lead.items()]
+    return df.select(*cols)
+
+
 def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], *,
                  seq: str | None = None,
                  running: tuple[str, str] | None = None,
                  lag: Mapping[str, str] | None = None,
                  lead: Mapping[str, str] | None = None,
-                 partitions: int | None = None) -> DataFrame:
+                 partitions: int | None = None,
+                 max_rows_per_key: int | None = None) -> DataFrame:
     """Add sequence columns computed per ``keys`` in ``order`` (ascending, NULL first).
 
     seq: name of the 1-based position of the row within its key.
@@ -55,10 +77,17 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], *,
     lag / lead: ``{output: source_column}``: the source value of the previous /
         next row of the same key, NULL at the ends.
     Rows tied on ``keys + order`` are sequenced in an arbitrary order.
+    ``max_rows_per_key`` overrides the bound under which per-key windows are used.
     """
     lag, lead = dict(lag or {}), dict(lead or {})
     keys, order = list(keys), list(order)
     spark = df.sparkSession
+    if keys:
+        bound = max_rows_per_key if max_rows_per_key is not None else int(
+            spark.conf.get("ledgerline.scan.maxRowsPerKey", str(DEFAULT_MAX_ROWS_PER_KEY)))
+        largest = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
+        if largest is None or largest <= bound:
+            return _plain_scan(df, keys, order, seq, running, lag, lead)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_spec = [F.col(c).asc_nulls_first() for c in keys + order]
 

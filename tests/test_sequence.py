@@ -28,14 +28,15 @@ def _data(spark):
 def test_scan_matches_window_with_a_hot_key(spark):
     df = _data(spark)
     got = ordered_scan(df, ["k"], ["o", "id"], seq="seq", running=("v", "run"),
-                       lag={"prev_id": "id"}, lead={"next_id": "id"}, partitions=13)
+                       lag={"prev_id": "id"}, lead={"next_id": "id"}, partitions=13, max_rows_per_key=100)
+    plain = ordered_scan(df, ["k"], ["o", "id"], seq="seq", running=("v", "run"),
+                         lag={"prev_id": "id"}, lead={"next_id": "id"})
     w = Window.partitionBy("k").orderBy(F.col("o").asc_nulls_first(), "id")
     expected = df.select("k", "o", "id", "v", F.row_number().over(w).alias("seq"),
                          F.sum("v").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("run"),
                          F.lag("id").over(w).alias("prev_id"), F.lead("id").over(w).alias("next_id"))
     assert _sorted(got.collect()) == _sorted(expected.collect())
-    hot_ranges = got.where(F.col("k") == "hot").select(F.spark_partition_id()).distinct().count()
-    assert hot_ranges >= 1
+    assert _sorted(plain.collect()) == _sorted(expected.collect())
 
 
 def test_global_numbering_is_dense_and_ordered(spark):
@@ -49,11 +50,19 @@ def test_global_numbering_is_dense_and_ordered(spark):
 
 def test_ranks_match_window_ranks(spark):
     df = _data(spark).where(F.col("o").isNotNull())
+    from ledgerline.operators import sequence
     got = competition_rank(df, ["k"], "o", "r")
+    spark.conf.set("ledgerline.scan.maxRowsPerKey", "10")
+    try:
+        split = competition_rank(df, ["k"], "o", "r").select("k", "o", "id", "r").collect()
+    finally:
+        spark.conf.unset("ledgerline.scan.maxRowsPerKey")
+    assert sequence.DEFAULT_MAX_ROWS_PER_KEY > 10
     w = Window.partitionBy("k").orderBy(F.desc("o"))
     expected = df.withColumn("r", F.rank().over(w))
     assert _sorted(got.select("k", "o", "id", "r").collect()) == \
         _sorted(expected.select("k", "o", "id", "r").collect())
+    assert _sorted(split) == _sorted(expected.select("k", "o", "id", "r").collect())
     top = top_k_with_ties(df, "v", 10, "r")
     ranked = df.withColumn("r", F.rank().over(Window.orderBy(F.desc("v")))).where("r <= 10")
     assert sorted(tuple(r) for r in top.select("id", "r").collect()) == \

@@ -24,3 +24,22 @@ CASES = [
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
 def test_star_matches_reference_sql(spark, odd_dir, query, sql):
     assert_same_rows(query(spark, odd_dir), sql, odd_dir)
+
+
+def test_range_split_scans_match_reference_sql(spark, odd_dir):
+    from ledgerline.plans import reports
+    from ledgerline.plans.warehouse import Warehouse
+    spark.conf.set("ledgerline.scan.maxRowsPerKey", "1")
+    try:
+        wh = Warehouse(spark, odd_dir)
+        assert_same_rows(wh.silver["crm_prd_info"], silver.SILVER_PRODUCTS_SQL, odd_dir)
+        assert_same_rows(wh.dim_product, gold.DIM_PRODUCT_SQL, odd_dir)
+        assert_same_rows(wh.dim_customer, gold.DIM_CUSTOMER_SQL, odd_dir)
+        assert_same_rows(reports.customer_running_sales(wh.silver["crm_sls_details"]),
+                         reports.CUSTOMER_RUNNING_SALES_SQL, odd_dir)
+        assert_same_rows(reports.customer_versions(wh.bronze["crm_cust_info"]), reports.CUSTOMER_VERSIONS_SQL,
+                         odd_dir)
+        assert_same_rows(reports.product_cost_changes(wh.bronze["crm_prd_info"]),
+                         reports.PRODUCT_COST_CHANGES_SQL, odd_dir)
+    finally:
+        spark.conf.unset("ledgerline.scan.maxRowsPerKey")
