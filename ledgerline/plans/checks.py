@@ -294,7 +294,7 @@ def quality_checks(bronze: dict[str, DataFrame], silver: dict[str, DataFrame],
     }
 
 
-# Reference statements of the checks in portable SQL (DuckDB dialect), over the
+# SQL statements of the checks (DuckDB dialect), over the
 # bronze tables registered as views; as_of is the library default.
 
 def _profile_sql(table: str, column: str) -> str:

@@ -156,7 +156,7 @@ def sales_summary(flat: DataFrame, by: list[str]) -> DataFrame:
         F.sum("quantity").cast("bigint").alias("quantity"))
 
 
-# Reference statements of the gold layer in portable SQL (DuckDB dialect), on
+# SQL statements of the gold layer (DuckDB dialect), on
 # top of the silver statements; used to test the plans.
 
 GOLD_CTES_SQL = SILVER_CTES_SQL + """,

@@ -55,7 +55,7 @@ def customer_identity_clusters(silver_customers: DataFrame, silver_demographics:
     return out.select(F.col("id").alias("cst_id"), F.col("component").alias("cluster_id"), "cluster_size")
 
 
-# Reference statement in portable SQL (DuckDB dialect) over the bronze tables.
+# SQL statement (DuckDB dialect) of the same result over the bronze tables.
 DUPLICATE_CUSTOMER_CANDIDATES_SQL = f"""WITH {SILVER_CTES_SQL},
 records AS (
   SELECT DISTINCT c.cst_id,

@@ -279,7 +279,7 @@ def customer_versions(customers: DataFrame) -> DataFrame:
         F.col("_next_from").isNull().alias("is_current"))
 
 
-# Reference statements of the reports in portable SQL (DuckDB dialect), on top
+# SQL statements of the reports (DuckDB dialect), on top
 # of the gold statements; as_of is the library default.
 
 def _with_gold(body: str) -> str:

@@ -139,7 +139,7 @@ class LazySilver(dict):
         return value
 
 
-# Reference statements of the silver rules in portable SQL (DuckDB dialect),
+# SQL statements of the silver rules (DuckDB dialect),
 # over the bronze tables registered as views under their own names. They fix
 # run_at and as_of to the library defaults and are used to test the plans.
 

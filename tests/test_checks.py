@@ -1,4 +1,4 @@
-"""Quality checks against their reference SQL on the odd tables."""
+"""Quality checks against their SQL statements on the odd tables."""
 
 import pytest
 
@@ -13,12 +13,12 @@ NAMES = list(checks.QUALITY_CHECKS) + [
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_check_matches_reference_sql(spark, odd_dir, name):
+def test_check_matches_sql_statement(spark, odd_dir, name):
     sql = getattr(checks, name.upper() + "_SQL")
     assert_same_rows(getattr(catalog, name)(spark, odd_dir), sql, odd_dir)
 
 
-def test_orphans_match_reference_sql(spark, odd_dir):
+def test_orphans_match_sql_statements(spark, odd_dir):
     from ledgerline.plans.gold import GOLD_CTES_SQL
     customers = f"""WITH {GOLD_CTES_SQL}
     SELECT sls_ord_num, sls_cust_id, sls_prd_key, sls_order_dt, sls_sales FROM silver_sales s

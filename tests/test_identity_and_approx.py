@@ -7,12 +7,12 @@ from ledgerline.plans import identity, reports
 from tests.oracle import assert_same_rows, duckdb_rows
 
 
-def test_duplicate_candidates_match_reference_sql(spark, odd_dir):
+def test_duplicate_candidates_match_sql_statements(spark, odd_dir):
     assert_same_rows(catalog.duplicate_customer_candidates(spark, odd_dir),
                      identity.DUPLICATE_CUSTOMER_CANDIDATES_SQL, odd_dir)
 
 
-def test_layer_reconciliation_matches_reference_sql(spark, odd_dir):
+def test_layer_reconciliation_matches_sql_statement(spark, odd_dir):
     assert_same_rows(catalog.layer_reconciliation(spark, odd_dir), reports.LAYER_RECONCILIATION_SQL, odd_dir)
 
 

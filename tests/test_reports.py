@@ -1,4 +1,4 @@
-"""Reports against their reference SQL on the odd tables."""
+"""Reports against their SQL statements on the odd tables."""
 
 import pytest
 
@@ -17,6 +17,6 @@ NAMES = [
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_report_matches_reference_sql(spark, odd_dir, name):
+def test_report_matches_sql_statement(spark, odd_dir, name):
     sql = getattr(reports, name.upper() + "_SQL")
     assert_same_rows(getattr(catalog, name)(spark, odd_dir), sql, odd_dir)

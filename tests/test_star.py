@@ -1,4 +1,4 @@
-"""Silver and gold tables against their reference SQL, on the small and the odd tables."""
+"""Silver and gold tables against their SQL statements, on the small and the odd tables."""
 
 import pytest
 
@@ -22,11 +22,11 @@ CASES = [
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
-def test_star_matches_reference_sql(spark, odd_dir, query, sql):
+def test_star_matches_sql_statement(spark, odd_dir, query, sql):
     assert_same_rows(query(spark, odd_dir), sql, odd_dir)
 
 
-def test_range_split_scans_match_reference_sql(spark, odd_dir):
+def test_range_split_scans_match_sql_statements(spark, odd_dir):
     from ledgerline.plans import reports
     from ledgerline.plans.warehouse import Warehouse
     spark.conf.set("ledgerline.scan.maxRowsPerKey", "1")
