@@ -3,10 +3,10 @@
 A plain ``Window.partitionBy(key).orderBy(...)`` sends every row of a key to
 one task, and a window without ``partitionBy`` sends the whole table to one
 task. Both fail when one key (or the whole table) holds a large share of the
-data. ``ordered_scan`` first counts the rows of the largest key (one small
-aggregate). When every key fits in one task (``ledgerline.scan.maxRowsPerKey``,
-2,000,000 rows by default) it uses ordinary windows per key. Otherwise, and
-always for a scan of the whole table, it:
+data. ``ordered_scan`` first counts the rows of the largest key (for a scan
+of the whole table: all rows), one small aggregate. When that fits in one
+task (``ledgerline.scan.maxRowsPerKey``, 2,000,000 rows by default) it uses
+ordinary windows. Otherwise it:
 
 1. range-partitions the rows on ``keys + order`` (a hot key is cut into
    several ranges) and checkpoints, because sampled range bounds may differ
@@ -82,12 +82,14 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], *,
     lag, lead = dict(lag or {}), dict(lead or {})
     keys, order = list(keys), list(order)
     spark = df.sparkSession
+    bound = max_rows_per_key if max_rows_per_key is not None else int(
+        spark.conf.get("ledgerline.scan.maxRowsPerKey", str(DEFAULT_MAX_ROWS_PER_KEY)))
     if keys:
-        bound = max_rows_per_key if max_rows_per_key is not None else int(
-            spark.conf.get("ledgerline.scan.maxRowsPerKey", str(DEFAULT_MAX_ROWS_PER_KEY)))
         largest = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
-        if largest is None or largest <= bound:
-            return _plain_scan(df, keys, order, seq, running, lag, lead)
+    else:
+        largest = df.count()
+    if largest is None or largest <= bound:
+        return _plain_scan(df, keys, order, seq, running, lag, lead)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_spec = [F.col(c).asc_nulls_first() for c in keys + order]
 
@@ -154,9 +156,10 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], *,
     return joined.select(*out_cols)
 
 
-def number_rows(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Dense 1..N numbering of the whole table in ``order`` without a one-task window."""
-    return ordered_scan(df, [], order, seq=name)
+def number_rows(df: DataFrame, order: Sequence[str], name: str,
+                max_rows_per_key: int | None = None) -> DataFrame:
+    """Dense 1..N numbering of the whole table in ``order``; split across ranges when large."""
+    return ordered_scan(df, [], order, seq=name, max_rows_per_key=max_rows_per_key)
 
 
 def close_intervals(df: DataFrame, key_col: str, start: str, tiebreak: str, end: str) -> DataFrame:

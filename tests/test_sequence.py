@@ -41,11 +41,12 @@ def test_scan_matches_window_with_a_hot_key(spark):
 
 def test_global_numbering_is_dense_and_ordered(spark):
     df = _data(spark)
-    got = number_rows(df, ["o", "id"], "n").collect()
-    assert sorted(r.n for r in got) == list(range(1, 4001))
-    by_n = sorted(got, key=lambda r: r.n)
-    keys = [((r.o is not None, r.o or 0), r.id) for r in by_n]
-    assert keys == sorted(keys)
+    for bound in (None, 10):
+        got = number_rows(df, ["o", "id"], "n", max_rows_per_key=bound).collect()
+        assert sorted(r.n for r in got) == list(range(1, 4001))
+        by_n = sorted(got, key=lambda r: r.n)
+        keys = [((r.o is not None, r.o or 0), r.id) for r in by_n]
+        assert keys == sorted(keys)
 
 
 def test_ranks_match_window_ranks(spark):
