@@ -42,7 +42,10 @@ def _now() -> dt.datetime:
 
 
 def record_audit(store: TableStore, rows: list[tuple]) -> None:
-    """Append audit rows (run, stage, table, rows, status, start, seconds, error)."""
+    """Append audit rows (run, stage, table, rows, status, start, seconds, error).
+
+    A row without a table is the stage total (or the stage's failure).
+    """
     if rows:
         store.spark.createDataFrame(rows, AUDIT_SCHEMA).coalesce(1).write.mode("append").parquet(
             f"{store.root}/{AUDIT}")
@@ -70,7 +73,9 @@ def run_stage(store: TableStore, run_id: str, stage: str,
                               time.perf_counter() - clock, f"{type(exc).__name__}: {exc}"[:2000])])
         raise
     seconds = time.perf_counter() - clock
-    record_audit(store, [(run_id, stage, t, n, "OK", started, seconds, None) for t, n in written.items()])
+    rows = [(run_id, stage, t, n, "OK", started, seconds, None) for t, n in written.items()]
+    rows.append((run_id, stage, None, sum(written.values()), "OK", started, seconds, None))
+    record_audit(store, rows)
     return written
 
 
@@ -212,12 +217,11 @@ def incremental_feed_load(store: TableStore, feed_lines: DataFrame, base_sales:
         pending = firsts
         if store.exists(LOADED_FILES):
             pending = pending.join(store.read(LOADED_FILES).select("file_name"), "file_name", "left_anti")
-        ordered = pending.orderBy("received_at", "file_name")
-        batch = ordered.limit(max_files_per_batch) if max_files_per_batch else ordered
-        names = [r["file_name"] for r in batch.select("file_name").collect()]
-        if not names:
+        batch = (pending.orderBy("received_at", "file_name").limit(max_files_per_batch)
+                 if max_files_per_batch else pending)
+        if batch.limit(1).count() == 0:
             break
-        lines = sales.where(F.col("file_name").isin(names))
+        lines = sales.join(batch.select("file_name"), "file_name", "left_semi")
         parsed = feeds.parse_feed_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
         per_file = parsed.where(F.col("is_data") | (F.col("line_no") == 1)).groupBy("file_name").agg(
             F.min("received_at").alias("received_at"),

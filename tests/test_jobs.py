@@ -49,6 +49,10 @@ def test_bronze_load_counts_and_rerun(spark, sf_small):
     for t, r in first.items():
         assert r.rows_loaded + r.rows_rejected == data_lines[t]
     before = {t: _rows(store.read(t)) for t in first}
+    audit = spark.read.parquet(f"{store.root}/_audit").collect()
+    totals = [a for a in audit if a.table_name is None]
+    assert len(totals) == 1 and totals[0].status == "OK"
+    assert totals[0].row_count == sum(a.row_count for a in audit if a.table_name is not None)
     jobs.load_bronze_feeds(store, feed)
     assert {t: _rows(store.read(t)) for t in first} == before
 
