@@ -325,3 +325,8 @@ def sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Next three months of sales per category from each category's recent trend."""
     wh = _wh(spark, source_dir)
     return reports.sales_forecast(wh.sales_flat, wh.as_of)
+
+
+def dq_source_end_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product versions whose source end date disagrees with the rebuilt validity interval."""
+    return checks.dq_source_end_dates(_wh(spark, source_dir).bronze["crm_prd_info"])

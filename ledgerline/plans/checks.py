@@ -442,3 +442,43 @@ def dq_orphan_facts(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str
     left = key(fact[fact_key]) if normalise else fact[fact_key]
     right = key(dim_key) if normalise else F.col(dim_key)
     return orphans(fact, dim, left, right)
+
+
+def dq_source_end_dates(products: DataFrame) -> DataFrame:
+    """Product versions whose source end date disagrees with the rebuilt one, and how.
+
+    Versions of a raw key (ignoring case and trailing spaces) are ordered by
+    start date (NULL first), then id; the rebuilt end is the day before the
+    next version starts. ``issue`` is 'overlap' (source end on or after the
+    next start), 'gap' (source end more than a day before it), 'open but
+    superseded' (no source end although a later version exists) or 'closed
+    but current' (a source end on the last version).
+    """
+    from ledgerline.operators.sequence import ordered_scan
+    versions = products.select("prd_id", key("prd_key").alias("product_key"), "prd_start_dt",
+                               F.col("prd_end_dt").alias("source_end_dt"))
+    scanned = ordered_scan(versions, ["product_key"], ["prd_start_dt", "prd_id"],
+                           lead={"_next_id": "prd_id", "_next_start": "prd_start_dt"})
+    rebuilt = F.date_sub("_next_start", 1)
+    last = F.col("_next_id").isNull()
+    src = F.col("source_end_dt")
+    issue = (F.when(~last & src.isNull(), "open but superseded")
+              .when(last & src.isNotNull(), "closed but current")
+              .when(~last & (src >= F.col("_next_start")), "overlap")
+              .when(~last & (src < rebuilt), "gap"))
+    out = scanned.select("prd_id", "product_key", "prd_start_dt", "source_end_dt",
+                         rebuilt.alias("rebuilt_end_dt"), issue.alias("issue"))
+    return out.where(F.col("issue").isNotNull())
+
+
+DQ_SOURCE_END_DATES_SQL = """SELECT * FROM (
+  SELECT prd_id, product_key, prd_start_dt, source_end_dt, CAST(next_start - 1 AS DATE) AS rebuilt_end_dt,
+         CASE WHEN next_id IS NOT NULL AND source_end_dt IS NULL THEN 'open but superseded'
+              WHEN next_id IS NULL AND source_end_dt IS NOT NULL THEN 'closed but current'
+              WHEN next_id IS NOT NULL AND source_end_dt >= next_start THEN 'overlap'
+              WHEN next_id IS NOT NULL AND source_end_dt < next_start - 1 THEN 'gap' END AS issue
+  FROM (SELECT prd_id, upper(rtrim(prd_key, ' ')) AS product_key, prd_start_dt, prd_end_dt AS source_end_dt,
+               lead(prd_id) OVER w AS next_id, lead(prd_start_dt) OVER w AS next_start
+        FROM crm_prd_info
+        WINDOW w AS (PARTITION BY upper(rtrim(prd_key, ' ')) ORDER BY prd_start_dt NULLS FIRST, prd_id)))
+WHERE issue IS NOT NULL"""

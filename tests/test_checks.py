@@ -8,7 +8,7 @@ from tests.oracle import assert_same_rows
 
 NAMES = list(checks.QUALITY_CHECKS) + [
     "dq_duplicate_customer_ids", "dq_duplicate_product_numbers", "dq_unmatched_categories",
-    "dq_customers_without_demographics", "dq_overlong_values",
+    "dq_customers_without_demographics", "dq_overlong_values", "dq_source_end_dates",
 ]
 
 
