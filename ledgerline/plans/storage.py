@@ -42,6 +42,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._entries: list[dict] | None = None
 
     # Writing.
 
@@ -64,6 +65,8 @@ class TableStore:
                  int(e.get("row_count", 0)), now, seq, e.get("note")) for e in entries]
         self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
             f"{self.root}/{COMMITS}")
+        if self._entries is not None:
+            self._entries.extend(dict(zip(COMMIT_SCHEMA.fieldNames(), r)) for r in rows)
 
     def replace(self, df: DataFrame, table: str, run_id: str | None = None, stage: str | None = None) -> int:
         """Write a new version of ``table`` and make it current; returns rows written."""
@@ -85,13 +88,22 @@ class TableStore:
             return None
         return self.spark.read.schema(COMMIT_SCHEMA).parquet(path)
 
+    def log_entries(self) -> list[dict]:
+        """The commit log as dictionaries, read once and then extended by this store's own commits.
+
+        The log holds one small row per committed folder, like a table
+        format's transaction log; jobs writing through one store keep it in
+        memory instead of re-reading it for every lookup.
+        """
+        if self._entries is None:
+            log = self.commits()
+            self._entries = [] if log is None else [r.asDict() for r in log.collect()]
+        return self._entries
+
     def current_paths(self, table: str) -> list[str]:
         """Folders that make up the current ``table``: the newest replace plus later appends."""
-        log = self.commits()
-        if log is None:
-            return []
-        entries = (log.where(F.col("table_name") == table)
-                   .select("path", "mode", "sequence").orderBy("sequence").collect())
+        entries = sorted((e for e in self.log_entries() if e["table_name"] == table),
+                         key=lambda e: e["sequence"])
         paths: list[str] = []
         for e in entries:
             if e["mode"] == "replace":
@@ -119,11 +131,10 @@ class TableStore:
         return names
 
     def committed_stages(self, run_id: str) -> set[str]:
-        log = self.commits()
-        if log is None:
-            return set()
-        rows = log.where((F.col("run_id") == run_id) & F.col("stage").isNotNull()).select("stage").distinct()
-        return {r["stage"] for r in rows.collect()}
+        return {e["stage"] for e in self.log_entries() if e["run_id"] == run_id and e["stage"] is not None}
+
+    def has_run(self, run_id: str) -> bool:
+        return any(e["run_id"] == run_id for e in self.log_entries())
 
 
 def full_refresh(store: TableStore, df: DataFrame, table: str, schema: T.StructType | None = None) -> int:
