@@ -59,3 +59,42 @@ def test_odd_lines_made_up_for_the_test(spark):
     assert {r.line_no for r in cust} == {2, 3}
     ok = feeds.typed_rows(parsed, "crm_cust_info").collect()
     assert len(ok) == 1 and ok[0].cst_id == -1 and ok[0].cst_firstname is None
+
+
+def _field_values():
+    from hypothesis import strategies as st
+    return st.one_of(
+        st.just(""), st.just(" 12"), st.just("+5"), st.just("-0"), st.just("007"),
+        st.just("2147483647"), st.just("2147483648"), st.just("-2147483648"), st.just("-2147483649"),
+        st.just("9223372036854775807"), st.just("9223372036854775808"), st.just("2024-02-29"),
+        st.just("2023-02-29"), st.just("2024-13-01"), st.just("01/02/2024"), st.just("2024-1-05"),
+        st.just('"a"'), st.just("x" * 31), st.just("y" * 51), st.just("é" * 30),
+        st.integers(-10**12, 10**12).map(str), st.text(alphabet="ab -1", max_size=6))
+
+
+def test_random_lines_match_plain_python(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from tests.feed_rules import parse_line
+
+    @settings(max_examples=15, deadline=None)
+    @given(st.lists(st.tuples(st.sampled_from(["cust_info", "sales_details", "PX_CAT_G1V2"]),
+                              st.lists(_field_values(), min_size=3, max_size=10), st.booleans()),
+                    min_size=1, max_size=30))
+    def check(lines):
+        # Lines are generated for the test; each file gets a header line.
+        rows = []
+        for i, (feed, fields, cr) in enumerate(lines):
+            name = f"f/{feed}_{20250101 + i}.csv" if feed != "PX_CAT_G1V2" else f"f{i}/{feed}.csv"
+            rows.append((name, 1, "header"))
+            rows.append((name, 2, ",".join(fields) + ("\r" if cr else "")))
+        df = spark.createDataFrame(rows, "file_name string, line_no bigint, line string").selectExpr(
+            "file_name", "timestamp_ntz'2025-01-01 00:00:00' as received_at", "line_no", "line")
+        parsed = feeds.parse_feed_lines(df)
+        got = {r.file_name: r.reason is None for r in parsed.where("is_data").collect()}
+        tables = {"cust_info": "crm_cust_info", "sales_details": "crm_sls_details", "PX_CAT_G1V2": "erp_prd_cat"}
+        for (name, _, _), (feed, fields, cr) in zip(rows[1::2], lines):
+            values, reason = parse_line(tables[feed], ",".join(fields) + ("\r" if cr else ""))
+            assert got[name] == (reason is None), (name, fields, reason)
+    check()
