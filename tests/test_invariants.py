@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.text import key
 from ledgerline.plans import gold, jobs
-from ledgerline.plans.reports import latest_records
 from ledgerline.plans.silver import silver_tables
 from ledgerline.plans.storage import TableStore
 from ledgerline.plans.warehouse import Warehouse
@@ -49,16 +48,15 @@ def test_surrogate_keys_do_not_depend_on_partitioning(spark, odd_dir):
 
 
 def test_fact_rows_follow_the_dimension_keys(spark, odd_dir):
-    """With unique customer ids, each sale yields one row per current version of its product (at least one)."""
-    bronze = dict(read_bronze_tables(spark, odd_dir).items())
-    order = ["cst_create_date", "cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gendr"]
-    bronze["crm_cust_info"] = latest_records(bronze["crm_cust_info"], ["cst_id"], order)
-    wh = Warehouse(spark, odd_dir, bronze=bronze)
-    assert wh.dim_customer.groupBy("customer_id").count().where("count > 1").count() == 0
-    versions = wh.dim_product.groupBy(key("product_number").alias("k")).agg(F.count(F.lit(1)).alias("n"))
-    sales = bronze["crm_sls_details"].select(key("sls_prd_key").alias("k"))
-    expected = sales.join(versions, "k", "left").agg(F.sum(F.coalesce("n", F.lit(1)))).first()[0]
+    """Each sale yields max(1, matching customer rows) x max(1, matching product rows) fact rows."""
+    wh = Warehouse(spark, odd_dir)
+    customers = wh.dim_customer.groupBy(F.col("customer_id").alias("c")).agg(F.count(F.lit(1)).alias("nc"))
+    products = wh.dim_product.groupBy(key("product_number").alias("p")).agg(F.count(F.lit(1)).alias("np"))
+    sales = wh.bronze["crm_sls_details"].select(F.col("sls_cust_id").alias("c"), key("sls_prd_key").alias("p"))
+    expected = (sales.join(customers, "c", "left").join(products, "p", "left")
+                .agg(F.sum(F.coalesce("nc", F.lit(1)) * F.coalesce("np", F.lit(1)))).first()[0])
     assert wh.fact_sales.count() == expected
+    assert wh.sales_flat.count() == expected
 
 
 def test_rerun_changes_only_the_load_time(spark, odd_dir):
