@@ -4,7 +4,6 @@ import datetime as dt
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from ledgerline.functions.amounts import derive_price, repair_sales
 from ledgerline.functions.dates import parse_int_date, whole_years_between
