@@ -66,3 +66,11 @@ class Warehouse:
     @cached_property
     def sales_flat(self) -> DataFrame:
         return gold.build_sales_flat(self.silver["crm_sls_details"], self.customer_rows, self.product_rows)
+
+    def publish_views(self, prefix: str = "") -> list[str]:
+        """Register the star and the flat rows as temporary views for SQL, without storing them."""
+        views = {"dim_customer": self.dim_customer, "dim_product": self.dim_product,
+                 "fact_sales": self.fact_sales, "sales_flat": self.sales_flat}
+        for name, df in views.items():
+            df.createOrReplaceTempView(prefix + name)
+        return [prefix + name for name in views]

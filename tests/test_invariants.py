@@ -85,3 +85,15 @@ def test_published_gold_answers_sql(spark, sf_small):
     flat = gold.flat_from_star(store.read("fact_sales"), store.read("dim_customer"), store.read("dim_product"))
     direct = wh.sales_flat
     assert flat.exceptAll(direct).count() == 0 and direct.exceptAll(flat).count() == 0
+
+
+def test_star_views_answer_sql_without_storing(spark, odd_dir):
+    wh = Warehouse(spark, odd_dir)
+    names = wh.publish_views(prefix="lazy_")
+    assert names == ["lazy_dim_customer", "lazy_dim_product", "lazy_fact_sales", "lazy_sales_flat"]
+    by_sql = spark.sql("""SELECT c.country, p.category, count(*) AS lines FROM lazy_fact_sales f
+                          LEFT JOIN lazy_dim_customer c ON f.customer_key = c.customer_key
+                          LEFT JOIN lazy_dim_product p ON f.product_key = p.product_key
+                          GROUP BY c.country, p.category""")
+    direct = gold.sales_summary(wh.sales_flat, ["country", "category"]).select("country", "category", "lines")
+    assert by_sql.exceptAll(direct).count() == 0 and direct.exceptAll(by_sql).count() == 0
