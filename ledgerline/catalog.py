@@ -46,44 +46,54 @@ def forget_warehouses() -> None:
 # Silver tables.
 
 def silver_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned CRM customers."""
     return _wh(spark, source_dir).silver["crm_cust_info"]
 
 
 def silver_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned CRM product versions with rebuilt validity end dates."""
     return _wh(spark, source_dir).silver["crm_prd_info"]
 
 
 def silver_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned CRM sales lines: parsed dates, repaired amounts, derived prices."""
     return _wh(spark, source_dir).silver["crm_sls_details"]
 
 
 def silver_demographics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned ERP demographics: NAS prefix stripped, future birth dates blanked, gender decoded."""
     return _wh(spark, source_dir).silver["erp_cust_info"]
 
 
 def silver_locations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned ERP locations: hyphens removed, countries standardised."""
     return _wh(spark, source_dir).silver["erp_cust_loc"]
 
 
 def silver_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The category master copied into silver."""
     return _wh(spark, source_dir).silver["erp_prd_cat"]
 
 
 # Gold star and flat rows.
 
 def dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer dimension with ERP attributes and surrogate keys."""
     return _wh(spark, source_dir).dim_customer
 
 
 def dim_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product dimension of current versions with categories and surrogate keys."""
     return _wh(spark, source_dir).dim_product
 
 
 def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales fact with customer and product surrogate keys."""
     return _wh(spark, source_dir).fact_sales
 
 
 def sales_flat(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One wide reporting row per fact row."""
     return _wh(spark, source_dir).sales_flat
 
 
@@ -128,34 +138,41 @@ dq_issue_summary = _check("dq_issue_summary")
 
 
 def dq_duplicate_customer_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer ids that are NULL or repeat."""
     return checks.dq_duplicate_customer_ids(_wh(spark, source_dir).bronze["crm_cust_info"])
 
 
 def dq_duplicate_product_numbers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product numbers held by several current versions."""
     return checks.dq_duplicate_product_numbers(_wh(spark, source_dir).silver["crm_prd_info"])
 
 
 def dq_orphan_sales_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales lines whose customer matches no customer."""
     wh = _wh(spark, source_dir)
     return checks.dq_orphan_sales_customers(wh.silver["crm_sls_details"], wh.customer_rows)
 
 
 def dq_orphan_sales_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales lines whose product matches no current product."""
     wh = _wh(spark, source_dir)
     return checks.dq_orphan_sales_products(wh.silver["crm_sls_details"], wh.product_rows)
 
 
 def dq_unmatched_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product category ids missing from the category master."""
     wh = _wh(spark, source_dir)
     return checks.dq_unmatched_categories(wh.silver["crm_prd_info"], wh.bronze["erp_prd_cat"])
 
 
 def dq_customers_without_demographics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers without ERP demographics or location."""
     s = _wh(spark, source_dir).silver
     return checks.dq_customers_without_demographics(s["crm_cust_info"], s["erp_cust_info"], s["erp_cust_loc"])
 
 
 def dq_overlong_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stored bronze text longer than its declared length."""
     return checks.dq_overlong_values(_wh(spark, source_dir).bronze)
 
 
@@ -198,15 +215,18 @@ order_headers = _sales_report(reports.order_headers)
 
 
 def product_margin_asof(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Margin per product and order year with the cost valid on each order date."""
     s = _wh(spark, source_dir).silver
     return reports.product_margin_asof(s["crm_sls_details"], s["crm_prd_info"])
 
 
 def product_cost_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cost changes between consecutive product versions."""
     return reports.product_cost_changes(_wh(spark, source_dir).bronze["crm_prd_info"])
 
 
 def customer_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every distinct CRM customer record as a dated version."""
     return reports.customer_versions(_wh(spark, source_dir).bronze["crm_cust_info"])
 
 

@@ -35,18 +35,22 @@ SALES_DATE_FIELDS = [("Order Date", "sls_order_dt"), ("Ship Date", "sls_ship_dt"
 # CRM customers.
 
 def dq_marital_profile(customers: DataFrame) -> DataFrame:
+    """Raw marital status codes with row counts, most frequent first."""
     return value_profile(customers, "cst_marital_status")
 
 
 def dq_crm_gender_profile(customers: DataFrame) -> DataFrame:
+    """Raw CRM gender codes with row counts, most frequent first."""
     return value_profile(customers, "cst_gendr")
 
 
 def dq_customer_domain(silver_customers: DataFrame) -> DataFrame:
+    """Distinct cleaned (marital status, gender) pairs."""
     return distinct_domain(silver_customers, ["cst_marital_status", "cst_gendr"])
 
 
 def dq_missing_names(customers: DataFrame) -> DataFrame:
+    """Customer rows whose first or last name is NULL or blank."""
     return violations(customers, is_blank("cst_firstname") | is_blank("cst_lastname"),
                       ["cst_id", "cst_firstname", "cst_lastname"])
 
@@ -54,24 +58,29 @@ def dq_missing_names(customers: DataFrame) -> DataFrame:
 # CRM products.
 
 def dq_invalid_cost(products: DataFrame) -> DataFrame:
+    """Product versions with a negative or missing cost."""
     return violations(products, (F.col("prd_cost") < 0) | F.col("prd_cost").isNull(),
                       ["prd_id", "prd_key", "prd_cost"])
 
 
 def dq_product_line_profile(products: DataFrame) -> DataFrame:
+    """Raw product line codes with row counts, most frequent first."""
     return value_profile(products, "prd_line")
 
 
 def dq_product_line_domain(silver_products: DataFrame) -> DataFrame:
+    """Distinct decoded product lines."""
     return distinct_domain(silver_products, ["prd_line"])
 
 
 def dq_inverted_intervals(silver_products: DataFrame) -> DataFrame:
+    """Cleaned product versions that start after they end (tied start dates)."""
     return violations(silver_products, F.col("prd_start_dt") > F.col("prd_end_dt"),
                       ["prd_id", "prd_key", "prd_start_dt", "prd_end_dt"])
 
 
 def dq_short_product_keys(products: DataFrame) -> DataFrame:
+    """Raw product keys too short to hold a category id and a product number."""
     length = F.length(F.rtrim("prd_key"))
     return violations(products, length < 7, [
         "prd_key", length.cast("int").alias("key_length"),
@@ -85,6 +94,7 @@ def _malformed(c: str):
 
 
 def dq_malformed_dates(sales: DataFrame) -> DataFrame:
+    """Row counts per date triple where a sales date is not a positive eight-digit number."""
     bad = _malformed("sls_order_dt") | _malformed("sls_ship_dt") | _malformed("sls_due_dt")
     return (sales.where(bad).groupBy("sls_order_dt", "sls_ship_dt", "sls_due_dt")
                  .agg(F.count(F.lit(1)).cast("bigint").alias("record_count")))
@@ -101,6 +111,7 @@ def dq_dates_out_of_range(sales: DataFrame, lo: int = 19000101, hi: int = 205001
 
 
 def dq_sales_inconsistencies(sales: DataFrame) -> DataFrame:
+    """Sales lines with a missing, non-positive or inconsistent measure, first issue named."""
     s, q, p = F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price")
     calculated = line_amount(q, p)
     issue = (F.when(s.cast("bigint") != calculated, "Calculation mismatch")
@@ -115,6 +126,7 @@ def dq_sales_inconsistencies(sales: DataFrame) -> DataFrame:
 
 
 def dq_zero_division_risk(sales: DataFrame) -> DataFrame:
+    """Sales lines whose price would be derived by dividing by a zero quantity."""
     p = F.col("sls_price")
     return violations(sales, (F.col("sls_quantity") == 0) & (p.isNull() | (p <= 0)),
                       ["sls_ord_num", "sls_quantity", "sls_price", "sls_sales"])
@@ -123,6 +135,7 @@ def dq_zero_division_risk(sales: DataFrame) -> DataFrame:
 # ERP customers and locations.
 
 def dq_prefixed_ids(demographics: DataFrame) -> DataFrame:
+    """Distinct ERP customer ids carrying the NAS prefix."""
     prefixed = demographics.where(F.upper("cid").startswith("NAS")).select("cid")
     raw = prefixed.distinct()
     return raw.groupBy(key("cid").alias("_k")).agg(F.min("cid").alias("cid")).select(
@@ -130,33 +143,40 @@ def dq_prefixed_ids(demographics: DataFrame) -> DataFrame:
 
 
 def dq_future_birthdates(demographics: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """ERP customer rows born after ``as_of``."""
     return violations(demographics, F.col("bdate") > as_date_literal(as_of), ["cid", "bdate"])
 
 
 def dq_erp_gender_profile(demographics: DataFrame) -> DataFrame:
+    """Raw ERP gender values with row counts, most frequent first."""
     return value_profile(demographics, "gen")
 
 
 def dq_hyphenated_ids(locations: DataFrame) -> DataFrame:
+    """ERP location ids containing hyphens, beside their cleaned form."""
     return violations(locations, F.col("cid").contains("-"),
                       ["cid", strip_id_separators("cid").alias("cleaned_cid")])
 
 
 def dq_country_profile(locations: DataFrame) -> DataFrame:
+    """Raw country values with row counts, most frequent first."""
     return value_profile(locations, "cntry")
 
 
 def dq_missing_country(locations: DataFrame) -> DataFrame:
+    """ERP location rows without a usable country."""
     return violations(locations, is_blank("cntry"), ["cid", "cntry"])
 
 
 # ERP categories.
 
 def dq_layer_row_counts(categories: DataFrame, silver_categories: DataFrame) -> DataFrame:
+    """Category row counts in bronze and silver."""
     return row_count_reconciliation([("Bronze", categories), ("Silver", silver_categories)])
 
 
 def dq_missing_category(categories: DataFrame) -> DataFrame:
+    """Category rows with a missing category, subcategory or maintenance flag."""
     return violations(categories, F.col("cat").isNull() | F.col("subcat").isNull()
                       | F.col("maintenance").isNull(), ["id", "cat", "subcat", "maintenance"])
 
@@ -183,11 +203,13 @@ def dq_issue_summary(customers: DataFrame, products: DataFrame, sales: DataFrame
 # Integrity checks of keys and lengths.
 
 def dq_duplicate_customer_ids(customers: DataFrame) -> DataFrame:
+    """Customer ids that are NULL or repeat, with row and distinct-row counts."""
     return duplicate_keys(customers.select(*BRONZE["crm_cust_info"].fieldNames()), ["cst_id"]).select(
         "cst_id", "row_count", "distinct_rows")
 
 
 def dq_duplicate_product_numbers(silver_products: DataFrame) -> DataFrame:
+    """Product numbers held by two or more current versions."""
     current = silver_products.where(F.col("prd_end_dt").isNull())
     grouped = current.groupBy(key("prd_key").alias("product_number")).agg(
         F.count(F.lit(1)).cast("bigint").alias("current_rows"),
@@ -196,16 +218,19 @@ def dq_duplicate_product_numbers(silver_products: DataFrame) -> DataFrame:
 
 
 def dq_orphan_sales_customers(silver_sales: DataFrame, customer_rows: DataFrame) -> DataFrame:
+    """Cleaned sales lines whose customer id matches no customer."""
     found = orphans(silver_sales, customer_rows, silver_sales["sls_cust_id"], F.col("customer_id"))
     return found.select("sls_ord_num", "sls_cust_id", "sls_prd_key", "sls_order_dt", "sls_sales")
 
 
 def dq_orphan_sales_products(silver_sales: DataFrame, product_rows: DataFrame) -> DataFrame:
+    """Cleaned sales lines whose product matches no current product."""
     found = orphans(silver_sales, product_rows, key(silver_sales["sls_prd_key"]), key("product_number"))
     return found.select("sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt", "sls_sales")
 
 
 def dq_unmatched_categories(silver_products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Product category ids with no row in the category master."""
     ids = categories.select(key("id").alias("_id")).distinct()
     p = silver_products.select(key("cat_id").alias("_k"), "cat_id")
     unmatched = p.join(ids, p["_k"] == ids["_id"], "left_anti")
@@ -216,6 +241,7 @@ def dq_unmatched_categories(silver_products: DataFrame, categories: DataFrame) -
 
 def dq_customers_without_demographics(silver_customers: DataFrame, silver_demographics: DataFrame,
                                       silver_locations: DataFrame) -> DataFrame:
+    """Customers lacking an ERP demographics row or location row."""
     d = silver_demographics.select(key("cid").alias("_dk")).where(F.col("_dk").isNotNull()).distinct()
     loc = silver_locations.select(key("cid").alias("_lk")).where(F.col("_lk").isNotNull()).distinct()
     c = silver_customers.withColumn("_ck", key("cst_key"))

@@ -33,6 +33,7 @@ def _lines():
 
 
 def monthly_sales_trend(flat: DataFrame) -> DataFrame:
+    """Lines, orders, distinct customers, sales and quantity per order month (NULL dates form one group)."""
     return flat.groupBy(month_start("order_date").alias("order_month")).agg(
         _lines(), F.count_distinct("order_number").cast("bigint").alias("orders"),
         F.count_distinct("customer_id").cast("bigint").alias("customers"),
@@ -55,6 +56,7 @@ def sales_rollup_country_category(flat: DataFrame) -> DataFrame:
 
 
 def top_customers_by_sales(flat: DataFrame, k: int = 100) -> DataFrame:
+    """Customers ranked by total sales; every customer ranked within ``k``, ties included."""
     per_customer = flat.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
         _sum("sales", "total_sales", zero_when_empty=True),
         F.count_distinct("order_number").cast("bigint").alias("orders"), _lines())
@@ -63,6 +65,7 @@ def top_customers_by_sales(flat: DataFrame, k: int = 100) -> DataFrame:
 
 
 def top_products_per_category(flat: DataFrame, k: int = 5) -> DataFrame:
+    """Products ranked by quantity within each category; ranks up to ``k``, ties included."""
     per_product = flat.where(F.col("product_number").isNotNull()).groupBy("category", "product_number").agg(
         _sum("quantity", "quantity", zero_when_empty=True), _sum("sales", "sales", zero_when_empty=True))
     ranked = competition_rank(per_product, ["category"], "quantity", "product_rank")
@@ -94,6 +97,7 @@ def customer_rfm(flat: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
 
 
 def cohort_retention(flat: DataFrame) -> DataFrame:
+    """Share of each first-order-month cohort that orders again in each later month."""
     base = flat.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
     active = base.select("customer_id", month_start("order_date").alias("order_month")).distinct()
     cohorts = active.groupBy("customer_id").agg(F.min("order_month").alias("cohort_month"))
@@ -126,6 +130,7 @@ def product_margin_asof(silver_sales: DataFrame, silver_products: DataFrame) ->
 
 
 def shipping_performance(flat: DataFrame) -> DataFrame:
+    """Lines, mean days to ship and late shipments by order year and product line."""
     base = flat.where(F.col("order_date").isNotNull() & F.col("shipment_date").isNotNull())
     late = F.col("due_date").isNotNull() & (F.col("due_date") < F.col("shipment_date"))
     per = base.groupBy(F.year("order_date").alias("order_year"), "product_line").agg(
@@ -138,6 +143,7 @@ AGE_BANDS = [(25, "<25"), (35, "25-34"), (45, "35-44"), (55, "45-54"), (65, "55-
 
 
 def customer_age_band_sales(flat: DataFrame) -> DataFrame:
+    """Lines, customers and sales by the customer's age band on the order date."""
     base = flat.where(F.col("birth_date").isNotNull() & F.col("order_date").isNotNull())
     age = whole_years_between("birth_date", "order_date")
     band = F.when(age < 0, "invalid")
@@ -171,6 +177,7 @@ def market_basket_pairs(silver_sales: DataFrame, min_orders: int = 20) -> DataFr
 
 
 def repeat_purchase_gap(silver_sales: DataFrame) -> DataFrame:
+    """Days between each returning customer's first and second distinct order dates."""
     days = (silver_sales.where(F.col("sls_cust_id").isNotNull() & F.col("sls_order_dt").isNotNull())
             .select("sls_cust_id", "sls_order_dt").distinct())
     first = days.groupBy("sls_cust_id").agg(F.min("sls_order_dt").alias("first_order_date"))
@@ -191,6 +198,7 @@ def customer_running_sales(silver_sales: DataFrame) -> DataFrame:
 
 
 def category_month_over_month(flat: DataFrame) -> DataFrame:
+    """Monthly sales per category beside the previous calendar month, with growth."""
     monthly = flat.where(F.col("order_date").isNotNull()).groupBy(
         "category", month_start("order_date").alias("order_month")).agg(
         _sum("sales", "sales", zero_when_empty=True))
@@ -204,6 +212,7 @@ def category_month_over_month(flat: DataFrame) -> DataFrame:
 
 
 def product_cost_changes(products: DataFrame) -> DataFrame:
+    """Cost changes between consecutive versions of each product key."""
     versions = products.select("prd_id", key("prd_key").alias("product_key"), "prd_start_dt",
                                F.coalesce("prd_cost", F.lit(0)).cast("int").alias("cost"))
     scanned = ordered_scan(versions, ["product_key"], ["prd_start_dt", "prd_id"],
@@ -216,6 +225,7 @@ def product_cost_changes(products: DataFrame) -> DataFrame:
 
 
 def order_headers(silver_sales: DataFrame) -> DataFrame:
+    """One summary row per order: lines, products, customer, dates and totals."""
     return silver_sales.groupBy("sls_ord_num").agg(
         _lines(), F.count_distinct(key("sls_prd_key")).cast("bigint").alias("products"),
         F.min("sls_cust_id").alias("customer_id"),
@@ -225,12 +235,14 @@ def order_headers(silver_sales: DataFrame) -> DataFrame:
 
 
 def gender_marital_sales(flat: DataFrame) -> DataFrame:
+    """Lines, customers, sales and mean line sales by gender and marital status."""
     return flat.groupBy("gender", "marital_status").agg(
         _lines(), F.count_distinct("customer_id").cast("bigint").alias("customers"),
         _sum("sales", "sales"), F.avg("sales").alias("avg_line_sales"))
 
 
 def customer_profile(flat: DataFrame) -> DataFrame:
+    """One profile per buying customer: country, order span, counts, sales and favourite category."""
     base = flat.where(F.col("customer_id").isNotNull())
     per = base.groupBy("customer_id").agg(
         F.min("country").alias("country"), F.min("order_date").alias("first_order_date"),
@@ -246,6 +258,7 @@ def customer_profile(flat: DataFrame) -> DataFrame:
 
 
 def sales_by_year_product_line(flat: DataFrame) -> DataFrame:
+    """Lines, orders, sales and quantity by order year and product line."""
     return flat.groupBy(F.year("order_date").alias("order_year"), "product_line").agg(
         _lines(), F.count_distinct("order_number").cast("bigint").alias("orders"),
         _sum("sales", "sales"), _sum("quantity", "quantity"))
