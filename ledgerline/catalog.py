@@ -350,3 +350,14 @@ def sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
 def dq_source_end_dates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product versions whose source end date disagrees with the rebuilt validity interval."""
     return checks.dq_source_end_dates(_wh(spark, source_dir).bronze["crm_prd_info"])
+
+
+def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer versions with a surrogate key per version (a type-2 customer dimension)."""
+    return reports.customer_history(_wh(spark, source_dir).bronze["crm_cust_info"])
+
+
+def sales_customer_asof(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales lines linked to the customer version valid on their order date."""
+    wh = _wh(spark, source_dir)
+    return reports.sales_customer_asof(wh.silver["crm_sls_details"], reports.customer_history(wh.bronze["crm_cust_info"]))

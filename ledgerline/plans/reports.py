@@ -571,3 +571,31 @@ def sales_forecast(flat: DataFrame, as_of=DEFAULT_AS_OF, horizon: int = 3, windo
     return fc.select("category", month.alias("forecast_month"),
                      F.round("forecast").cast("bigint").alias("forecast_sales"),
                      F.lit("linear trend").alias("method"))
+
+
+def customer_history(customers: DataFrame) -> DataFrame:
+    """Customer versions with a surrogate ``history_key`` numbered by (cst_id, version)."""
+    from ledgerline.operators.sequence import number_rows
+    versions = customer_versions(customers)
+    numbered = number_rows(versions, ["cst_id", "version"], "history_key")
+    return numbered.select("history_key", *versions.columns)
+
+
+def sales_customer_asof(silver_sales: DataFrame, history: DataFrame) -> DataFrame:
+    """Each sales line with the customer version valid on its order date (NULL when none is)."""
+    from ledgerline.operators.joins import interval_join
+    sales = silver_sales.select("sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt", "sls_sales")
+    versions = history.select(F.col("cst_id").alias("sls_cust_id"), "history_key", "version",
+                              "valid_from", "valid_to")
+    matched = interval_join(sales, versions, "sls_cust_id", "sls_order_dt", "valid_from", "valid_to", how="left")
+    return matched.select("sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt", "sls_sales",
+                          "history_key", "version")
+
+
+CUSTOMER_HISTORY_SQL = f"""WITH v AS ({CUSTOMER_VERSIONS_SQL})
+SELECT CAST(row_number() OVER (ORDER BY cst_id, version) AS BIGINT) AS history_key, * FROM v"""
+
+SALES_CUSTOMER_ASOF_SQL = _with_gold(f"""WITH h AS ({CUSTOMER_HISTORY_SQL})
+SELECT s.sls_ord_num, s.sls_prd_key, s.sls_cust_id, s.sls_order_dt, s.sls_sales, h.history_key, h.version
+FROM silver_sales s LEFT JOIN h ON s.sls_cust_id = h.cst_id
+ AND h.valid_from <= s.sls_order_dt AND (h.valid_to IS NULL OR s.sls_order_dt <= h.valid_to)""")

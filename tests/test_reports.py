@@ -12,7 +12,7 @@ NAMES = [
     "product_margin_asof", "shipping_performance", "customer_age_band_sales", "market_basket_pairs",
     "repeat_purchase_gap", "customer_running_sales", "category_month_over_month", "product_cost_changes",
     "order_headers", "customer_versions", "gender_marital_sales", "customer_profile",
-    "sales_by_year_product_line", "latest_customers",
+    "sales_by_year_product_line", "latest_customers", "customer_history", "sales_customer_asof",
 ]
 
 
