@@ -26,13 +26,15 @@ def star_edges(members: DataFrame, group: list[str], node: str) -> DataFrame:
     return joined.select(F.col(node).alias("src"), F.col("_hub").alias("dst")).where(F.col("src") != F.col("dst"))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "id",
-                         max_rounds: int = 100) -> DataFrame:
-    """``(node, component)``: the smallest node id reachable from each node."""
+def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "id") -> DataFrame:
+    """``(node, component)``: the smallest node id reachable from each node.
+
+    Rounds go on until no label changes; labels only fall, so this ends.
+    """
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = reliable_checkpoint(both.distinct())
     labels = reliable_checkpoint(nodes.select(F.col(node).alias("v"), F.col(node).alias("label")).distinct())
-    for _ in range(max_rounds):
+    while True:
         offers = both.join(labels, both["dst"] == labels["v"]).select(F.col("src").alias("v"), "label")
         proposed = labels.unionByName(offers).groupBy("v").agg(F.min("label").alias("label"))
         parent = proposed.select(F.col("v").alias("_pv"), F.col("label").alias("_pl"))
@@ -43,7 +45,4 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "id",
             F.col("label") != F.col("_old")).limit(1).count()
         labels = jumped
         if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-    return labels.select(F.col("v").alias(node), F.col("label").alias("component"))
+            return labels.select(F.col("v").alias(node), F.col("label").alias("component"))
