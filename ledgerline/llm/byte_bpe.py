@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 #: Splits text into contractions, words, numbers, other signs (each with a leading space) and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MOST_TRANSITIONS, MOST_PIECES, LONG_PIECE = 1_000_000, 500_000, 64
+MOST_TRANSITIONS, MOST_PIECES, LONG_PIECE = 400_000, 150_000, 64
 _CHUNK = 100_000
 
 
@@ -173,12 +173,11 @@ class _Pieces(dict):
         return ids
 
 
-class Codec:
-    """Encodes whole texts to packed ids and decodes them, both as streams of bounded chunks."""
+class Encoder:
+    """Encodes whole texts to packed ids, long ones as a stream of bounded chunks."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
-        self.transducer = Transducer(ranks)
-        self._pieces = _Pieces(self.transducer)
+        self._pieces = _Pieces(Transducer(ranks))
         self._split = regex.compile(pattern)
 
     def encode(self, text: str) -> bytes:
@@ -192,30 +191,42 @@ class Codec:
             out.append(part)
         return b"".join(out)
 
+
+class Decoder:
+    """Turns packed ids back into text."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self._tokens = {rank: token for token, rank in ranks.items()}
+
     def decode(self, ids: bytes) -> Iterator[str]:
         """Text chunks; a character whose bytes span two chunks comes with the second."""
-        decoder, token = codecs.getincrementaldecoder("utf-8")("replace"), self.transducer.tokens.__getitem__
+        decoder, token = codecs.getincrementaldecoder("utf-8")("replace"), self._tokens.__getitem__
         numbers = np.frombuffer(ids, "<u4")
         for low in range(0, len(numbers), _CHUNK):
             yield decoder.decode(b"".join(map(token, numbers[low:low + _CHUNK].tolist())))
         yield decoder.decode(b"", True)
 
 
-@lru_cache(maxsize=2)
-def _codec(ranks: bytes, pattern: str) -> Codec:
-    return Codec(read_ranks(ranks), pattern)
+@lru_cache(maxsize=1)
+def _encoder(ranks: bytes, pattern: str) -> Encoder:
+    return Encoder(read_ranks(ranks), pattern)
+
 
+@lru_cache(maxsize=1)
+def _decoder(ranks: bytes) -> Decoder:
+    return Decoder(read_ranks(ranks))
 
-def _mapped(df: DataFrame, column: str, kind: str, ranks_path: str, pattern: str,
-            convert: Callable[[Codec, object], object]) -> DataFrame:
+
+def _mapped(df: DataFrame, column: str, kind: str, ranks_path: str, converter: Callable[[bytes], Callable]) -> DataFrame:
+    """``df`` with ``column`` converted to type ``kind`` by what ``converter`` makes of the rank file."""
     with open(ranks_path, "rb") as file:
         ranks = df.sparkSession.sparkContext.broadcast(file.read())
     at, typed = df.columns.index(column), pa.binary() if kind == "binary" else pa.string()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(ranks.value, pattern)
+        convert = converter(ranks.value)
         for batch in batches:
-            values = pa.array((convert(codec, value.as_py()) for value in batch.column(at)), typed)
+            values = pa.array((convert(value.as_py()) for value in batch.column(at)), typed)
             yield batch.set_column(at, batch.schema.names[at], values)
 
     fields = [f"`{f.name}` {kind if f.name == column else f.dataType.simpleString()}" for f in df.schema]
@@ -233,8 +244,12 @@ def encode_texts(docs: DataFrame, ranks_path: str | None = None, id_col: str = "
     is built and sent to the executors.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("ids"))
-    encoded = _mapped(texts, "ids", "binary", ranks_path or default_ranks_path(), pattern,
-                      lambda codec, text: codec.encode(text or ""))
+
+    def converter(ranks: bytes) -> Callable[[str | None], bytes]:
+        encoder = _encoder(ranks, pattern)
+        return lambda text: encoder.encode(text or "")
+
+    encoded = _mapped(texts, "ids", "binary", ranks_path or default_ranks_path(), converter)
     return encoded.select("doc_id", F.expr("cast(octet_length(ids) div 4 as bigint)").alias("n_tokens"), "ids")
 
 
@@ -244,6 +259,9 @@ def decode_ids(encoded: DataFrame, ranks_path: str | None = None, ids_col: str =
     Null ids give an empty text. Bytes that are no valid UTF-8 become U+FFFD.
     """
     others = [F.col(c) for c in encoded.columns if c not in (ids_col, "text")]
-    return _mapped(encoded.select(*others, F.col(ids_col).alias("text")), "text", "string",
-                   ranks_path or default_ranks_path(), SPLIT_PATTERN,
-                   lambda codec, ids: "".join(codec.decode(ids or b"")))
+
+    def converter(ranks: bytes) -> Callable[[bytes | None], str]:
+        decoder = _decoder(ranks)
+        return lambda ids: "".join(decoder.decode(ids or b""))
+
+    return _mapped(encoded.select(*others, F.col(ids_col).alias("text")), "text", "string", ranks_path or default_ranks_path(), converter)
