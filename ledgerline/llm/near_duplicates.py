@@ -153,7 +153,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     open_members = placed.join(mixed.select("bucket"), "bucket")
     details = open_members.groupBy("first").agg(F.collect_list("bucket").alias("open")).join(classes.select("first", "bits"), "first")
-    open_members = reliable_checkpoint(open_members.join(details, "first"))
+    open_members = open_members.join(details, "first")
     left, right = open_members.alias("l"), open_members.alias("r")
     words = -(-BANDS * ROWS // 64)
     differing = " + ".join("bit_count(" + " | ".join(f"(l.bits[{k}] ^ r.bits[{k}])" for k in range(word, PLANES * words, words)) + ")"
