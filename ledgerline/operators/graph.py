@@ -35,14 +35,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "id") -
     both = reliable_checkpoint(both.distinct())
     labels = reliable_checkpoint(nodes.select(F.col(node).alias("v"), F.col(node).alias("label")).distinct())
     while True:
-        offers = both.join(labels, both["dst"] == labels["v"]).select(F.col("src").alias("v"), "label")
-        proposed = labels.unionByName(offers).groupBy("v").agg(F.min("label").alias("label"))
+        own = labels.select("v", "label", F.col("label").alias("old"))
+        offers = both.join(labels, both["dst"] == labels["v"]).select(F.col("src").alias("v"), "label", F.lit(None).alias("old"))
+        proposed = own.unionByName(offers).groupBy("v").agg(F.min("label").alias("label"), F.max("old").alias("old"))
         parent = proposed.select(F.col("v").alias("_pv"), F.col("label").alias("_pl"))
-        jumped = proposed.join(parent, proposed["label"] == parent["_pv"], "left").select(
-            "v", F.least(F.col("label"), F.coalesce(F.col("_pl"), F.col("label"))).alias("label"))
-        jumped = reliable_checkpoint(jumped)
-        changed = jumped.join(labels.withColumnRenamed("label", "_old"), "v").where(
-            F.col("label") != F.col("_old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
+        jumped = reliable_checkpoint(proposed.join(parent, proposed["label"] == parent["_pv"], "left").select(
+            "v", F.least(F.col("label"), F.coalesce(F.col("_pl"), F.col("label"))).alias("label"), "old"))
+        labels = jumped.select("v", "label")
+        if jumped.where("label <> old").isEmpty():
             return labels.select(F.col("v").alias(node), F.col("label").alias("component"))
