@@ -168,7 +168,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     across = reliable_checkpoint(across)
     if not across.isEmpty():
         more = reliable_checkpoint(_verified(across, known_texts))
-        groups = _components(links.unionByName(more))
+        groups = groups if more.isEmpty() else _components(links.unionByName(more))
 
     firsts = classes.select(F.col("n_shingles").alias("size"), F.col("same").alias("set"), "first")
     grouped = firsts.join(groups, firsts["first"] == groups["id"], "left").select(
