@@ -17,8 +17,10 @@ from __future__ import annotations
 import base64
 import codecs
 import os
-from collections.abc import Callable, Iterator
+import struct
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from hashlib import sha256
 from itertools import islice
 
 import numpy as np
@@ -29,7 +31,7 @@ from pyspark.sql import functions as F
 
 #: Splits text into contractions, words, numbers, other signs (each with a leading space) and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MOST_TRANSITIONS, MOST_PIECES, LONG_PIECE = 400_000, 150_000, 64
+MOST_TRANSITIONS, MOST_PIECES, LONG_PIECE = 800_000, 350_000, 64
 _CHUNK = 100_000
 
 
@@ -167,7 +169,8 @@ class _Pieces(dict):
         self.encode = transducer.encode
 
     def __missing__(self, piece: str) -> bytes:
-        ids = np.array(self.encode(piece.encode()), "<u4").tobytes()
+        found = self.encode(piece.encode())
+        ids = struct.pack(f"<{len(found)}I", *found)
         if len(piece) <= LONG_PIECE:
             self[piece] = ids
         return ids
@@ -180,16 +183,16 @@ class Encoder:
         self._pieces = _Pieces(Transducer(ranks))
         self._split = regex.compile(pattern)
 
-    def encode(self, text: str) -> bytes:
-        """Token ids as little-endian unsigned 32-bit integers."""
+    def encode(self, text: str) -> Iterator[bytes]:
+        """Token ids as little-endian unsigned 32-bit integers, in chunks."""
         if len(self._pieces) > MOST_PIECES:
             self._pieces.clear()
         if len(text) <= _CHUNK:
-            return b"".join(map(self._pieces.__getitem__, self._split.findall(text)))
-        found, out = (match.group() for match in self._split.finditer(text)), []
+            yield b"".join(map(self._pieces.__getitem__, self._split.findall(text)))
+            return
+        found = (match.group() for match in self._split.finditer(text))
         while part := b"".join(map(self._pieces.__getitem__, islice(found, _CHUNK))):
-            out.append(part)
-        return b"".join(out)
+            yield part
 
 
 class Decoder:
@@ -198,12 +201,13 @@ class Decoder:
     def __init__(self, ranks: dict[bytes, int]):
         self._tokens = {rank: token for token, rank in ranks.items()}
 
-    def decode(self, ids: bytes) -> Iterator[str]:
-        """Text chunks; a character whose bytes span two chunks comes with the second."""
+    def decode(self, chunks: Iterable[bytes]) -> Iterator[str]:
+        """Text of chunks of ids; a character whose bytes span two chunks comes with the second."""
         decoder, token = codecs.getincrementaldecoder("utf-8")("replace"), self._tokens.__getitem__
-        numbers = np.frombuffer(ids, "<u4")
-        for low in range(0, len(numbers), _CHUNK):
-            yield decoder.decode(b"".join(map(token, numbers[low:low + _CHUNK].tolist())))
+        for ids in chunks:
+            numbers = np.frombuffer(ids, "<u4")
+            for low in range(0, len(numbers), _CHUNK):
+                yield decoder.decode(b"".join(map(token, numbers[low:low + _CHUNK].tolist())))
         yield decoder.decode(b"", True)
 
 
@@ -247,7 +251,7 @@ def encode_texts(docs: DataFrame, ranks_path: str | None = None, id_col: str = "
 
     def converter(ranks: bytes) -> Callable[[str | None], bytes]:
         encoder = _encoder(ranks, pattern)
-        return lambda text: encoder.encode(text or "")
+        return lambda text: b"".join(encoder.encode(text or ""))
 
     encoded = _mapped(texts, "ids", "binary", ranks_path or default_ranks_path(), converter)
     return encoded.select("doc_id", F.expr("cast(octet_length(ids) div 4 as bigint)").alias("n_tokens"), "ids")
@@ -262,6 +266,41 @@ def decode_ids(encoded: DataFrame, ranks_path: str | None = None, ids_col: str =
 
     def converter(ranks: bytes) -> Callable[[bytes | None], str]:
         decoder = _decoder(ranks)
-        return lambda ids: "".join(decoder.decode(ids or b""))
+        return lambda ids: "".join(decoder.decode([ids or b""]))
 
     return _mapped(encoded.select(*others, F.col(ids_col).alias("text")), "text", "string", ranks_path or default_ranks_path(), converter)
+
+
+def round_trip_digests(docs: DataFrame, ranks_path: str | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``(doc_id, n_tokens, ids_sha256, decoded_sha256)``: what encoding and then decoding each whole text gives.
+
+    Digests are of the packed ids and of the decoded text's UTF-8 bytes. Ids
+    are decoded as they come, so neither is ever held or moved as a whole.
+    """
+    with open(ranks_path or default_ranks_path(), "rb") as file:
+        ranks = docs.sparkSession.sparkContext.broadcast(file.read())
+
+    def digests(encoder: Encoder, decoder: Decoder, text: str) -> tuple[int, str, str]:
+        of_ids, of_text, size = sha256(), sha256(), 0
+
+        def passed() -> Iterator[bytes]:
+            nonlocal size
+            for ids in encoder.encode(text):
+                of_ids.update(ids)
+                size += len(ids) // 4
+                yield ids
+
+        for part in decoder.decode(passed()):
+            of_text.update(part.encode())
+        return size, of_ids.hexdigest(), of_text.hexdigest()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, decoder = _encoder(ranks.value, SPLIT_PATTERN), _decoder(ranks.value)
+        for batch in batches:
+            rows = [digests(encoder, decoder, text.as_py() or "") for text in batch.column(1)]
+            sizes, ids, texts = zip(*rows, strict=True) if rows else ((), (), ())
+            yield pa.record_batch({"doc_id": batch.column(0), "n_tokens": pa.array(sizes, pa.int64()),
+                                   "ids_sha256": pa.array(ids, pa.string()), "decoded_sha256": pa.array(texts, pa.string())})
+
+    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    return texts.mapInArrow(run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")

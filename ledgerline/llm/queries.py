@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.byte_bpe import decode_ids, encode_texts
+from ledgerline.llm.byte_bpe import round_trip_digests
 from ledgerline.llm.language_id import identify_languages, learn_languages
 from ledgerline.llm.mixing import mix_sources
 from ledgerline.llm.near_duplicates import near_duplicate_groups
@@ -35,9 +35,7 @@ def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def byte_bpe(spark: SparkSession, source_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
-    encoded = encode_texts(_table(spark, source_dir, "documents"))
-    decoded = decode_ids(encoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), "ids"))
-    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
+    return round_trip_digests(_table(spark, source_dir, "documents"))
 
 
 def toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
