@@ -18,7 +18,7 @@ import base64
 import codecs
 import os
 import struct
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from hashlib import sha256
 from itertools import islice
@@ -26,13 +26,14 @@ from itertools import islice
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Splits text into contractions, words, numbers, other signs (each with a leading space) and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MOST_TRANSITIONS, MOST_PIECES, LONG_PIECE = 800_000, 350_000, 64
-_CHUNK = 100_000
+_CHUNK, _ROWS = 100_000, 256
 
 
 def default_ranks_path() -> str:
@@ -221,54 +222,57 @@ def _decoder(ranks: bytes) -> Decoder:
     return Decoder(read_ranks(ranks))
 
 
-def _mapped(df: DataFrame, column: str, kind: str, ranks_path: str, converter: Callable[[bytes], Callable]) -> DataFrame:
-    """``df`` with ``column`` converted to type ``kind`` by what ``converter`` makes of the rank file."""
-    with open(ranks_path, "rb") as file:
-        ranks = df.sparkSession.sparkContext.broadcast(file.read())
-    at, typed = df.columns.index(column), pa.binary() if kind == "binary" else pa.string()
+def _sent_ranks(df: DataFrame, ranks_path: str | None) -> Broadcast[bytes]:
+    """The rank file, a vocabulary and so of bounded size, read here and sent to every task."""
+    with open(ranks_path or default_ranks_path(), "rb") as file:
+        return df.sparkSession.sparkContext.broadcast(file.read())
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        convert = converter(ranks.value)
-        for batch in batches:
-            values = pa.array((convert(value.as_py()) for value in batch.column(at)), typed)
-            yield batch.set_column(at, batch.schema.names[at], values)
 
-    fields = [f"`{f.name}` {kind if f.name == column else f.dataType.simpleString()}" for f in df.schema]
-    return df.mapInArrow(run, ", ".join(fields))
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches of few rows, so that results are passed on before many have gathered."""
+    for batch in batches:
+        for low in range(0, len(batch), _ROWS):
+            yield batch.slice(low, _ROWS)
 
 
 def encode_texts(docs: DataFrame, ranks_path: str | None = None, id_col: str = "doc_id", text_col: str = "text",
                  pattern: str = SPLIT_PATTERN) -> DataFrame:
-    """``(doc_id, n_tokens, ids)`` of every whole text, one row per row of ``docs``.
+    """``(doc_id, n_tokens, ids, restored)`` of every whole text, one row per row of ``docs``.
 
     ``ids`` packs the token ids as little-endian unsigned 32-bit integers, the
-    layout of token files. A null or empty text has no tokens. No special
-    tokens are added or recognised. Other columns of ``docs`` are ignored.
-    The rank file (a vocabulary, so of bounded size) is read where the query
-    is built and sent to the executors.
+    layout of token files; ``restored`` tells that decoding them gave back the
+    text. A null or empty text has no tokens. No special tokens are added or
+    recognised. Other columns of ``docs`` are ignored.
     """
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("ids"))
+    ranks = _sent_ranks(docs, ranks_path)
 
-    def converter(ranks: bytes) -> Callable[[str | None], bytes]:
-        encoder = _encoder(ranks, pattern)
-        return lambda text: b"".join(encoder.encode(text or ""))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, decoder = _encoder(ranks.value, pattern), _decoder(ranks.value)
+        for batch in _parts(batches):
+            texts = [text or "" for text in batch.column(1).to_pylist()]
+            ids = [b"".join(encoder.encode(text)) for text in texts]
+            restored = ["".join(decoder.decode([packed])) == text for packed, text in zip(ids, texts, strict=True)]
+            yield pa.record_batch({"doc_id": batch.column(0), "n_tokens": pa.array([len(packed) // 4 for packed in ids], pa.int64()),
+                                   "ids": pa.array(ids, pa.binary()), "restored": pa.array(restored, pa.bool_())})
 
-    encoded = _mapped(texts, "ids", "binary", ranks_path or default_ranks_path(), converter)
-    return encoded.select("doc_id", F.expr("cast(octet_length(ids) div 4 as bigint)").alias("n_tokens"), "ids")
+    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    return texts.mapInArrow(run, "doc_id long, n_tokens long, ids binary, restored boolean")
 
 
-def decode_ids(encoded: DataFrame, ranks_path: str | None = None, ids_col: str = "ids") -> DataFrame:
-    """``encoded`` with its packed ids replaced by the text they stand for, in column ``text``.
+def decode_ids(encoded: DataFrame, ranks_path: str | None = None, id_col: str = "doc_id", ids_col: str = "ids") -> DataFrame:
+    """``(doc_id, text)`` of packed token ids, one row per row of ``encoded``.
 
     Null ids give an empty text. Bytes that are no valid UTF-8 become U+FFFD.
     """
-    others = [F.col(c) for c in encoded.columns if c not in (ids_col, "text")]
+    ranks = _sent_ranks(encoded, ranks_path)
 
-    def converter(ranks: bytes) -> Callable[[bytes | None], str]:
-        decoder = _decoder(ranks)
-        return lambda ids: "".join(decoder.decode([ids or b""]))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        decoder = _decoder(ranks.value)
+        for batch in _parts(batches):
+            texts = ["".join(decoder.decode([ids or b""])) for ids in batch.column(1).to_pylist()]
+            yield pa.record_batch({"doc_id": batch.column(0), "text": pa.array(texts, pa.string())})
 
-    return _mapped(encoded.select(*others, F.col(ids_col).alias("text")), "text", "string", ranks_path or default_ranks_path(), converter)
+    return encoded.select(F.col(id_col).cast("long").alias("doc_id"), F.col(ids_col).alias("ids")).mapInArrow(run, "doc_id long, text string")
 
 
 def round_trip_digests(docs: DataFrame, ranks_path: str | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -277,8 +281,7 @@ def round_trip_digests(docs: DataFrame, ranks_path: str | None = None, id_col: s
     Digests are of the packed ids and of the decoded text's UTF-8 bytes. Ids
     are decoded as they come, so neither is ever held or moved as a whole.
     """
-    with open(ranks_path or default_ranks_path(), "rb") as file:
-        ranks = docs.sparkSession.sparkContext.broadcast(file.read())
+    ranks = _sent_ranks(docs, ranks_path)
 
     def digests(encoder: Encoder, decoder: Decoder, text: str) -> tuple[int, str, str]:
         of_ids, of_text, size = sha256(), sha256(), 0

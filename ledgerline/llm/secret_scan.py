@@ -56,13 +56,21 @@ def learn_random_strings(labelled: DataFrame, most_per_label: int = MOST_PER_LAB
     """
     sample = bounded_sample(labelled.where("value is not null and random is not null"), "value", "random", most_per_label)
     counted = sample.select("random", F.explode(_pairs(F.col("value"))).alias("pair")).groupBy("random", "pair").count().collect()
-    counts = {True: [1.0] * _SIDE ** 2, False: [1.0] * _SIDE ** 2}
+    if len({row["random"] for row in counted}) < 2:
+        return [0.0] * _SIDE ** 2
+    counts = {True: [0] * _SIDE ** 2, False: [0] * _SIDE ** 2}
     for random, pair, n in counted:
         counts[random][pair] += n
-    if len({row[0] for row in counted}) < 2:
-        return [0.0] * _SIDE ** 2
-    after = {label: [sum(c[k:k + _SIDE]) for k in range(0, _SIDE ** 2, _SIDE)] for label, c in counts.items()}
-    return [math.log(counts[True][k] / after[True][k // _SIDE] * after[False][k // _SIDE] / counts[False][k]) for k in range(_SIDE ** 2)]
+    likely = {label: _transitions(c) for label, c in counts.items()}
+    return [math.log(a / b) for a, b in zip(likely[True], likely[False], strict=True)]
+
+
+def _transitions(counts: list[int]) -> list[float]:
+    """Probability of each pair's second character after its first; where a first one is rare, how common the second is counts."""
+    total = sum(counts)
+    common = [(sum(counts[k::_SIDE]) + 0.5) / (total + 0.5 * _SIDE) for k in range(_SIDE)]
+    after = [sum(counts[k:k + _SIDE]) for k in range(0, _SIDE ** 2, _SIDE)]
+    return [(n + 5 * common[k % _SIDE]) / (after[k // _SIDE] + 5) for k, n in enumerate(counts)]
 
 
 def labelled_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", most: int = MOST_PER_LABEL) -> DataFrame:
