@@ -12,6 +12,7 @@ import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline import DEFAULT_AS_OF, DEFAULT_RUN_AT
 from ledgerline.plans import checks, gold, identity, jobs, reports
@@ -25,13 +26,20 @@ from ledgerline.sources.tables import read_feed_files
 _WAREHOUSES: dict[tuple, Warehouse] = {}
 
 
+def _file_state(spark: SparkSession, source_dir: str) -> tuple[int, int]:
+    """Number of source files and a hash of their paths, sizes and modification times; no content is read."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+             .load(source_dir).select(F.xxhash64("path", "length", "modificationTime").alias("state")))
+    return tuple(files.agg(F.count("*"), F.coalesce(F.bit_xor("state"), F.lit(0))).head())
+
+
 def _wh(spark: SparkSession, source_dir: str) -> Warehouse:
-    """The warehouse of ``source_dir`` for this session, built once and shared by queries.
+    """The warehouse of ``source_dir`` for this session, shared by queries while the source files stay the same.
 
     Its materialised pieces (rebuilt product intervals, numbered dimensions)
-    are then computed once per session instead of once per query.
+    are then computed once per state of the files instead of once per query.
     """
-    key = (id(spark), os.path.abspath(source_dir))
+    key = (id(spark), source_dir, _file_state(spark, source_dir))
     wh = _WAREHOUSES.get(key)
     if wh is None or wh.spark is not spark:
         wh = _WAREHOUSES[key] = Warehouse(spark, source_dir)

@@ -1,39 +1,10 @@
-"""Join helpers: broadcast a side only behind a measured size bound."""
+"""Range joins of events with the intervals they fall into."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_MAX_BROADCAST_BYTES = 64 * 1024 * 1024
-
-
-# Bytes assumed per value when sizing a table for broadcast (text is assumed short).
-TYPE_WIDTHS = {"boolean": 1, "tinyint": 1, "smallint": 2, "int": 4, "date": 4, "bigint": 8, "float": 4,
-               "double": 8, "timestamp": 8, "timestamp_ntz": 8, "string": 32}
-
-
-def estimated_row_bytes(df: DataFrame) -> int:
-    """A per-row width from the column types (unknown types count 64 bytes), plus row overhead."""
-    return 16 + sum(TYPE_WIDTHS.get(f.dataType.simpleString(), 64) for f in df.schema.fields)
-
-
-def broadcast_if_small(df: DataFrame, max_bytes: int | None = None) -> tuple[DataFrame, bool]:
-    """Mark ``df`` for broadcast when its counted rows times row width fit under ``max_bytes``.
-
-    The bound comes from an actual row count, not from plan estimates (which
-    multiply join inputs and rarely allow a broadcast). Above the bound the
-    DataFrame is returned unmarked, so the join stays a shuffle join whose
-    skewed partitions adaptive execution splits.
-    """
-    spark = df.sparkSession
-    if max_bytes is None:
-        max_bytes = int(spark.conf.get("ledgerline.broadcast.maxBytes", str(DEFAULT_MAX_BROADCAST_BYTES)))
-    rows = df.count()
-    if rows * estimated_row_bytes(df) <= max_bytes:
-        return F.broadcast(df), True
-    return df, False
-
 
 def month_index(c) -> F.Column:
     """Months since year 0 (January of year y is 12 * y)."""
@@ -45,22 +16,18 @@ def interval_join(events: DataFrame, intervals: DataFrame, key: str, at: str, st
     """Events joined to the intervals of the same key with ``start <= at`` and (``end`` NULL or ``at <= end``).
 
     A range join without multiplying each event by every interval of its
-    key: intervals are expanded to the calendar months they cover (clipped
-    to the months that events occupy; an open end runs to the last of them),
-    events carry their own month, and the equi-join on (key, month) only
-    pairs an event with the intervals touching its month before the exact
-    date test. Each (event, interval) pair meets in exactly one month.
-    Intervals with a NULL start or an end before their start never match.
+    key: an interval is repeated for each month in which its key has an event
+    and which it touches, and the equi-join on (key, month) only pairs an event
+    with these before the exact date test. Each (event, interval) pair meets
+    in exactly one month, and an event in a far month adds one month to the
+    intervals that reach it. Intervals with a NULL start or an end before
+    their start never match.
     """
-    span = events.where(F.col(at).isNotNull()).agg(F.struct(
-        F.min(month_index(F.col(at))).alias("lo"), F.max(month_index(F.col(at))).alias("hi"))).scalar()
-    lo, hi = span["lo"], span["hi"]
+    months = events.where(F.col(at).isNotNull()).select(
+        F.col(key).alias("_i_key"), month_index(F.col(at)).alias("_i_bucket")).distinct()
     valid = intervals.where(F.col(start).isNotNull() & (F.col(end).isNull() | (F.col(end) >= F.col(start))))
-    first = F.greatest(month_index(F.col(start)), lo)
-    last = F.least(F.coalesce(month_index(F.col(end)), hi), hi)
-    expanded = (valid.where(first <= last)
-                .withColumn("_i_bucket", F.explode(F.sequence(first, last)))
-                .withColumnRenamed(key, "_i_key"))
+    touched = F.col("_i_bucket").between(month_index(F.col(start)), F.coalesce(month_index(F.col(end)), F.col("_i_bucket")))
+    expanded = valid.join(months, (valid[key] == months["_i_key"]) & touched).drop(valid[key])
     dated = events.withColumn("_e_bucket", month_index(F.col(at)))
     cond = ((dated[key] == expanded["_i_key"]) & (dated["_e_bucket"] == expanded["_i_bucket"])
             & (expanded[start] <= dated[at]) & (expanded[end].isNull() | (dated[at] <= expanded[end])))

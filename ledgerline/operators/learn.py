@@ -39,8 +39,13 @@ def _nearest(features: Sequence[str], centres: list[list[float]]) -> Column:
     return best
 
 
+def _distance(features: Sequence[str], centres: list[list[float]]) -> Column:
+    """Squared distance to the nearest centre."""
+    return F.least(*[sum((F.col(f) - F.lit(c[i])) ** 2 for i, f in enumerate(features)) for c in centres])
+
+
 def kmeans_segments(df: DataFrame, features: Sequence[str], k: int, seed: int = 7,
-                    max_rounds: int = 200, out: str = "segment") -> DataFrame:
+                    out: str = "segment") -> DataFrame:
     """Segment rows with k-means, ending at a fixed point of Lloyd's iteration.
 
     Spark ML's k-means gives the starting centres. Each further round is one
@@ -55,7 +60,7 @@ def kmeans_segments(df: DataFrame, features: Sequence[str], k: int, seed: int =
     model = KMeans(k=k, seed=seed, featuresCol="_features", maxIter=20, tol=0.0).fit(vectors)
     previous = None
     centres = [list(map(float, c)) for c in model.clusterCenters()]
-    for _ in range(max_rounds):
+    while True:
         now = _nearest(features, centres).alias("_seg")
         before = (_nearest(features, previous) if previous else F.lit(-1)).alias("_was")
         stats = (data.select(now, before, *features).groupBy("_seg")
@@ -68,8 +73,10 @@ def kmeans_segments(df: DataFrame, features: Sequence[str], k: int, seed: int =
         means = {r["_seg"]: [r[f] for f in features] for r in stats}
         previous = centres
         centres = [means.get(j, centres[j]) for j in range(len(centres))]
-    else:
-        raise RuntimeError(f"k-means did not settle within {max_rounds} rounds")
+        for j in set(range(len(centres))) - set(means):  # no segment stays empty while rows differ from their centres
+            far = data.select(*features, _distance(features, centres).alias("_far")).orderBy(F.desc("_far"), *features).head()
+            if far is not None and far["_far"] > 0:
+                centres[j] = [far[f] for f in features]
     assigned = data.withColumn("_seg", _nearest(features, previous))
     dense = F.dense_rank().over(Window.orderBy("_seg")) - 1
     ids = assigned.select("_seg").distinct().withColumn(out, dense.cast("int"))
@@ -123,30 +130,25 @@ def predict_gender_by_name(model: dict, rows: DataFrame, name: str = "cst_firstn
 
 
 def linear_trend_forecast(series: DataFrame, key: str, period: str, value: str, horizon: int,
-                          window: int) -> DataFrame:
-    """Per ``key``, a least-squares line over the last ``window`` periods, extended ``horizon`` ahead.
+                          half_life: float) -> DataFrame:
+    """Per ``key``, a least-squares line over all periods, extended ``horizon`` ahead.
 
     ``series`` holds one row per (key, period) with ``period`` an integer
-    index; missing periods count as 0. The fit uses grouped sums only.
+    index; missing periods count as 0. A period's weight halves with every
+    ``half_life`` periods of age. The fit uses grouped sums only.
     """
-    last = series.agg(F.max(period)).scalar()
-    recent = series.where(F.col(period) > last - window).select(
-        F.col(key).alias("_rk"), F.col(period).alias("_rp"), F.col(value).alias("_rv"))
-    keys = series.select(key).distinct()
-    grid = keys.select(F.col(key).alias("_gk"), F.explode(F.sequence(last - window + 1, last)).alias("_gp"))
-    filled = grid.join(recent, [F.col("_gk").eqNullSafe(F.col("_rk")), F.col("_gp") == F.col("_rp")], "left") \
-        .select(F.col("_gk").alias(key), F.col("_gp").alias(period),
-                F.coalesce(F.col("_rv"), F.lit(0)).cast("double").alias("_y"))
-    x = (F.col(period) - last + window).cast("double")
-    fit = filled.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), F.sum(x).alias("_sx"), F.sum("_y").alias("_sy"),
-                                  F.sum(x * x).alias("_sxx"), F.sum(x * F.col("_y")).alias("_sxy"))
-    denom = F.col("_n") * F.col("_sxx") - F.col("_sx") ** 2
-    slope = F.when(denom == 0, F.lit(0.0)).otherwise(
-        (F.col("_n") * F.col("_sxy") - F.col("_sx") * F.col("_sy")) / denom)
-    fit = fit.withColumn("_slope", slope).withColumn(
-        "_intercept", (F.col("_sy") - F.col("_slope") * F.col("_sx")) / F.col("_n"))
-    ahead = fit.select(key, "_slope", "_intercept", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("_h"))
-    return ahead.select(
-        key, (F.lit(last) + F.col("_h")).alias(period),
-        F.greatest(F.lit(0.0), F.col("_intercept") + F.col("_slope") * (F.lit(window) + F.col("_h"))).alias(
-            "forecast"))
+    first, last = series.agg(F.min(period), F.max(period)).head()
+    known = series.select(F.col(key).alias("_rk"), F.col(period).alias("_rp"), F.col(value).alias("_rv"))
+    grid = series.select(F.col(key).alias("_gk")).distinct().withColumn("_gp", F.explode(F.sequence(F.lit(first), F.lit(last))))
+    filled = grid.join(known, [F.col("_gk").eqNullSafe(F.col("_rk")), F.col("_gp") == F.col("_rp")], "left").select(
+        F.col("_gk").alias(key), (F.col("_gp") - last).cast("double").alias("_x"), F.coalesce("_rv", F.lit(0)).cast("double").alias("_y"))
+    w, x, y = F.pow(F.lit(2.0), F.col("_x") / half_life), F.col("_x"), F.col("_y")
+    fit = filled.groupBy(key).agg(F.sum(w).alias("_w"), F.sum(w * x).alias("_wx"), F.sum(w * y).alias("_wy"),
+                                  F.sum(w * x * x).alias("_wxx"), F.sum(w * x * y).alias("_wxy"))
+    spread = F.col("_w") * F.col("_wxx") - F.col("_wx") ** 2
+    slope = F.when(spread <= 0, F.lit(0.0)).otherwise((F.col("_w") * F.col("_wxy") - F.col("_wx") * F.col("_wy")) / F.nullif(spread, F.lit(0.0)))
+    line = fit.withColumn("_slope", slope).withColumn("_level", (F.col("_wy") - F.col("_slope") * F.col("_wx")) / F.col("_w"))
+    ahead = line.select(key, "_slope", "_level", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("_h"))
+    return ahead.select(key, (F.lit(last) + F.col("_h")).alias(period),
+                        F.greatest(F.lit(0.0), F.col("_level") + F.col("_slope") * F.col("_h")).alias("forecast"))
+

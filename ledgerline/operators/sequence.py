@@ -3,10 +3,9 @@
 A plain ``Window.partitionBy(key).orderBy(...)`` sends every row of a key to
 one task, and a window without ``partitionBy`` sends the whole table to one
 task. Both fail when one key (or the whole table) holds a large share of the
-data. ``ordered_scan`` first counts the rows of the largest key (for a scan
-of the whole table: all rows), one small aggregate. When that fits in one
-task (``ledgerline.scan.maxRowsPerKey``, 2,000,000 rows by default) it uses
-ordinary windows. Otherwise it:
+data. ``ordered_scan`` uses ordinary windows only where the caller knows that
+every key has few rows by nature, such as the versions of a product.
+Otherwise it:
 
 1. range-partitions the rows on ``keys + order`` (a hot key is cut into
    several ranges) and checkpoints, because sampled range bounds may differ
@@ -44,9 +43,6 @@ _PREV = "_scan_prev"
 _NEXT = "_scan_next"
 
 
-DEFAULT_MAX_ROWS_PER_KEY = 2_000_000
-
-
 def _plain_scan(df: DataFrame, keys: list[str], order: list[str], seq, running, lag, lead) -> DataFrame:
     """The same columns from ordinary windows partitioned by ``keys`` (every key fits one task)."""
     w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_first() for c in order])
@@ -68,7 +64,7 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], *,
                  lag: Mapping[str, str] | None = None,
                  lead: Mapping[str, str] | None = None,
                  partitions: int | None = None,
-                 max_rows_per_key: int | None = None) -> DataFrame:
+                 few_rows_per_key: bool = False) -> DataFrame:
     """Add sequence columns computed per ``keys`` in ``order`` (ascending, NULL first).
 
     seq: name of the 1-based position of the row within its key.
@@ -77,18 +73,12 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], *,
     lag / lead: ``{output: source_column}``: the source value of the previous /
         next row of the same key, NULL at the ends.
     Rows tied on ``keys + order`` are sequenced in an arbitrary order.
-    ``max_rows_per_key`` overrides the bound under which per-key windows are used.
+    few_rows_per_key: every key has few rows, however large the table grows.
     """
     lag, lead = dict(lag or {}), dict(lead or {})
     keys, order = list(keys), list(order)
     spark = df.sparkSession
-    bound = max_rows_per_key if max_rows_per_key is not None else int(
-        spark.conf.get("ledgerline.scan.maxRowsPerKey", str(DEFAULT_MAX_ROWS_PER_KEY)))
-    if keys:
-        largest = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
-    else:
-        largest = df.count()
-    if largest is None or largest <= bound:
+    if few_rows_per_key:
         return _plain_scan(df, keys, order, seq, running, lag, lead)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_spec = [F.col(c).asc_nulls_first() for c in keys + order]
@@ -156,10 +146,9 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], *,
     return joined.select(*out_cols)
 
 
-def number_rows(df: DataFrame, order: Sequence[str], name: str,
-                max_rows_per_key: int | None = None) -> DataFrame:
-    """Dense 1..N numbering of the whole table in ``order``; split across ranges when large."""
-    return ordered_scan(df, [], order, seq=name, max_rows_per_key=max_rows_per_key)
+def number_rows(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Dense 1..N numbering of the whole table in ``order``, split across ranges."""
+    return ordered_scan(df, [], order, seq=name)
 
 
 def close_intervals(df: DataFrame, key_col: str, start: str, tiebreak: str, end: str) -> DataFrame:
@@ -168,7 +157,7 @@ def close_intervals(df: DataFrame, key_col: str, start: str, tiebreak: str, end:
     The source's own end column is replaced. Versions are ordered by start
     (NULL first), then ``tiebreak``.
     """
-    scanned = ordered_scan(df, [key_col], [start, tiebreak], lead={"_next_start": start})
+    scanned = ordered_scan(df, [key_col], [start, tiebreak], lead={"_next_start": start}, few_rows_per_key=True)
     return scanned.withColumn(end, F.date_sub(F.col("_next_start"), 1)).drop("_next_start")
 
 

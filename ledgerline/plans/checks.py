@@ -484,7 +484,7 @@ def dq_source_end_dates(products: DataFrame) -> DataFrame:
     versions = products.select("prd_id", key("prd_key").alias("product_key"), "prd_start_dt",
                                F.col("prd_end_dt").alias("source_end_dt"))
     scanned = ordered_scan(versions, ["product_key"], ["prd_start_dt", "prd_id"],
-                           lead={"_next_id": "prd_id", "_next_start": "prd_start_dt"})
+                           lead={"_next_id": "prd_id", "_next_start": "prd_start_dt"}, few_rows_per_key=True)
     rebuilt = F.date_sub("_next_start", 1)
     last = F.col("_next_id").isNull()
     src = F.col("source_end_dt")

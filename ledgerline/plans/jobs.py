@@ -70,7 +70,7 @@ def run_stage(store: TableStore, run_id: str, stage: str,
         store.commit(entries)
     except Exception as exc:
         record_audit(store, [(run_id, stage, None, None, "FAILED", started,
-                              time.perf_counter() - clock, f"{type(exc).__name__}: {exc}"[:2000])])
+                              time.perf_counter() - clock, f"{type(exc).__name__}: {exc}")])
         raise
     seconds = time.perf_counter() - clock
     rows = [(run_id, stage, t, n, "OK", started, seconds, None) for t, n in written.items()]
@@ -162,16 +162,23 @@ def run_quality_checks(store: TableStore, bronze: dict[str, DataFrame], silver:
 STAGES = ("bronze", "silver", "gold", "checks")
 
 
+def delivery_fingerprint(feed_lines: DataFrame) -> str:
+    """Number and combined hash of the delivered copies (file name and arrival), whatever their order."""
+    copies = feed_lines.select("file_name", "received_at").distinct()
+    count, combined = copies.agg(F.count("*"), F.bit_xor(F.xxhash64("file_name", "received_at"))).head()
+    return f"{count}-{combined or 0:x}"
+
+
 def refresh_warehouse(store: TableStore, feed_lines: DataFrame, as_of=DEFAULT_AS_OF,
                       run_at=DEFAULT_RUN_AT) -> DataFrame:
     """Delivered files -> bronze -> silver -> gold -> checks, resuming after a stop.
 
-    The run id is derived from the parameters, so a restart with the same
-    parameters skips every stage already committed for it and redoes only
-    the first incomplete one onwards; a stage either committed all its
-    tables or none.
+    The run id is derived from the parameters and the delivered files, so a
+    restart over the same deliveries skips every stage already committed for
+    it and redoes only the first incomplete one onwards, while new deliveries
+    start a new run; a stage either committed all its tables or none.
     """
-    run_id = f"refresh:{as_of}:{run_at}"
+    run_id = f"refresh:{as_of}:{run_at}:{delivery_fingerprint(feed_lines)}"
     done = store.committed_stages(run_id)
     if "bronze" not in done:
         tables, rejects, _ = bronze_from_feeds(feed_lines)

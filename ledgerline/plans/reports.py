@@ -216,7 +216,7 @@ def product_cost_changes(products: DataFrame) -> DataFrame:
     versions = products.select("prd_id", key("prd_key").alias("product_key"), "prd_start_dt",
                                F.coalesce("prd_cost", F.lit(0)).cast("int").alias("cost"))
     scanned = ordered_scan(versions, ["product_key"], ["prd_start_dt", "prd_id"],
-                           lag={"prev_prd_id": "prd_id", "prev_cost": "cost"})
+                           lag={"prev_prd_id": "prd_id", "prev_cost": "cost"}, few_rows_per_key=True)
     changed = scanned.where(F.col("prev_prd_id").isNotNull() & (F.col("cost") != F.col("prev_cost")))
     pct = F.when(F.col("prev_cost") == 0, F.lit(None)).otherwise(
         F.lit(100.0) * (F.col("cost") - F.col("prev_cost")) / F.col("prev_cost"))
@@ -281,7 +281,8 @@ def customer_versions(customers: DataFrame) -> DataFrame:
     order = ["cst_create_date", "cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gendr"]
     distinct = (customers.where(F.col("cst_id").isNotNull() & F.col("cst_create_date").isNotNull())
                 .select("cst_id", *order).distinct())
-    scanned = ordered_scan(distinct, ["cst_id"], order, seq="version", lead={"_next_from": "cst_create_date"})
+    scanned = ordered_scan(distinct, ["cst_id"], order, seq="version", lead={"_next_from": "cst_create_date"},
+                           few_rows_per_key=True)
     return scanned.select(
         "cst_id", F.col("version").cast("int").alias("version"), "cst_key",
         trim_names("cst_firstname").alias("first_name"), trim_names("cst_lastname").alias("last_name"),
@@ -555,18 +556,19 @@ def impute_gender(silver_customers: DataFrame) -> DataFrame:
     return predict_gender_by_name(train_gender_by_name(labelled), unknown)
 
 
-def sales_forecast(flat: DataFrame, as_of=DEFAULT_AS_OF, horizon: int = 3, window: int = 24) -> DataFrame:
+def sales_forecast(flat: DataFrame, as_of=DEFAULT_AS_OF, horizon: int = 3, half_life: float = 12) -> DataFrame:
     """Monthly sales per category for the next ``horizon`` months from a linear trend.
 
     History is the order months from 1900 up to ``as_of`` (later or earlier
-    dates are data errors); the trend is fitted per category on the last
-    ``window`` months, months without sales counting as zero.
+    dates are data errors); the trend is fitted per category on all of them,
+    months without sales counting as zero and a month's weight halving with
+    every ``half_life`` months of age.
     """
     from ledgerline.operators.learn import linear_trend_forecast
     base = flat.where(F.col("order_date").between(F.lit("1900-01-01").cast("date"), as_date_literal(as_of)))
     month_index = (F.year("order_date") * 12 + F.month("order_date") - 1).alias("_m")
     monthly = base.groupBy("category", month_index).agg(F.coalesce(F.sum("sales"), F.lit(0)).alias("_sales"))
-    fc = linear_trend_forecast(monthly, "category", "_m", "_sales", horizon, window)
+    fc = linear_trend_forecast(monthly, "category", "_m", "_sales", horizon, half_life)
     month = F.make_date((F.col("_m") / 12).cast("int"), (F.col("_m") % 12 + 1).cast("int"), F.lit(1))
     return fc.select("category", month.alias("forecast_month"),
                      F.round("forecast").cast("bigint").alias("forecast_sales"),

@@ -7,10 +7,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline import DEFAULT_AS_OF, DEFAULT_RUN_AT
-from ledgerline.operators.joins import broadcast_if_small
 from ledgerline.plans import gold
 from ledgerline.plans.silver import LazySilver
-from ledgerline.session import reliable_checkpoint
+from ledgerline.session import stored
 from ledgerline.sources.tables import read_bronze_tables
 
 
@@ -30,37 +29,37 @@ class Warehouse:
         self.bronze = bronze if bronze is not None else read_bronze_tables(spark, source_dir)
         self.silver = LazySilver(self.bronze, as_of, run_at)
 
-    # Dimension-sized results are materialised once per warehouse (a reliable
-    # checkpoint): every report joins them to the sales lines, and their row
-    # counts decide, with a proven bound, whether the joins broadcast them.
+    # Dimension-sized results are stored once per warehouse: every report joins
+    # them to the sales lines, and the size of their files decides whether
+    # Spark broadcasts them.
 
     @cached_property
     def customer_rows(self) -> DataFrame:
-        """Customer dimension rows before numbering, marked for broadcast when counted small."""
+        """Customer dimension rows before numbering."""
         s = self.silver
         rows = gold.customer_rows(s["crm_cust_info"], s["erp_cust_info"], s["erp_cust_loc"])
-        return broadcast_if_small(reliable_checkpoint(rows))[0]
+        return stored(rows)
 
     @cached_property
     def product_rows(self) -> DataFrame:
-        """Current product rows with categories, marked for broadcast when counted small."""
+        """Current product rows with categories."""
         rows = gold.product_rows(self.silver["crm_prd_info"], self.silver["erp_prd_cat"])
-        return broadcast_if_small(reliable_checkpoint(rows))[0]
+        return stored(rows)
 
     @cached_property
     def dim_customer(self) -> DataFrame:
         s = self.silver
-        return reliable_checkpoint(
+        return stored(
             gold.build_dim_customer(s["crm_cust_info"], s["erp_cust_info"], s["erp_cust_loc"]))
 
     @cached_property
     def dim_product(self) -> DataFrame:
-        return reliable_checkpoint(gold.build_dim_product(self.silver["crm_prd_info"], self.silver["erp_prd_cat"]))
+        return stored(gold.build_dim_product(self.silver["crm_prd_info"], self.silver["erp_prd_cat"]))
 
     @cached_property
     def fact_sales(self) -> DataFrame:
-        customers = broadcast_if_small(self.dim_customer.select("customer_id", "customer_key"))[0]
-        products = broadcast_if_small(self.dim_product.select("product_number", "product_key"))[0]
+        customers = self.dim_customer.select("customer_id", "customer_key")
+        products = self.dim_product.select("product_number", "product_key")
         return gold.build_fact_sales(self.silver["crm_sls_details"], customers, products)
 
     @cached_property

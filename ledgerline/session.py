@@ -9,6 +9,7 @@ small shuffle partitions.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -68,9 +69,25 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written once as Parquet in the shared checkpoint folder, so that Spark knows its real size.
+
+    Joins then broadcast it exactly when its files are small enough
+    (``spark.sql.autoBroadcastJoinThreshold``).
+    """
+    path = f"{checkpoint_dir(df.sparkSession)}/stored-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A folder for job outputs: ``ledgerline.warehouse.dir`` or one under the checkpoint folder."""
+    """A folder for job outputs that later sessions with the same settings find again.
+
+    It lies in ``ledgerline.warehouse.dir`` or, without that setting, in
+    ``spark.checkpoint.dir``, beside the folder that each session has there
+    for its own checkpoints.
+    """
     root = spark.conf.get("ledgerline.warehouse.dir", None)
     if not root:
-        root = checkpoint_dir(spark).rstrip("/") + "/ledgerline-warehouse"
+        root = checkpoint_dir(spark).rstrip("/").rpartition("/")[0] + "/ledgerline-warehouse"
     return root.rstrip("/") + "/" + name

@@ -31,10 +31,8 @@ def test_one_open_version_per_key_with_known_starts(spark, odd_dir):
 
 def test_surrogate_keys_do_not_depend_on_partitioning(spark, odd_dir):
     results = []
-    for partitions, bound in (("3", None), ("17", "1")):
+    for partitions in ("3", "17"):
         spark.conf.set("spark.sql.shuffle.partitions", partitions)
-        if bound:
-            spark.conf.set("ledgerline.scan.maxRowsPerKey", bound)
         try:
             wh = Warehouse(spark, odd_dir)
             results.append(sorted(tuple(r) for r in wh.dim_product.select("product_key", "product_id").collect()))
@@ -42,7 +40,6 @@ def test_surrogate_keys_do_not_depend_on_partitioning(spark, odd_dir):
             assert sorted(keys) == list(range(1, len(keys) + 1))
         finally:
             spark.conf.set("spark.sql.shuffle.partitions", "8")
-            spark.conf.unset("ledgerline.scan.maxRowsPerKey")
     assert results[0] == results[1]
     assert [k for k, _ in results[0]] == list(range(1, len(results[0]) + 1))
 

@@ -70,7 +70,7 @@ def test_refresh_resumes_after_a_stop(spark, sf_small, monkeypatch):
     monkeypatch.setattr(jobs, "run_quality_checks", stop)
     with pytest.raises(RuntimeError):
         jobs.refresh_warehouse(stopped, feed)
-    assert stopped.committed_stages("refresh:2026-01-01:2026-01-01 00:00:00") == {"bronze", "silver", "gold"}
+    assert stopped.committed_stages(stopped.commits().where("stage = 'gold'").head()["run_id"]) == {"bronze", "silver", "gold"}
     monkeypatch.setattr(jobs, "run_quality_checks", real)
     assert _rows(jobs.refresh_warehouse(stopped, feed)) == expected
     for table in ("fact_sales", "dim_customer", "check_dq_issue_summary"):
@@ -121,3 +121,20 @@ def test_upsert_matches_brute_force(spark, odd_dir):
         if reason is None and values[0] is not None:
             expected[values[0]] = values + ("feed",)
     assert merged == expected
+
+
+def test_changed_source_files_change_the_next_result(spark, odd_dir):
+    """No result of an earlier state of the files is kept."""
+    import shutil
+    import tempfile
+    from pathlib import Path
+
+    from ledgerline import catalog
+    folder = Path(tempfile.mkdtemp(prefix="changing-"))
+    for file in Path(odd_dir).glob("*.parquet"):
+        if file.name.startswith(("crm_", "erp_")):
+            shutil.copyfile(file, folder / file.name)
+    before = catalog.dim_customer(spark, str(folder)).count()
+    few = spark.read.parquet(f"{odd_dir}/crm_cust_info.parquet").limit(7).toPandas()
+    few.to_parquet(folder / "crm_cust_info.parquet")
+    assert before > 7 == catalog.dim_customer(spark, str(folder)).count()

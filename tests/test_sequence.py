@@ -28,9 +28,9 @@ def _data(spark):
 def test_scan_matches_window_with_a_hot_key(spark):
     df = _data(spark)
     got = ordered_scan(df, ["k"], ["o", "id"], seq="seq", running=("v", "run"),
-                       lag={"prev_id": "id"}, lead={"next_id": "id"}, partitions=13, max_rows_per_key=100)
+                       lag={"prev_id": "id"}, lead={"next_id": "id"}, partitions=13)
     plain = ordered_scan(df, ["k"], ["o", "id"], seq="seq", running=("v", "run"),
-                         lag={"prev_id": "id"}, lead={"next_id": "id"})
+                         lag={"prev_id": "id"}, lead={"next_id": "id"}, few_rows_per_key=True)
     w = Window.partitionBy("k").orderBy(F.col("o").asc_nulls_first(), "id")
     expected = df.select("k", "o", "id", "v", F.row_number().over(w).alias("seq"),
                          F.sum("v").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("run"),
@@ -41,29 +41,20 @@ def test_scan_matches_window_with_a_hot_key(spark):
 
 def test_global_numbering_is_dense_and_ordered(spark):
     df = _data(spark)
-    for bound in (None, 10):
-        got = number_rows(df, ["o", "id"], "n", max_rows_per_key=bound).collect()
-        assert sorted(r.n for r in got) == list(range(1, 4001))
-        by_n = sorted(got, key=lambda r: r.n)
-        keys = [((r.o is not None, r.o or 0), r.id) for r in by_n]
-        assert keys == sorted(keys)
+    got = number_rows(df, ["o", "id"], "n").collect()
+    assert sorted(r.n for r in got) == list(range(1, 4001))
+    by_n = sorted(got, key=lambda r: r.n)
+    keys = [((r.o is not None, r.o or 0), r.id) for r in by_n]
+    assert keys == sorted(keys)
 
 
 def test_ranks_match_window_ranks(spark):
     df = _data(spark).where(F.col("o").isNotNull())
-    from ledgerline.operators import sequence
     got = competition_rank(df, ["k"], "o", "r")
-    spark.conf.set("ledgerline.scan.maxRowsPerKey", "10")
-    try:
-        split = competition_rank(df, ["k"], "o", "r").select("k", "o", "id", "r").collect()
-    finally:
-        spark.conf.unset("ledgerline.scan.maxRowsPerKey")
-    assert sequence.DEFAULT_MAX_ROWS_PER_KEY > 10
     w = Window.partitionBy("k").orderBy(F.desc("o"))
     expected = df.withColumn("r", F.rank().over(w))
     assert _sorted(got.select("k", "o", "id", "r").collect()) == \
         _sorted(expected.select("k", "o", "id", "r").collect())
-    assert _sorted(split) == _sorted(expected.select("k", "o", "id", "r").collect())
     top = top_k_with_ties(df, "v", 10, "r")
     ranked = df.withColumn("r", F.rank().over(Window.orderBy(F.desc("v")))).where("r <= 10")
     assert sorted(tuple(r) for r in top.select("id", "r").collect()) == \
@@ -77,7 +68,7 @@ def test_interval_join_matches_brute_force(spark):
     rnd = random.Random(11)
     base = dt.date(2020, 1, 1)
     events = [(f"p{rnd.randint(0, 4)}", base + dt.timedelta(days=rnd.randint(0, 900)), i) for i in range(600)]
-    events.append(("p1", None, 9999))
+    events += [("p1", None, 9999), ("p0", dt.date(9999, 12, 31), 10000)]
     intervals = []
     for j in range(200):
         start = None if j % 37 == 0 else base + dt.timedelta(days=rnd.randint(-100, 900))
