@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 #: Splits text into contractions, words, numbers, other signs (each with a leading space) and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MOST_TRANSITIONS, MOST_PIECES, LONG_PIECE = 800_000, 350_000, 64
+MOST_TRANSITIONS, MOST_PIECES, LONG_PIECE = 350_000, 150_000, 64
 _CHUNK, _ROWS = 100_000, 256
 
 

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -112,23 +112,24 @@ def learn_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str =
     return LanguageModel(languages, code, weights, 4 / np.maximum(gap, 1e-6), gap / (gap + spread))
 
 
-def _identified(rows: DataFrame, model: LanguageModel, text: Column) -> DataFrame:
-    """``rows``, which has the one column ``row``, with ``lang_pred``, ``score`` and ``ambiguous``."""
+def _identified(rows: DataFrame, model: LanguageModel, text: str) -> DataFrame:
+    """``rows``, which has the one column ``row`` with a field named ``text``, with ``lang_pred``, ``score`` and ``ambiguous``."""
     sent = rows.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = sent.value
         names = np.array([*model.languages, UNDETERMINED], object)
         for batch in batches:
-            margins = np.array([shares @ model.weights for shares in _counts(batch.column(2))]).reshape(-1, CODE_BITS)
+            margins = np.array([shares @ model.weights for shares in _counts(batch.column(0).field(at))]).reshape(-1, CODE_BITS)
             known = batch.column(1).to_numpy(zero_copy_only=False).astype(bool) & bool(model.languages)
             best, share = model.decode(margins) if model.languages else (np.zeros(len(batch), int), np.zeros(len(batch)))
             yield pa.record_batch({"row": batch.column(0), "lang_pred": pa.array(names[np.where(known, best, -1)], pa.string()),
                                    "score": np.where(known, share, 0.0), "ambiguous": known & (share < CLEAR)})
 
+    at = rows.schema["row"].dataType.fieldNames().index(text)
     kinds = T.StructType([rows.schema["row"], T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType()),
                           T.StructField("ambiguous", T.BooleanType())])
-    return rows.select("row", F.coalesce(text.rlike(r"\p{L}"), F.lit(False)).alias("letters"), text.alias("text")).mapInArrow(run, kinds)
+    return rows.select("row", F.coalesce(F.col("row")[text].rlike(r"\p{L}"), F.lit(False)).alias("letters")).mapInArrow(run, kinds)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -139,10 +140,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
     the model has no language. Other columns of ``docs`` are ignored.
     """
     rows = docs.select(F.struct(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).alias("row"))
-    return _identified(rows, model, F.col("row.text")).select("row.doc_id", "lang_pred", "score", "ambiguous")
+    return _identified(rows, model, "text").select("row.doc_id", "lang_pred", "score", "ambiguous")
 
 
 def with_known_language(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
     """The rows of ``docs``, all columns unchanged, whose text is in some language at all (not ``und``)."""
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"))
-    return _identified(rows, model, F.col("row")[text_col]).where(F.col("lang_pred") != UNDETERMINED).select("row.*")
+    return _identified(rows, model, text_col).where(F.col("lang_pred") != UNDETERMINED).select("row.*")
