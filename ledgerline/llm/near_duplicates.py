@@ -16,7 +16,8 @@ connected component of these links.
    still in different components have those members compared across
    components, first by four bits per bin, then on their full sets. No
    bucket is capped.
-4. Components are found by iterative joins.
+4. Components are found by iterative joins; links found across components
+   then join whole components.
 
 With 60 bands of 6 bins, a pair at the threshold is missed with probability
 (1 - 0.75^6)^60, less than one in 100,000, and more similar pairs less often.
@@ -30,7 +31,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.words import mix, shingle_sets
@@ -163,16 +164,20 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         " and 100 * least(l.n_shingles, r.n_shingles) >= 75 * greatest(l.n_shingles, r.n_shingles)"
         f" and {differing} <= {MOST_DIFFERING}"
         " and l.bucket = array_min(array_intersect(l.open, r.open))"))
-        .select(F.col("l.first").alias("src"), F.col("r.first").alias("dst"))
+        .select(F.col("l.first").alias("src"), F.col("r.first").alias("dst"), F.col("l.component").alias("one"), F.col("r.component").alias("other"))
         .join(near, ["src", "dst"], "left_anti"))
     across = reliable_checkpoint(across)
-    if not across.isEmpty():
-        more = reliable_checkpoint(_verified(across, known_texts))
-        groups = groups if more.isEmpty() else _components(links.unionByName(more))
-
     firsts = classes.select(F.col("n_shingles").alias("size"), F.col("same").alias("set"), "first")
     grouped = firsts.join(groups, firsts["first"] == groups["id"], "left").select(
         "size", "set", F.coalesce("component", "first").alias("component"))
+    if not across.isEmpty():
+        met = _verified(across.select("src", "dst"), known_texts)
+        met = reliable_checkpoint(across.join(met, ["src", "dst"], "left_semi").select(F.col("one").alias("src"), F.col("other").alias("dst")).distinct())
+        if not met.isEmpty():
+            merged = _components(met).withColumnRenamed("component", "whole")
+            grouped = grouped.join(merged, grouped["component"] == merged["id"], "left").select(
+                "size", "set", F.coalesce("whole", "component").alias("component"))
+
     component = F.when(F.col("doc").isNotNull(), F.coalesce("component", "doc"))
     return signed.join(grouped, (signed["n_shingles"] == grouped["size"]) & (signed["same"] == grouped["set"]), "left").select(
         F.col("doc").alias("doc_id"), "n_shingles", component.alias("component_id"),
@@ -180,5 +185,12 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 
 def _components(links: DataFrame) -> DataFrame:
+    """Components of links ``(src, dst)``, found over fewer edges that connect the same documents.
+
+    A document keeps the link to its smallest partner; its other partners are
+    linked with that one instead, and members of a large group share these edges.
+    """
     nodes = links.select(F.col("src").alias("id")).unionByName(links.select(F.col("dst").alias("id")))
-    return connected_components(nodes, links)
+    links = links.withColumn("low", F.min("dst").over(Window.partitionBy("src")))
+    kept = F.when(F.col("dst") == F.col("low"), F.col("src")).otherwise(F.col("low"))
+    return connected_components(nodes, links.select(kept.alias("src"), "dst").distinct())
