@@ -306,7 +306,7 @@ def upsert_customers_from_feed(spark: SparkSession, source_dir: str) -> DataFram
 def layer_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Row counts and sales totals of bronze, silver and gold sales."""
     wh = _wh(spark, source_dir)
-    return reports.layer_reconciliation(wh.bronze["crm_sls_details"], wh.silver["crm_sls_details"], wh.sales_flat)
+    return reports.layer_reconciliation(wh.bronze["crm_sls_details"], wh.silver["crm_sls_details"], wh.fact_sales)
 
 
 def duplicate_customer_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -332,9 +332,11 @@ def sample_sales_by_category(spark: SparkSession, source_dir: str, per_stratum:
     from ledgerline.operators.sampling import with_draw_key
     from ledgerline.plans.silver import clean_sales
     wh = _wh(spark, source_dir)
-    sales = clean_sales(with_draw_key(wh.bronze["crm_sls_details"], seed), wh.run_at, keep=("_draw",))
-    flat = gold.build_sales_flat(sales, wh.customer_rows, wh.product_rows, keep=("_draw",))
-    return reports.sample_sales_by_category(flat, per_stratum)
+    place = F.struct("_metadata.file_path", "_metadata.row_index")
+    sales = clean_sales(wh.bronze["crm_sls_details"].withColumn("_place", place), wh.run_at, keep=("_place",))
+    identity_of_row = ("_place", "customer_key", "product_key")
+    flat = gold.build_sales_flat(sales, wh.dim_customer, wh.dim_product, keep=identity_of_row)
+    return reports.sample_sales_by_category(with_draw_key(flat, seed, identity_of_row), per_stratum)
 
 
 # Models.

@@ -1,7 +1,8 @@
 """Stratified sampling without replacement, exactly ``min(n, k)`` rows per stratum.
 
-Every row gets a uniform random key that is fixed by the seed and the row's
-position in its input split. A stratum of ``n`` rows keeps the ``k`` rows
+Every row gets a uniform random key that is fixed by the seed and by columns
+that tell the row from all others, so reruns draw the same rows however the
+input is split. A stratum of ``n`` rows keeps the ``k`` rows
 with the smallest keys, which is a uniform draw without replacement. To avoid
 sorting a whole stratum (one may hold a third of the table), rows are first
 filtered to keys below a per-stratum threshold chosen so that, with
@@ -18,9 +19,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def with_draw_key(df: DataFrame, seed: int, name: str = "_draw") -> DataFrame:
-    """Attach the uniform key; call it on rows straight from a scan so reruns give the same keys."""
-    return df.withColumn(name, F.rand(seed))
+def with_draw_key(df: DataFrame, seed: int, identity: Sequence[str], name: str = "_draw") -> DataFrame:
+    """Attach the uniform key, from 0 to 1, of the row that the ``identity`` columns name."""
+    return df.withColumn(name, F.shiftrightunsigned(F.xxhash64(F.lit(seed), *identity), 11) / F.lit(float(1 << 53)))
 
 
 def stratified_sample(df: DataFrame, strata: Sequence[str], per_stratum: int, key: str = "_draw",

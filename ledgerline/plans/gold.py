@@ -118,14 +118,15 @@ def build_sales_flat(sales: DataFrame, customers: DataFrame, products: DataFrame
     A fact row carries the surrogate key of the dimension row it matched, so
     extending it by that key is the same as joining the sale to the matching
     dimension rows directly. Joining on the business keys skips the numbering
-    and lets column pruning reach the Parquet scans.
+    and lets column pruning reach the Parquet scans. ``keep`` names further
+    columns to carry along, whichever of the three inputs has them.
     """
     cust = customers.select(
         F.col("customer_id").alias("_cid"), "customer_id", "customer_no", "first_name", "last_name",
-        "gender", "marital_status", "birth_date", "country")
+        "gender", "marital_status", "birth_date", "country", *[c for c in keep if c in customers.columns])
     prod = products.select(
         key("product_number").alias("_pkey"), "product_number", "product_name", "category",
-        "subcategory", "product_line", "cost")
+        "subcategory", "product_line", "cost", *[c for c in keep if c in products.columns])
     joined = (sales.join(cust, sales["sls_cust_id"] == cust["_cid"], "left")
                    .join(prod, key(sales["sls_prd_key"]) == prod["_pkey"], "left"))
     return joined.select(

@@ -24,6 +24,7 @@ from ledgerline.plans.reports import latest_records
 from ledgerline.plans.silver import silver_tables
 from ledgerline.plans.storage import TableStore
 from ledgerline.sources import feeds
+from ledgerline.sources.csv_files import read_csv_lines
 from ledgerline.sources.schemas import BRONZE, BRONZE_TABLES, SILVER
 
 REJECTS = "bronze_rejects"
@@ -60,10 +61,11 @@ def run_stage(store: TableStore, run_id: str, stage: str,
     """
     started, clock = _now(), time.perf_counter()
     try:
-        written = {}
-        entries = []
+        written, loads, entries = {}, [], []
         for table, df in build().items():
+            table_started, table_clock = _now(), time.perf_counter()
             path, rows = store.stage(df, table)
+            loads.append((run_id, stage, table, rows, "OK", table_started, time.perf_counter() - table_clock, None))
             written[table] = rows
             entries.append({"table_name": table, "path": path, "run_id": run_id, "stage": stage,
                             "row_count": rows, "note": (notes or {}).get(table)})
@@ -72,10 +74,8 @@ def run_stage(store: TableStore, run_id: str, stage: str,
         record_audit(store, [(run_id, stage, None, None, "FAILED", started,
                               time.perf_counter() - clock, f"{type(exc).__name__}: {exc}")])
         raise
-    seconds = time.perf_counter() - clock
-    rows = [(run_id, stage, t, n, "OK", started, seconds, None) for t, n in written.items()]
-    rows.append((run_id, stage, None, sum(written.values()), "OK", started, seconds, None))
-    record_audit(store, rows)
+    total = (run_id, stage, None, sum(written.values()), "OK", started, time.perf_counter() - clock, None)
+    record_audit(store, [*loads, total])
     return written
 
 
@@ -293,23 +293,12 @@ def upsert_customers_from_feed(store: TableStore, customers: DataFrame, feed_lin
 
 # Bronze from a folder of source CSV files.
 
-def load_bronze_csv(store: TableStore, source_dir: str, files: dict[str, str] | None = None,
-                    run_id: str = "bronze-csv") -> DataFrame:
-    """Load the six source CSV files of ``source_dir`` into bronze, quarantining bad lines."""
-    from ledgerline.sources.csv_files import SOURCE_FILES, ingest_csv
-    files = files or SOURCE_FILES
-    spark = store.spark
-    tables, rejects = {}, []
-    for table, rel in files.items():
-        rows, bad = ingest_csv(spark, f"{source_dir.rstrip('/')}/{rel}", table)
-        tables[table] = rows
-        rejects.append(bad.withColumn("bronze_table", F.lit(table)))
-    quarantine = rejects[0]
-    for bad in rejects[1:]:
-        quarantine = quarantine.unionByName(bad)
-    written = run_stage(store, run_id, "bronze", lambda: {**tables, REJECTS: quarantine},
-                        notes={REJECTS: "quarantine"})
-    rejected = {r["bronze_table"]: r["n"] for r in
-                store.read(REJECTS).groupBy("bronze_table").agg(F.count(F.lit(1)).alias("n")).collect()}
-    return _rows(spark, "bronze_table string, rows_loaded bigint, rows_rejected bigint",
-                 [(t, written[t], rejected.get(t, 0)) for t in files])
+def load_bronze_csv(store: TableStore, source_dir: str, run_id: str = "bronze-csv") -> DataFrame:
+    """Load the CSV files below ``source_dir`` into the six bronze tables and the quarantine in one commit.
+
+    A file's name tells its table; files with other names are ignored. Every
+    line after a header is loaded or rejected, and counted per table.
+    """
+    counts = load_bronze_feeds(store, read_csv_lines(store.spark, source_dir), run_id)
+    return counts.select("bronze_table", "files", (F.col("rows_loaded") + F.col("rows_rejected")).alias("data_lines"),
+                         "rows_loaded", "rows_rejected")

@@ -482,15 +482,15 @@ FROM (SELECT *, row_number() OVER (PARTITION BY cst_id ORDER BY cst_create_date
 WHERE n = 1"""
 
 
-def layer_reconciliation(bronze_sales: DataFrame, silver_sales: DataFrame, flat: DataFrame) -> DataFrame:
-    """Row counts and sales totals of bronze, silver and gold sales (the fact has the flat rows)."""
+def layer_reconciliation(bronze_sales: DataFrame, silver_sales: DataFrame, fact_sales: DataFrame) -> DataFrame:
+    """Row counts and sales totals of bronze, silver and gold sales."""
     parts = [
         bronze_sales.agg(F.lit("bronze").alias("layer"), F.count(F.lit(1)).cast("bigint").alias("row_count"),
                          F.sum("sls_sales").cast("bigint").alias("total_sales")),
         silver_sales.agg(F.lit("silver").alias("layer"), F.count(F.lit(1)).cast("bigint").alias("row_count"),
                          F.sum("sls_sales").cast("bigint").alias("total_sales")),
-        flat.agg(F.lit("gold").alias("layer"), F.count(F.lit(1)).cast("bigint").alias("row_count"),
-                 F.sum("sales").cast("bigint").alias("total_sales")),
+        fact_sales.agg(F.lit("gold").alias("layer"), F.count(F.lit(1)).cast("bigint").alias("row_count"),
+                       F.sum("sales").cast("bigint").alias("total_sales")),
     ]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 

@@ -1,63 +1,37 @@
 """Reading source CSV files straight from a folder into typed bronze rows.
 
-Spark's CSV reader splits the files (one header line per file is skipped,
-quotes are ordinary characters, every field is read as text, and a line with
-the wrong number of fields lands in a corrupt-record column). The typed
-conversion and the rejection rules are the same column expressions used for
-delivered lines, so both ways of loading agree.
+Files are read as numbered lines, the form in which delivered files are kept,
+so both ways of loading share one set of rules and every line, blank ones
+included, is either loaded or rejected.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerline.sources import feeds
-from ledgerline.sources.schemas import BRONZE
-
-CORRUPT = "_corrupt_record"
-
-# Where the source systems drop their files, relative to the source folder.
-SOURCE_FILES = {
-    "crm_cust_info": "source_crm/cust_info.csv",
-    "crm_prd_info": "source_crm/prd_info.csv",
-    "crm_sls_details": "source_crm/sales_details.csv",
-    "erp_cust_info": "source_erp/CUST_AZ12.csv",
-    "erp_cust_loc": "source_erp/LOC_A101.csv",
-    "erp_prd_cat": "source_erp/PX_CAT_G1V2.csv",
-}
-
-
-def read_csv_text(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Fields of ``table`` as text, plus the raw line of malformed rows and the file path."""
-    names = BRONZE[table].fieldNames()
-    schema = T.StructType([T.StructField(n, T.StringType()) for n in names]
-                          + [T.StructField(CORRUPT, T.StringType())])
-    return (spark.read.schema(schema)
-            .option("header", True).option("quote", "").option("escape", "")
-            .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT)
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .option("enforceSchema", True)
-            .csv(path)
-            .withColumn("file_name", F.col("_metadata.file_path")))
 
 
-def ingest_csv(spark: SparkSession, path: str, table: str) -> tuple[DataFrame, DataFrame]:
-    """(typed rows, rejected lines) of the CSV file(s) at ``path`` for ``table``.
+def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line of the CSV file(s) at or below ``path``: ``(file_name, received_at, line_no, line)``.
 
-    Rejected lines carry ``file_name``, ``line`` (the raw text when the field
-    count is wrong, else the fields joined again) and ``reason``.
+    Large files are read in blocks by many tasks. Spark numbers the lines of a
+    task in order, so a line's number follows from its block's first number
+    and the lines of the blocks before; no line is shuffled.
     """
-    names = BRONZE[table].fieldNames()
-    raw = read_csv_text(spark, path, table)
-    fields = F.array(*[F.coalesce(F.col(n), F.lit("")) for n in names])
-    staged = raw.select("file_name", CORRUPT, fields.alias("_fields"),
-                        F.lit(table).alias("bronze_table"), F.lit("x").alias("_text"))
-    reason = F.when(F.col(CORRUPT).isNotNull(), F.lit(f"expected {len(names)} fields")).otherwise(
-        feeds.line_problem())
-    checked = staged.withColumn("reason", reason)
-    rows = checked.where(F.col("reason").isNull()).select(*feeds.typed_fields(table))
-    rejects = checked.where(F.col("reason").isNotNull()).select(
-        "file_name", F.coalesce(F.col(CORRUPT), F.array_join("_fields", ",")).alias("line"), "reason")
-    return rows, rejects
+    lines = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv").text(path)
+             .select(F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("_block"),
+                     F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
+                     F.monotonically_increasing_id().alias("_at"), F.col("value").alias("line")))
+    before = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = lines.groupBy("file_name", "_block").agg(F.min("_at").alias("_first"), F.count("*").alias("_lines")).withColumn(
+        "_before", F.coalesce(F.sum("_lines").over(before), F.lit(0)))
+    return lines.join(blocks, ["file_name", "_block"]).select(
+        "file_name", "received_at", (F.col("_before") + F.col("_at") - F.col("_first") + 1).alias("line_no"), "line")
+
+
+def ingest_csv(spark: SparkSession, path: str, table: str) -> tuple[DataFrame, DataFrame]:
+    """(typed rows, rejected lines) of the CSV file(s) at ``path``, all of them in the layout of ``table``."""
+    parsed = feeds.parse_feed_lines(read_csv_lines(spark, path), earliest_copy_only=False, table=table)
+    return feeds.typed_rows(parsed, table), feeds.rejected_lines(parsed)

@@ -6,7 +6,8 @@ import tempfile
 from ledgerline.plans import jobs
 from ledgerline.plans.storage import TableStore
 from ledgerline.sources import feeds
-from ledgerline.sources.csv_files import ingest_csv
+from ledgerline.sources.csv_files import ingest_csv, read_csv_lines
+from ledgerline.sources.schemas import BRONZE
 
 
 def _write(path, lines):
@@ -41,9 +42,10 @@ def test_csv_ingest_matches_line_rules(spark):
 
 def test_load_bronze_csv_writes_every_table(spark, sf_small):
     folder = tempfile.mkdtemp(prefix="src-")
-    from ledgerline.sources.csv_files import SOURCE_FILES
-    from ledgerline.sources.schemas import BRONZE
-    for table, rel in SOURCE_FILES.items():
+    files = {"crm_cust_info": "source_crm/cust_info.csv", "crm_prd_info": "source_crm/prd_info.csv",
+             "crm_sls_details": "source_crm/sales_details.csv", "erp_cust_info": "source_erp/CUST_AZ12.csv",
+             "erp_cust_loc": "source_erp/LOC_A101.csv", "erp_prd_cat": "source_erp/PX_CAT_G1V2.csv"}
+    for table, rel in files.items():
         header = ",".join(BRONZE[table].fieldNames())
         _write(f"{folder}/{rel}", [header])
     _write(f"{folder}/source_erp/PX_CAT_G1V2.csv", ["ID,CAT,SUBCAT,MAINTENANCE", "BK-RD,Bikes,Road Bikes,Yes",
@@ -52,3 +54,28 @@ def test_load_bronze_csv_writes_every_table(spark, sf_small):
     counts = {r.bronze_table: (r.rows_loaded, r.rows_rejected) for r in jobs.load_bronze_csv(store, folder).collect()}
     assert counts["erp_prd_cat"] == (1, 1)
     assert counts["crm_sls_details"] == (0, 0)
+
+
+def test_blank_lines_are_rejected_with_their_numbers(spark):
+    folder = tempfile.mkdtemp(prefix="blank-")
+    _write(f"{folder}/source_erp/PX_CAT_G1V2.csv", ["ID,CAT,SUBCAT,MAINTENANCE", "", "BK-RD,Bikes,Road Bikes,Yes", " ", ""])
+    store = TableStore(spark, tempfile.mkdtemp(prefix="store-"))
+    counts = {r.bronze_table: tuple(r)[1:] for r in jobs.load_bronze_csv(store, folder).collect()}
+    assert counts["erp_prd_cat"] == (1, 4, 1, 3)
+    assert len(counts) == 6 and counts["crm_cust_info"] == (0, 0, 0, 0)
+    assert sorted((r.line_no, r.reason) for r in store.read(jobs.REJECTS).collect()) == [
+        (2, "empty line"), (4, "expected 4 fields, found 1"), (5, "empty line")]
+
+
+def test_lines_keep_their_numbers_when_files_are_read_in_blocks(spark):
+    folder = tempfile.mkdtemp(prefix="blocks-")
+    for name in "ab":
+        _write(f"{folder}/{name}.csv", [f"{name}{n}" for n in range(1, 400)])
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "300")
+    try:
+        lines = read_csv_lines(spark, folder).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert len(lines) == 2 * 399
+    assert all(r.line.strip() == f"{r.file_name[-5]}{r.line_no}" for r in lines)

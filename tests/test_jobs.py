@@ -52,7 +52,9 @@ def test_bronze_load_counts_and_rerun(spark, sf_small):
     audit = spark.read.parquet(f"{store.root}/_audit").collect()
     totals = [a for a in audit if a.table_name is None]
     assert len(totals) == 1 and totals[0].status == "OK"
-    assert totals[0].row_count == sum(a.row_count for a in audit if a.table_name is not None)
+    loads = [a for a in audit if a.table_name is not None]
+    assert totals[0].row_count == sum(a.row_count for a in loads)
+    assert len({a.started_at for a in loads}) == len(loads) and sum(a.seconds for a in loads) <= totals[0].seconds
     jobs.load_bronze_feeds(store, feed)
     assert {t: _rows(store.read(t)) for t in first} == before
 
