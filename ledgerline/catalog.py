@@ -371,3 +371,10 @@ def sales_customer_asof(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales lines linked to the customer version valid on their order date."""
     wh = _wh(spark, source_dir)
     return reports.sales_customer_asof(wh.silver["crm_sls_details"], reports.customer_history(wh.bronze["crm_cust_info"]))
+
+
+def product_validity_overlaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stored and delivered product versions whose validity, as sent, overlaps earlier ones or leaves a gap."""
+    lines = read_feed_files(spark, source_dir).where(feeds.feed_name("file_name") == "prd_info")
+    delivered = feeds.typed_rows(feeds.parse_feed_lines(lines), "crm_prd_info")
+    return checks.product_validity_overlaps(_wh(spark, source_dir).bronze["crm_prd_info"].unionByName(delivered))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline import DEFAULT_AS_OF
@@ -470,6 +470,27 @@ def dq_orphan_facts(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str
     return orphans(fact, dim, left, right)
 
 
+def product_validity_overlaps(products: DataFrame) -> DataFrame:
+    """Product versions whose validity, as sent, overlaps earlier versions of the product or leaves a gap after them.
+
+    Last days are inclusive, a NULL end is open and an end before the start
+    covers no day. ``covered_until`` is the last day that earlier versions
+    cover, NULL if one of them is open; ``days`` is NULL for an endless overlap.
+    """
+    last = F.when(F.col("prd_end_dt") < F.col("prd_start_dt"), F.date_sub("prd_start_dt", 1)).otherwise(F.col("prd_end_dt"))
+    in_order = Window.partitionBy("product_key").orderBy("prd_start_dt", "prd_id", "prd_end_dt")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    versions = (products.where("prd_start_dt is not null").withColumn("product_key", key("prd_key")).withColumn("_last", last)
+                .withColumn("_number", F.row_number().over(in_order))
+                .withColumn("covered_until", F.when(~F.bool_or(F.col("_last").isNull()).over(earlier), F.max("_last").over(earlier))))
+    missing = F.date_diff("prd_start_dt", "covered_until") - 1
+    shared = F.date_diff(F.least("_last", "covered_until"), "prd_start_dt") + 1
+    issue = F.when(missing > 0, "gap").when(shared.isNull() | (shared > 0), "overlap")
+    return versions.where("_number > 1").withColumn("issue", issue).where("issue is not null").select(
+        "prd_id", "product_key", "prd_start_dt", "prd_end_dt", "covered_until", "issue",
+        F.when(F.col("issue") == "gap", missing).otherwise(shared).alias("days"))
+
+
 def dq_source_end_dates(products: DataFrame) -> DataFrame:
     """Product versions whose source end date disagrees with the rebuilt one, and how.
 

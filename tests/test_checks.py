@@ -34,3 +34,14 @@ def test_orphans_match_sql_statements(spark, odd_dir):
 def test_issue_summary_always_has_five_rows(spark, odd_dir):
     rows = catalog.dq_issue_summary(spark, odd_dir).collect()
     assert len(rows) == 5
+
+
+def test_product_validity_gaps_and_overlaps(spark):
+    rows = [(1, "ab-1", "2024-01-01", "2024-01-31"), (2, "AB-1 ", "2024-02-05", "2024-02-10"), (3, "AB-1", "2024-02-08", "2024-02-01"),
+            (4, "AB-1", "2024-02-09", None), (5, "AB-1", "2024-03-01", "2024-03-03"), (6, "AB-1", "2024-04-01", None),
+            (7, "CD-1", "2024-01-01", "2024-01-31"), (8, "CD-1", "2024-02-01", None), (9, "CD-1", None, None)]
+    products = spark.createDataFrame(rows, "prd_id long, prd_key string, a string, b string").selectExpr(
+        "prd_id", "prd_key", "date(a) as prd_start_dt", "date(b) as prd_end_dt")
+    found = {r.prd_id: (r.product_key, str(r.covered_until), r.issue, r.days) for r in checks.product_validity_overlaps(products).collect()}
+    assert found == {2: ("AB-1", "2024-01-31", "gap", 4), 4: ("AB-1", "2024-02-10", "overlap", 2),
+                     5: ("AB-1", "None", "overlap", 3), 6: ("AB-1", "None", "overlap", None)}
