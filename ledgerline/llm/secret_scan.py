@@ -1,7 +1,8 @@
 """Secrets in texts: known forms, and random strings told by character Markov models.
 
 Two models give the probability of each character after the one before it,
-one learned from random strings and one from ordinary identifiers and words.
+one learned from random strings in every alphabet that keys are written in and
+one from ordinary identifiers and words.
 A long token is a secret when its log-likelihood ratio per character is high.
 Everything is a Spark SQL expression; the model is a table of fixed size.
 """
@@ -10,13 +11,16 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.samples import bounded_sample
 from ledgerline.llm.spans import SPAN, count_kind, find_spans, in_order, masked, written
+from ledgerline.session import reliable_checkpoint
 
 _ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]++)"""
+#: What every assigned value of 16 characters matches; quicker to look for.
+_LONG_VALUE = r"""[:=]\x20*["']?[A-Za-z0-9+/_.=-]{16}"""
 _TOKEN = r"[A-Za-z0-9+/_=-]{20,}+"
 BASE_KINDS = "assign", "access", "hex"
 KINDS = *BASE_KINDS, "random"
@@ -27,6 +31,12 @@ _SIDE = len(ALPHABET) + 1
 LEAST_RATIO = 0.7
 #: Rows learned from, per label.
 MOST_PER_LABEL = 20_000
+#: What keys are written in: hexadecimal in both cases, base 32, lower-case, mixed-case, base 64 and its form for URLs.
+_LOWER, _UPPER, _DIGITS = ALPHABET[:26], ALPHABET[26:52], ALPHABET[52:62]
+KEY_ALPHABETS = (_DIGITS + "abcdef", _DIGITS + "ABCDEF", _DIGITS + _UPPER, _DIGITS + _LOWER, _DIGITS + _LOWER + _UPPER,
+                 _DIGITS + _LOWER + _UPPER + "+/", _DIGITS + _LOWER + _UPPER + "-_")
+#: Strings learned from, per alphabet.
+PER_ALPHABET = 2_000
 
 
 def base_secrets(text: Column) -> Column:
@@ -73,19 +83,56 @@ def _transitions(counts: list[int]) -> list[float]:
     return [(n + 5 * common[k % _SIDE]) / (after[k // _SIDE] + 5) for k, n in enumerate(counts)]
 
 
-def labelled_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", most: int = MOST_PER_LABEL) -> DataFrame:
-    """``(value, random)`` for learning: secrets of known forms, and words of at least eight letters.
+def _drawn_strings(spark: SparkSession) -> DataFrame:
+    """``value``: evenly drawn strings of every alphabet that keys are written in, the same ones each time."""
+    rows = spark.range(len(KEY_ALPHABETS) * PER_ALPHABET)
+    letters = F.element_at(F.array(*map(F.lit, KEY_ALPHABETS)), (F.col("id") % len(KEY_ALPHABETS) + 1).cast("int"))
+    drawn = F.transform(F.sequence(F.lit(1), F.lit(40)), lambda k: F.substring(
+        letters, (F.pmod(F.xxhash64("id", k, F.lit("key")), F.length(letters)) + 1).cast("int"), F.lit(1)))
+    padding = F.when(letters.contains("+"), F.repeat(F.lit("="), (F.pmod(F.xxhash64("id"), F.lit(3))).cast("int"))).otherwise("")
+    return rows.select(F.concat(F.array_join(drawn, ""), padding).alias("value"))
+
+
+def _as_identifier(word: Column) -> Column:
+    """A word as it is or, half of the time, as part of a constant, a name, a dated slug, a path, a number or a ruled heading."""
+    draw = F.xxhash64(word, F.lit("identifier"))
+    number = F.pmod(F.xxhash64(word, F.lit("number")), F.lit(10 ** 12)).cast("string")
+    day = F.date_add(F.lit("1990-01-01").cast("date"), F.pmod(draw, F.lit(20_000)).cast("int"))
+    forms = [F.concat_ws("_", F.upper(word), F.upper(word)), F.concat(F.lower(word), F.initcap(word), F.substring(number, 1, 2)),
+             F.concat_ws("-", F.lower(word), day.cast("string"), F.lpad(F.substring(number, 1, 3), 4, "0")),
+             F.concat(F.lit("/"), F.lower(word), F.lit("/"), F.date_format(day, "yyyy/MM/dd"), F.lit("/"), word, F.lit("_"), F.substring(number, 1, 4)),
+             F.concat(F.date_format(day, "yyyyMMdd"), number),
+             F.concat(F.repeat(F.substring(F.lit("=-_/+"), (F.pmod(F.shiftright(draw, 40), F.lit(5)) + 1).cast("int"), F.lit(1)), 24), word)]
+    return F.coalesce(F.get(F.array(*forms), F.pmod(F.shiftright(draw, 20), F.lit(2 * len(forms))).cast("int")), word)
 
-    Looks at about ``most`` documents with a secret of a known form and as
-    many without.
+
+def labelled_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", most: int = MOST_PER_LABEL) -> DataFrame:
+    """``(value, random)`` for learning: random strings and ordinary identifiers, each different one once.
+
+    Random are secrets of known forms, values assigned to a secret's name
+    that mix letters and digits, and strings drawn from the alphabets of keys;
+    those found in texts count as one alphabet more, however many there are.
+    Ordinary are words of at least eight letters and identifiers made of them,
+    since a text's own strings with digits may be secrets. Looks at about
+    ``most`` documents with a secret and as many without.
     """
     text = F.col(text_col)
     marked = docs.where(text.isNotNull()).select(F.col(id_col).alias("id"), text.alias("text"),
-                                                 text.rlike("AKIA[A-Z0-9]{12}|[0-9a-f]{32}").alias("known"))
+                                                 (text.rlike("AKIA[A-Z0-9]{12}|[0-9a-f]{32}") | text.rlike(_LONG_VALUE) & text.rlike(_ASSIGN)).alias("known"))
     sample = bounded_sample(marked, "id", "known", most)
     forms = F.regexp_extract_all("text", F.lit("AKIA[A-Z0-9]{12,}+|[0-9a-f]{32,}+"), F.lit(0))
-    words = F.regexp_extract_all("text", F.lit(r"(?<![A-Za-z0-9+/_=-])[A-Za-z_-]{8,}+(?![A-Za-z0-9+/_=-])"), F.lit(0))
-    return sample.select(F.col("known").alias("random"), F.explode(F.when(F.col("known"), forms).otherwise(F.slice(words, 1, 20))).alias("value")).select("value", "random")
+    assigned = F.filter(F.regexp_extract_all("text", F.lit(_ASSIGN), F.lit(2)),
+                        lambda v: (F.length(v) >= 16) & v.rlike("[0-9]") & v.rlike("[A-Za-z]"))
+    words = F.regexp_extract_all("text", F.lit(r"(?<![A-Za-z0-9+/_=-])(?!AKIA)[A-Za-z_-]{8,}+(?![A-Za-z0-9+/_=-])"), F.lit(0))
+
+    def listed(values: Column, random: bool) -> Column:
+        return F.transform(values, lambda v: F.struct(v.alias("value"), F.lit(random).alias("random")))
+
+    secrets = F.when(F.col("known"), F.concat(forms, assigned)).otherwise(F.array().cast("array<string>"))
+    ordinary = F.transform(F.slice(words, 1, 20), _as_identifier)
+    seen = reliable_checkpoint(sample.select(F.inline(F.concat(listed(secrets, True), listed(ordinary, False)))).distinct())
+    found = bounded_sample(seen.where("random"), "value", "random", PER_ALPHABET)
+    return seen.where("not random").unionByName(found).unionByName(_drawn_strings(docs.sparkSession).withColumn("random", F.lit(True)))
 
 
 def secret_spans(text: Column, ratios: list[float]) -> Column:

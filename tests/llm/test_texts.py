@@ -15,7 +15,7 @@ from ledgerline.llm.language_id import identify_languages, learn_languages, with
 from ledgerline.llm.mixing import mix_sources, mixed_documents
 from ledgerline.llm.near_duplicates import near_duplicate_groups
 from ledgerline.llm.personal_data import find_personal_data, personal_data_report
-from ledgerline.llm.secret_scan import learn_random_strings, mask_secrets, scan_secrets, secret_report
+from ledgerline.llm.secret_scan import labelled_strings, learn_random_strings, mask_secrets, scan_secrets, secret_report
 from ledgerline.llm.toxicity import learn_toxicity, score_toxicity
 
 DOCS = "doc_id long, text string"
@@ -206,6 +206,23 @@ def test_secrets_equal_plain_patterns_and_random_strings_are_found(spark):
     assert not any(ratios and m for m in learn_random_strings(labelled.where("false")))
 
 
+def test_texts_with_few_forms_teach_to_tell_any_key_from_identifiers(spark):
+    """All keys are made up for the test; the texts learned from hold hexadecimal ones only."""
+    rng = random.Random(8)
+    lower, upper, digits = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
+    parts = ["con", "nec", "tion", "data", "base", "read", "er", "val", "ue", "re", "port", "in", "ter", "na", "al", "sys", "tem"]
+    texts = [" ".join("".join(rng.choices(parts, k=4)) for _ in range(30)) for _ in range(600)]
+    texts = [f"{text} {''.join(rng.choices(digits + 'abcdef', k=40))}" if k % 2 else text for k, text in enumerate(texts)]
+    ratios = learn_random_strings(labelled_strings(spark.createDataFrame(list(enumerate(texts)), DOCS)))
+    keys = ["".join(rng.choices(letters, k=32)) for letters in (lower + upper + digits, lower + upper + digits + "+/", upper + digits) for _ in range(100)]
+    plain = ["report-2024-11-30-0001", "12345678901234567890", "20241130120000123456", "readInternationalValue2", "READ_DATABASE_CONNECTION",
+             "/reports/2024/11/30/database_17", "=" * 40, "-" * 40, "_" * 40, "internationalconnection"]
+    table = spark.createDataFrame(list(enumerate(keys + plain)), DOCS)
+    found = {r.doc_id: r.n_random for r in secret_report(scan_secrets(table, ratios)).collect()}
+    assert sum(found[k] for k in range(len(keys))) >= 0.95 * len(keys)
+    assert [text for k, text in enumerate(plain, len(keys)) if found[k]] == []
+
+
 @pytest.mark.parametrize("find", [find_personal_data, near_duplicate_groups, encode_texts])
 def test_rows_of_nulls(spark, find):
     assert find(spark.createDataFrame([(None, None), (None, None)], DOCS)).count() == 2
