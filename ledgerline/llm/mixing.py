@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.session import reliable_checkpoint
+from ledgerline.session import reliable_checkpoint, stored
 
 #: Words as runs of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -90,7 +90,7 @@ def _last_time(copies: DataFrame, budget: float) -> float:
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3.0, 1.0, 2.0), budget_share: float = 1.5,
-                id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+                id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", row_col: str | None = None) -> DataFrame:
     """How much of each document the mix takes, one row per row of ``docs``.
 
     Returns ``(doc_id, size, source_size, target, taken, times)``: words of
@@ -98,33 +98,35 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3.0, 1.0, 2.0), b
     (whole copies, at most ``MOST_COPIES``) and the virtual times of the
     copies taken. Rows without a source are a source of their own. Documents
     without words are taken zero times and have no times. Equal rows are
-    separate documents that share their turn. Reruns agree.
+    separate documents that share their turn. Reruns agree. A column of row
+    keys named by ``row_col`` is returned too, as ``row``.
     """
+    row = [] if row_col is None else ["row"]
     rows = reliable_checkpoint(docs.select(
         F.col(id_col).cast("long").alias("doc_id"), F.col(source_col).cast("string").alias("source"),
-        count_words(F.col(text_col)).alias("size")))
+        count_words(F.col(text_col)).alias("size"), *[F.col(row_col).alias(name) for name in row]))
     totals = rows.groupBy("source").agg(F.sum("size").cast("long").alias("source_size"))
     weighed = cycled_weights(totals, "source", weights).withColumnRenamed("source", "_w")
     targets = source_targets(totals.join(weighed, F.col("source").eqNullSafe(F.col("_w"))).select("source", "weight", "source_size"),
                              budget_share).select(F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("_source"), "source_size", "target")
-    keyed = rows.select("doc_id", "size", F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("_source"))
+    keyed = rows.select(*row, "doc_id", "size", F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("_source"))
     served = _served_before(keyed, "_source", "size").join(targets, "_source")
     middle = F.col("before") + F.col("size") / 2
     times = F.when((F.col("size") > 0) & (F.col("target") > 0),
                    F.array(*[(middle + copy * F.col("source_size")) / F.col("target") for copy in range(MOST_COPIES)])).otherwise(F.array().cast("array<double>"))
-    timed = reliable_checkpoint(served.select("doc_id", "size", "source_size", "target", times.alias("times")))
+    timed = reliable_checkpoint(served.select(*row, "doc_id", "size", "source_size", "target", times.alias("times")))
     budget = (rows.agg(F.sum("size")).head()[0] or 0) * budget_share
     last = _last_time(timed.select("doc_id", "size", F.explode("times").alias("time")), budget)
     taken = F.filter("times", lambda time: time <= F.lit(last))
-    return timed.select("doc_id", "size", "source_size", "target", (F.size(taken) * F.col("size")).cast("long").alias("taken"), taken.alias("times"))
+    return timed.select(*row, "doc_id", "size", "source_size", "target", (F.size(taken) * F.col("size")).cast("long").alias("taken"), taken.alias("times"))
 
 
 def mixed_documents(docs: DataFrame, id_col: str = "doc_id", **options: object) -> DataFrame:
     """The mix itself: rows of ``docs`` as often as they are taken, sorted by virtual time over all partitions.
 
-    Ids are expected to be unique; a repeated id repeats its rows.
+    Rows that repeat an id or have none are documents of their own.
     """
-    plan = mix_sources(docs, id_col=id_col, **options).where("taken > 0").select(
-        F.col("doc_id").alias("_mixed"), F.explode("times").alias("_time"))
-    mixed = docs.join(plan, docs[id_col] == plan["_mixed"])
-    return mixed.orderBy("_time", "_mixed").select(*[docs[c] for c in docs.columns])
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()))
+    plan = mix_sources(rows, id_col=id_col, row_col="_row", **options).where("taken > 0").select(
+        F.col("row").alias("_row"), F.explode("times").alias("_time"))
+    return rows.join(plan, "_row").orderBy("_time", id_col, "_row").select(*docs.columns)

@@ -136,6 +136,14 @@ def test_mix_meets_targets(spark):
     assert mix_sources(table.where("false")).count() == 0
 
 
+def test_mix_takes_repeated_rows_as_planned(spark):
+    rows = [(1, "one two three", "a")] * 5 + [(None, "four five", "a")] * 3 + [(k, "six seven eight nine", "b") for k in range(10, 20)]
+    table = spark.createDataFrame(rows, DOCS + ", source string")
+    planned = {r.doc_id: r.n for r in mix_sources(table).groupBy("doc_id").agg(F.sum(F.size("times")).alias("n")).collect() if r.n}
+    assert {r.doc_id: r["count"] for r in mixed_documents(table).groupBy("doc_id").count().collect()} == planned
+    assert planned[None] and planned[1]
+
+
 def _digest(spans):
     return hashlib.sha256(",".join(f"{kind}:{a}:{b}" for a, _, kind, b in sorted(spans)).encode()).hexdigest()
 
