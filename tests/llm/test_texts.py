@@ -10,6 +10,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+from corpus_pipeline import deduplicated
 from ledgerline.llm.byte_bpe import SPLIT_PATTERN, decode_ids, default_ranks_path, encode_texts, read_ranks, round_trip_digests
 from ledgerline.llm.language_id import identify_languages, learn_languages, with_known_language
 from ledgerline.llm.mixing import mix_sources, mixed_documents
@@ -106,6 +107,13 @@ def test_languages_on_held_out_rows(spark):
     assert {r.lang_pred for r in identify_languages(table, learn_languages(table.where("false"))).collect()} == {"und"}
 
 
+def test_one_row_of_each_group_stays(spark):
+    text, other = " ".join(f"w{k}" for k in range(40)), " ".join(f"v{k}" for k in range(40))
+    rows = [(5, text), (3, text), (3, text), (None, text + " more"), (None, other), (None, other), (3, "quite another text"), (8, "alone")]
+    kept = deduplicated(spark, spark.createDataFrame(rows, DOCS), "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(3, text), (None, other), (3, "quite another text"), (8, "alone")], key=str)
+
+
 def test_mix_meets_targets(spark):
     rng = random.Random(4)
     sources = ["b", "a", None, "c", "tiny"]
