@@ -143,7 +143,15 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
     return _identified(rows, model, "text").select("row.doc_id", "lang_pred", "score", "ambiguous")
 
 
-def with_known_language(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """The rows of ``docs``, all columns unchanged, whose text is in some language at all (not ``und``)."""
-    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"))
-    return _identified(rows, model, text_col).where(F.col("lang_pred") != UNDETERMINED).select("row.*")
+def with_known_language(docs: DataFrame, model: LanguageModel, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """The rows of ``docs`` whose text has a letter, with a null ``lang_col`` filled by the language found.
+
+    An ambiguous result fills nothing, nor does a model without languages.
+    Other columns and given languages stay as they are.
+    """
+    written = docs.where(F.col(text_col).rlike(r"\p{L}"))
+    if not model.languages:
+        return written
+    found = _identified(written.select(F.struct(*[written[c] for c in docs.columns]).alias("row")), model, text_col)
+    clear = F.when(~F.col("ambiguous"), F.col("lang_pred"))
+    return found.select(*[F.coalesce(F.col("row")[c], clear).alias(c) if c == lang_col else F.col("row")[c].alias(c) for c in docs.columns])

@@ -10,7 +10,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from corpus_pipeline import deduplicated
+from corpus_pipeline import deduplicated, identified
 from ledgerline.llm.byte_bpe import SPLIT_PATTERN, decode_ids, default_ranks_path, encode_texts, read_ranks, round_trip_digests
 from ledgerline.llm.language_id import identify_languages, learn_languages, with_known_language
 from ledgerline.llm.mixing import mix_sources, mixed_documents
@@ -114,6 +114,15 @@ def test_one_row_of_each_group_stays(spark):
     assert sorted(map(tuple, kept), key=str) == sorted([(3, text), (None, other), (3, "quite another text"), (8, "alone")], key=str)
 
 
+def test_language_stage_keeps_unlabelled_texts_and_fills_labels(spark):
+    rng = random.Random(7)
+    rows = [(k, " ".join(_words(rng, 40, letters)), lang) for k, (lang, letters) in enumerate([("aa", "abcde"), ("bb", "ghijkl")] * 30)]
+    table = spark.createDataFrame(rows + [(100, "abc bad dab ace bead cab deed", None), (101, "12 34", None)], DOCS + ", lang string")
+    unlabelled = table.withColumn("lang", F.lit(None).cast("string"))
+    assert identified(spark, unlabelled, "").count() == len(rows) + 1
+    assert {r.doc_id: r.lang for r in identified(spark, table, "").collect()} == {k: lang for k, _, lang in rows} | {100: "aa"}
+
+
 def test_mix_meets_targets(spark):
     rng = random.Random(4)
     sources = ["b", "a", None, "c", "tiny"]
