@@ -1,11 +1,11 @@
 """Personal data in texts: known forms, and identifiers that similar contexts reveal.
 
-Identifiers of known form are the seeds. The word before an identifier and the
-identifier's shape form a lexical pattern. Patterns and the values seen in
-them are a graph, scored over all documents in turns: a pattern is as
-trustworthy as the values it holds, and a value as the best pattern that it
-stands in. Values in highly trusted patterns are reported too, though their
-form alone does not give them away. Everything is a Spark SQL expression.
+Identifiers of known form are the seeds. The word before or after a value, with
+whether the value holds letters, is a pattern. In turns over all documents,
+patterns that hold mostly seeds are trusted, and all values seen in them become
+seeds, from which the next turn learns more patterns. Values in trusted
+patterns are reported too, though their form alone does not give them away.
+Everything is a Spark SQL expression.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from ledgerline.session import reliable_checkpoint
 
 BASE_KINDS = "email", "ip", "card", "phone"
 KINDS = *BASE_KINDS, "context"
-#: Turns of scoring, the trust that a pattern needs, and the different known identifiers that it must hold.
+#: Turns of learning, the trust that a pattern needs, and the different seeds that it must hold.
 TURNS, LEAST_TRUST, LEAST_SEEDS = 3, 0.8, 3
 
 _EMAIL = r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
@@ -26,7 +26,8 @@ _IP = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"
 _UPTO_255 = r"\A(?:0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.|\z)){4}\z"
 _CARD = r"[0-9](?:[\x20-]?[0-9])++"
 _PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-_IN_CONTEXT = r"\p{L}{2,24}+[:=#.,]{0,2}+\x20([+(]?[A-Za-z]{0,4}+[0-9][0-9A-Za-z@().+/-]{4,}+(?:\x20[0-9()-]{3,}+){0,3}+)"
+_IN_CONTEXT = (r"\p{L}{2,24}+[:=#.,]{0,2}+\x20((?:(?:\+[0-9]{1,3}+|\(?[0-9]{2,5}+\)?)(?:[\x20/-]\(?[0-9]{2,}+\)?){1,5}+(?![0-9A-Za-z@.+/-][0-9A-Za-z])"
+               r"|[+(]?[A-Za-z]{0,4}+[0-9][0-9A-Za-z@().+/-]{4,}+(?:\x20[0-9()-]{3,}+){0,3}+))")
 
 
 def _digits(value: Column) -> Column:
@@ -54,36 +55,45 @@ def base_identifiers(text: Column) -> Column:
 
 
 def _contexts(text: Column, base: Column) -> Column:
-    """Identifier-like values after a word: their pattern, value, place, and whether they touch a known identifier."""
-    def describe(span: Column) -> Column:
-        value = F.regexp_extract(span["value"], _IN_CONTEXT, 1)
-        start = span["end"] - F.length(value)
-        shape = F.regexp_replace(F.regexp_replace(value, "[0-9]", "9"), "[A-Za-z]", "a")
-        word = F.lower(F.regexp_extract(span["value"], r"\A\p{L}+", 0))
-        known = F.exists(base, lambda b: (b["start"] < span["end"]) & (start < b["end"]))
-        return F.struct(F.concat_ws(" ", word, shape).alias("pattern"), value.alias("value"), start.alias("start"), span["end"].alias("end"), known.alias("known"))
+    """Identifier-like values after a word: their patterns, value, place, and whether they touch a known identifier."""
+    numbers = text.rlike("[0-9]")
+    both = F.struct(find_spans(text, _IN_CONTEXT, "context", numbers).alias("spans"),
+                    F.when(numbers, F.split(text, _IN_CONTEXT, -1)).alias("gaps"))
 
-    return F.transform(find_spans(text, _IN_CONTEXT, "context", text.rlike("[0-9]")), describe)
+    def describe(span: Column, following: Column) -> Column:
+        written_out = F.regexp_extract(span["value"], _IN_CONTEXT, 1)
+        value = F.regexp_replace(written_out, r"[@(.+/-]+\z", "")
+        start = span["end"] - F.length(written_out)
+        end = start + F.length(value)
+        kind = F.when(value.rlike("[A-Za-z]"), "a9").otherwise("9")
+        before = F.lower(F.regexp_extract(span["value"], r"\A\p{L}+", 0))
+        after = F.lower(F.regexp_extract(following, r"\A[^\p{L}0-9]{0,3}(\p{L}{2,24}+)", 1))
+        patterns = F.filter(F.array(F.concat_ws(" ", before, kind), F.when(after != "", F.concat_ws(" ", kind, after))), lambda p: p.isNotNull())
+        known = F.exists(base, lambda b: (b["start"] < end) & (start < b["end"]))
+        return F.struct(patterns.alias("patterns"), value.alias("value"), start.alias("start"), end.alias("end"), known.alias("known"))
+
+    def following(b: Column, k: Column) -> Column:
+        return F.concat(F.substring(F.get(b["gaps"], k + 1), 1, 30), F.coalesce(F.substring(F.get(b["spans"], k + 1)["value"], 1, 30), F.lit("")))
+
+    return F.flatten(F.transform(F.array(both), lambda b: F.transform(b["spans"], lambda span, k: describe(span, following(b, k)))))
 
 
 def trusted_patterns(seen: DataFrame) -> DataFrame:
     """Patterns worth trusting, from ``(pattern, value, known)``: one column ``pattern``.
 
-    A pattern's trust is the sum of its different values' trust over their
-    number plus one; a known value has trust 1, any other that of its best
-    pattern in the turn before.
+    A pattern's trust is the number of its different values that are seeds
+    over the number of all plus one. Known values are the first seeds; each
+    turn adds the values of the patterns trusted so far.
     """
     edges = reliable_checkpoint(seen.groupBy("pattern", "value").agg(F.max("known").alias("known")))
-    seeded = edges.groupBy("pattern").agg(F.sum(F.col("known").cast("int")).alias("seeds")).where(F.col("seeds") >= LEAST_SEEDS)
-    edges = reliable_checkpoint(edges.join(seeded.select("pattern"), "pattern"))
-    trust = edges.select("value", F.col("known").cast("double").alias("trust")).groupBy("value").agg(F.max("trust").alias("trust"))
-    for _ in range(TURNS):
-        patterns = edges.join(trust, "value").groupBy("pattern").agg((F.sum("trust") / (F.count("*") + 1)).alias("score"))
-        best = edges.join(patterns, "pattern").groupBy("value").agg(
-            F.max(F.when(F.col("known"), 1.0).otherwise(F.col("score"))).alias("trust"))
-        trust = reliable_checkpoint(best)
-    final = edges.join(trust, "value").groupBy("pattern").agg((F.sum("trust") / (F.count("*") + 1)).alias("score"))
-    return final.where(F.col("score") >= LEAST_TRUST).select("pattern")
+    seeds = edges.where("known").select("value").distinct()
+    for turn in range(TURNS):
+        marked = edges.join(seeds.withColumn("seed", F.lit(1)), "value", "left")
+        trusted = reliable_checkpoint(marked.groupBy("pattern").agg(F.count("seed").alias("seeds"), F.count("*").alias("values")).where(
+            (F.col("seeds") >= LEAST_SEEDS) & (F.col("seeds") / (F.col("values") + 1) >= LEAST_TRUST)).select("pattern"))
+        if turn < TURNS - 1:
+            seeds = reliable_checkpoint(seeds.unionByName(edges.join(trusted, "pattern").select("value")).distinct())
+    return trusted
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -95,9 +105,9 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     based = texts.withColumn("base", base_identifiers(F.col("text")))
     scanned = reliable_checkpoint(based.select("row", "doc_id", "base", _contexts(F.col("text"), F.col("base")).alias("contexts")))
-    seen = scanned.select("row", F.inline("contexts"))
+    seen = scanned.select("row", F.inline("contexts")).withColumn("pattern", F.explode("patterns"))
     found = (seen.where("not known").join(trusted_patterns(seen), "pattern")
-             .groupBy("row").agg(F.collect_list(F.struct("start", "end", F.lit("context").alias("kind"), "value")).alias("more")))
+             .groupBy("row").agg(F.collect_set(F.struct("start", "end", F.lit("context").alias("kind"), "value")).alias("more")))
     spans = F.concat("base", F.coalesce("more", F.array().cast(f"array<{SPAN}>")))
     return scanned.join(found, "row", "left").select("doc_id", in_order(spans, KINDS).alias("found"))
 

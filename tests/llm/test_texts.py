@@ -209,6 +209,16 @@ def test_contexts_reveal_unseen_identifiers(spark):
     assert all(found[k] == [("card", number)] for k, number in enumerate(cards))
 
 
+def test_found_identifiers_reveal_more_contexts(spark):
+    """All numbers are made up. National ones are found after 'call', and teach that those after 'hotline' are alike."""
+    national = [f"555-01{k:02}" for k in range(9)]
+    texts = [f"please call +49 30 5550{k:03} now" for k in range(60)] + [f"please call {n} now" for n in national]
+    texts += [f"our hotline {n} answers" for n in national] + ["our hotline (555) 019-9123 answers.", "invoice 555-0177 paid"]
+    found = {r.doc_id: [(s.kind, s.value) for s in r.found] for r in find_personal_data(spark.createDataFrame(list(enumerate(texts)), DOCS)).collect()}
+    assert [found[k] for k in range(60, 78)] == [[("context", n)] for n in national * 2]
+    assert found[78] == [("context", "(555) 019-9123")] and found[79] == []
+
+
 def test_secrets_equal_plain_patterns_and_random_strings_are_found(spark):
     """All keys and passwords are made up for the test."""
     rng = random.Random(6)
