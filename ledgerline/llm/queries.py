@@ -9,11 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.byte_bpe import round_trip_digests
+from ledgerline.llm.filter_audit import audit_filters
 from ledgerline.llm.language_id import identify_languages, learn_languages
 from ledgerline.llm.mixing import mix_sources
 from ledgerline.llm.near_duplicates import near_duplicate_groups
 from ledgerline.llm.personal_data import find_personal_data, personal_data_report
 from ledgerline.llm.secret_scan import labelled_strings, learn_random_strings, scan_secrets, secret_report
+from ledgerline.llm.token_counts import count_tokens
 from ledgerline.llm.toxicity import learn_toxicity, score_toxicity
 from ledgerline.llm.vector_graph import nearest_neighbours
 from ledgerline.llm.vector_topk import exact_top_k
@@ -77,3 +79,13 @@ def languages(spark: SparkSession, source_dir: str) -> DataFrame:
     docs, held_out = _table(spark, source_dir, "documents"), _fold(4) == 2
     found = identify_languages(docs, learn_languages(docs.where(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def filter_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What five quality filters remove from each language, in every order of applying them."""
+    return audit_filters(_table(spark, source_dir, "documents"), _table(spark, source_dir, "labels"))
+
+
+def token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many bytes and tokens every document has, and whether it exceeds a context of 512 tokens."""
+    return count_tokens(_table(spark, source_dir, "documents"))
