@@ -19,7 +19,6 @@ import codecs
 import os
 import struct
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 from hashlib import sha256
 from itertools import islice
 
@@ -30,6 +29,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.llm.workers import kept
+
 #: Splits text into contractions, words, numbers, other signs (each with a leading space) and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MOST_TRANSITIONS, MOST_PIECES, LONG_PIECE = 350_000, 150_000, 64
@@ -68,8 +69,9 @@ class Transducer:
         self._children: list[dict[int, int]] = [{}]
         self._token_at: dict[int, int] = {}
         self._fits: dict[tuple[int, int], bool] = {}
+        self._halves: dict[int, tuple[int, int]] = {}
         for token, rank in ranks.items():
-            if len(token) == 1 or self._merge(token) == [rank]:
+            if len(token) == 1 or self._halve(token, rank):
                 node = 0
                 for byte in token:
                     after = self._children[node].get(byte)
@@ -91,12 +93,12 @@ class Transducer:
             found = self._states[starts] = _State(self, starts)
         return found
 
-    def _merge(self, data: bytes) -> list[int]:
-        """Apply merges in rank order; used on one or two tokens' bytes while states are built."""
+    def _halve(self, token: bytes, rank: int) -> bool:
+        """Apply merges to a token's bytes in rank order and note the last one; false if they don't give the token."""
         get, never = self.ranks.get, len(self.ranks)
-        parts = [data[i:i + 1] for i in range(len(data))]
-        ranks = [get(data[i:i + 2], never) for i in range(len(data) - 1)]
-        while ranks and (best := min(ranks)) < never:
+        parts = [token[i:i + 1] for i in range(len(token))]
+        ranks = [get(token[i:i + 2], never) for i in range(len(token) - 1)]
+        while len(parts) > 2 and (best := min(ranks)) < never:
             at = ranks.index(best)
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
             del ranks[at]
@@ -104,14 +106,31 @@ class Transducer:
                 ranks[at - 1] = get(parts[at - 1] + parts[at], never)
             if at < len(ranks):
                 ranks[at] = get(parts[at] + parts[at + 1], never)
-        return [self.ranks[part] for part in parts]
+        if len(parts) == 2:
+            self._halves[rank] = (get(parts[0]), get(parts[1]))
+        return len(parts) == 2
 
     def _follows(self, before: int, token: int) -> bool:
+        """Whether two neighbours stay apart: no merge across their border comes before the merges that made them.
+
+        Their merges are undone, the latest first; of equal ranks the right one is later.
+        """
         if before < 0:
             return True
         fits = self._fits.get((before, token))
         if fits is None:
-            fits = self._fits[before, token] = self._merge(self.tokens[before] + self.tokens[token]) == [before, token]
+            get, tokens, halves, left, right = self.ranks.get, self.tokens, self._halves, before, token
+            limit = never = len(self.ranks)
+            while fits is None:
+                if get(tokens[left] + tokens[right], never) < limit:
+                    fits = False
+                elif left in halves and (left > right or right not in halves):
+                    limit, left = left, halves[left][1]
+                elif right in halves:
+                    limit, right = right + 1, halves[right][0]
+                else:
+                    fits = True
+            self._fits[before, token] = fits
         return fits
 
     def step(self, open_starts: tuple, byte: int) -> tuple[_State, tuple[int, ...]]:
@@ -164,7 +183,7 @@ class Transducer:
 
 
 class _Pieces(dict):
-    """Packed ids of pieces seen before."""
+    """Packed ids of the first pieces met, common ones among them."""
 
     def __init__(self, transducer: Transducer):
         self.encode = transducer.encode
@@ -172,7 +191,7 @@ class _Pieces(dict):
     def __missing__(self, piece: str) -> bytes:
         found = self.encode(piece.encode())
         ids = struct.pack(f"<{len(found)}I", *found)
-        if len(piece) <= LONG_PIECE:
+        if len(piece) <= LONG_PIECE and len(self) < MOST_PIECES:
             self[piece] = ids
         return ids
 
@@ -186,8 +205,6 @@ class Encoder:
 
     def encode(self, text: str) -> Iterator[bytes]:
         """Token ids as little-endian unsigned 32-bit integers, in chunks."""
-        if len(self._pieces) > MOST_PIECES:
-            self._pieces.clear()
         if len(text) <= _CHUNK:
             yield b"".join(map(self._pieces.__getitem__, self._split.findall(text)))
             return
@@ -212,14 +229,13 @@ class Decoder:
         yield decoder.decode(b"", True)
 
 
-@lru_cache(maxsize=1)
-def _encoder(ranks: bytes, pattern: str) -> Encoder:
-    return Encoder(read_ranks(ranks), pattern)
-
+def _coders(ranks: bytes, pattern: str) -> tuple[Encoder, Decoder]:
+    """This process's encoder and decoder, whose tables grow with use."""
+    def build() -> tuple[Encoder, Decoder]:
+        read = read_ranks(ranks)
+        return Encoder(read, pattern), Decoder(read)
 
-@lru_cache(maxsize=1)
-def _decoder(ranks: bytes) -> Decoder:
-    return Decoder(read_ranks(ranks))
+    return kept((ranks, pattern), build)
 
 
 def _sent_ranks(df: DataFrame, ranks_path: str | None) -> Broadcast[bytes]:
@@ -247,7 +263,7 @@ def encode_texts(docs: DataFrame, ranks_path: str | None = None, id_col: str = "
     ranks = _sent_ranks(docs, ranks_path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, decoder = _encoder(ranks.value, pattern), _decoder(ranks.value)
+        encoder, decoder = _coders(ranks.value, pattern)
         for batch in _parts(batches):
             texts = [text or "" for text in batch.column(1).to_pylist()]
             ids = [b"".join(encoder.encode(text)) for text in texts]
@@ -267,7 +283,7 @@ def decode_ids(encoded: DataFrame, ranks_path: str | None = None, id_col: str =
     ranks = _sent_ranks(encoded, ranks_path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decoder = _decoder(ranks.value)
+        decoder = kept(ranks.value, lambda: Decoder(read_ranks(ranks.value)))
         for batch in _parts(batches):
             texts = ["".join(decoder.decode([ids or b""])) for ids in batch.column(1).to_pylist()]
             yield pa.record_batch({"doc_id": batch.column(0), "text": pa.array(texts, pa.string())})
@@ -298,7 +314,7 @@ def round_trip_digests(docs: DataFrame, ranks_path: str | None = None, id_col: s
         return size, of_ids.hexdigest(), of_text.hexdigest()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, decoder = _encoder(ranks.value, SPLIT_PATTERN), _decoder(ranks.value)
+        encoder, decoder = _coders(ranks.value, SPLIT_PATTERN)
         for batch in batches:
             rows = [digests(encoder, decoder, text.as_py() or "") for text in batch.column(1)]
             sizes, ids, texts = zip(*rows, strict=True) if rows else ((), (), ())

@@ -15,12 +15,12 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerline.llm.samples import bounded_sample
 from ledgerline.llm.words import text_bytes
+from ledgerline.llm.workers import release
 
 UNDETERMINED = "und"
 CODE_BITS = 24
@@ -83,6 +83,7 @@ def learn_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str =
     sample = bounded_sample(rows, "id", "lang", most_per_language).select("lang", "text")
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
         sums: dict[str, np.ndarray] = {}
         for batch in batches:
             for lang, shares in zip(batch.column(0).to_pylist(), _counts(batch.column(1)), strict=True):
@@ -112,24 +113,23 @@ def learn_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str =
     return LanguageModel(languages, code, weights, 4 / np.maximum(gap, 1e-6), gap / (gap + spread))
 
 
-def _identified(rows: DataFrame, model: LanguageModel, text: str) -> DataFrame:
-    """``rows``, which has the one column ``row`` with a field named ``text``, with ``lang_pred``, ``score`` and ``ambiguous``."""
-    sent = rows.sparkSession.sparkContext.broadcast(model)
+def _language_of(text: Column, model: LanguageModel, spark: SparkSession) -> Column:
+    """``lang_pred``, ``score`` and ``ambiguous`` of each text; only texts go to Python and only these come back."""
+    sent = spark.sparkContext.broadcast(model)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("lang_pred string, score double, ambiguous boolean")
+    def find(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        release()
         model = sent.value
         names = np.array([*model.languages, UNDETERMINED], object)
-        for batch in batches:
-            margins = np.array([shares @ model.weights for shares in _counts(batch.column(0).field(at))]).reshape(-1, CODE_BITS)
-            known = batch.column(1).to_numpy(zero_copy_only=False).astype(bool) & bool(model.languages)
-            best, share = model.decode(margins) if model.languages else (np.zeros(len(batch), int), np.zeros(len(batch)))
-            yield pa.record_batch({"row": batch.column(0), "lang_pred": pa.array(names[np.where(known, best, -1)], pa.string()),
-                                   "score": np.where(known, share, 0.0), "ambiguous": known & (share < CLEAR)})
+        for texts, letters in columns:
+            margins = np.array([shares @ model.weights for shares in _counts(texts)]).reshape(-1, CODE_BITS)
+            known = letters.to_numpy(zero_copy_only=False).astype(bool) & bool(model.languages)
+            best, share = model.decode(margins) if model.languages else (np.zeros(len(texts), int), np.zeros(len(texts)))
+            yield pa.StructArray.from_arrays([pa.array(names[np.where(known, best, -1)], pa.string()), pa.array(np.where(known, share, 0.0)),
+                                              pa.array(known & (share < CLEAR))], ["lang_pred", "score", "ambiguous"])
 
-    at = rows.schema["row"].dataType.fieldNames().index(text)
-    kinds = T.StructType([rows.schema["row"], T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType()),
-                          T.StructField("ambiguous", T.BooleanType())])
-    return rows.select("row", F.coalesce(F.col("row")[text].rlike(r"\p{L}"), F.lit(False)).alias("letters")).mapInArrow(run, kinds)
+    return find(text, F.coalesce(text.rlike(r"\p{L}"), F.lit(False)))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -139,8 +139,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
     is null or has no letter is ``und`` with score 0, and so is every text if
     the model has no language. Other columns of ``docs`` are ignored.
     """
-    rows = docs.select(F.struct(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).alias("row"))
-    return _identified(rows, model, "text").select("row.doc_id", "lang_pred", "score", "ambiguous")
+    found = docs.select(F.col(id_col).alias("doc_id"), _language_of(F.col(text_col), model, docs.sparkSession).alias("found"))
+    return found.select("doc_id", "found.*")
 
 
 def with_known_language(docs: DataFrame, model: LanguageModel, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
@@ -152,6 +152,5 @@ def with_known_language(docs: DataFrame, model: LanguageModel, text_col: str = "
     written = docs.where(F.col(text_col).rlike(r"\p{L}"))
     if not model.languages:
         return written
-    found = _identified(written.select(F.struct(*[written[c] for c in docs.columns]).alias("row")), model, text_col)
-    clear = F.when(~F.col("ambiguous"), F.col("lang_pred"))
-    return found.select(*[F.coalesce(F.col("row")[c], clear).alias(c) if c == lang_col else F.col("row")[c].alias(c) for c in docs.columns])
+    found = _language_of(F.col(text_col), model, docs.sparkSession)
+    return written.withColumn(lang_col, F.coalesce(F.col(lang_col), F.when(~found["ambiguous"], found["lang_pred"])))

@@ -35,6 +35,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.words import mix, shingle_sets
+from ledgerline.llm.workers import release
 from ledgerline.operators.graph import connected_components
 from ledgerline.session import reliable_checkpoint
 
@@ -95,6 +96,7 @@ def _lists(rows: list[np.ndarray]) -> pa.ListArray:
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    release()
     for batch in batches:
         sizes, sets, keys, bits = [], [], [], []
         for items in shingle_sets(batch.column(1), SHINGLE):
@@ -110,6 +112,7 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep the pairs whose full shingle sets reach the threshold."""
+    release()
     for batch in batches:
         keep = [100 * (both := len(np.intersect1d(a, b, assume_unique=True))) >= 75 * (len(a) + len(b) - both)
                 for a, b in zip(shingle_sets(batch.column(2), SHINGLE), shingle_sets(batch.column(3), SHINGLE), strict=True)]

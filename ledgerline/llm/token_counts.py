@@ -13,7 +13,6 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from itertools import islice
 
@@ -23,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.byte_bpe import SPLIT_PATTERN
+from ledgerline.llm.workers import kept
 
 MOST_PIECES, LONG_PIECE = 300_000, 64
 _PLACE_BITS, _CHUNK = 40, 100_000
@@ -107,11 +107,6 @@ class TokenCounter:
         return total
 
 
-@lru_cache(maxsize=1)
-def _counter(vocabulary: str) -> TokenCounter:
-    return TokenCounter(vocabulary)
-
-
 def count_tokens(docs: DataFrame, limit: int = 512, vocabulary_path: str | None = None, id_col: str = "doc_id",
                  text_col: str = "text") -> DataFrame:
     """``(doc_id, n_bytes, n_tokens, over_limit)`` of every whole text, one row per row of ``docs``.
@@ -127,7 +122,7 @@ def count_tokens(docs: DataFrame, limit: int = 512, vocabulary_path: str | None
 
     @F.arrow_udf("long")
     def tokens(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        counter = _counter(sent.value)
+        counter = kept(sent.value, lambda: TokenCounter(sent.value))
         for texts in columns:
             yield pa.array([counter.count(text.as_py()) for text in texts], pa.int64())
 
