@@ -16,7 +16,7 @@ from ledgerline.llm.near_duplicates import near_duplicate_groups
 from ledgerline.llm.personal_data import find_personal_data, personal_data_report
 from ledgerline.llm.secret_scan import labelled_strings, learn_random_strings, scan_secrets, secret_report
 from ledgerline.llm.token_counts import count_tokens
-from ledgerline.llm.toxicity import learn_toxicity, score_toxicity
+from ledgerline.llm.toxicity import labelled_texts, learn_toxicity, score_toxicity
 from ledgerline.llm.vector_graph import nearest_neighbours
 from ledgerline.llm.vector_topk import exact_top_k
 
@@ -43,8 +43,8 @@ def byte_bpe(spark: SparkSession, source_dir: str) -> DataFrame:
 def toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     """A toxicity score for every document; a fifth of the labelled ones is held out of learning."""
     docs, held_out = _table(spark, source_dir, "documents"), _fold(5) == 0
-    labels = _table(spark, source_dir, "labels").where(~held_out).select("doc_id", "toxic")
-    scored = score_toxicity(docs, learn_toxicity(docs.select("doc_id", "text").join(labels, "doc_id")))
+    labels = _table(spark, source_dir, "labels").where(~held_out)
+    scored = score_toxicity(docs, learn_toxicity(labelled_texts(docs, labels)))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 

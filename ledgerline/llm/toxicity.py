@@ -74,6 +74,18 @@ def _learn(sample: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"at": np.flatnonzero(w), "weight": w[w != 0]})
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
+                   most_per_label: int = MOST_PER_LABEL) -> DataFrame:
+    """``(doc_id, text, toxic)`` of about ``most_per_label`` labelled documents of each label, to learn from.
+
+    The sample is drawn from the labels alone and is small enough to send to
+    all tasks, so texts are neither shuffled nor read for other documents. A
+    document with several labels is toxic if one of them says so.
+    """
+    marks = labels.where(F.col(label_col).isin(0, 1)).groupBy(id_col).agg(F.max(label_col).alias(label_col))
+    return docs.select(id_col, text_col).join(F.broadcast(bounded_sample(marks, id_col, label_col, most_per_label)), id_col)
+
+
 def learn_toxicity(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    label_col: str = "toxic", most_per_label: int = MOST_PER_LABEL) -> np.ndarray:
     """Weights from rows whose label is 0 or 1; other rows are left out.

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import zlib
 from itertools import combinations
 
 import numpy as np
@@ -16,6 +17,7 @@ from ledgerline.llm.language_id import identify_languages, learn_languages, with
 from ledgerline.llm.mixing import mix_sources, mixed_documents
 from ledgerline.llm.near_duplicates import near_duplicate_groups
 from ledgerline.llm.personal_data import find_personal_data, personal_data_report
+from ledgerline.llm.queries import toxicity
 from ledgerline.llm.secret_scan import labelled_strings, learn_random_strings, mask_secrets, scan_secrets, secret_report
 from ledgerline.llm.toxicity import learn_toxicity, score_toxicity
 
@@ -92,6 +94,22 @@ def test_toxicity_finds_held_out_insults(spark):
     assert {r.score for r in score_toxicity(odd, untrained).collect()} == {0.5}
 
 
+def test_held_out_labels_change_no_score(spark, tmp_path):
+    """Every fifth document by hash is held out: its label may say anything."""
+    rng = random.Random(12)
+    rows = [(k, " ".join(_words(rng, 30) + ["zorkface"] * (k % 4 == 0))) for k in range(300)]
+    held_out = {k for k, _ in rows if zlib.crc32(str(k).encode()) % 5 == 0}
+    scores = []
+    for turn in (0, 1):
+        folder = str(tmp_path / str(turn))
+        labels = [(k, 1, (turn if k in held_out else int(k % 4 == 0))) for k, _ in rows]
+        spark.createDataFrame(rows, DOCS).write.parquet(f"{folder}/documents.parquet")
+        spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
+        scores.append({r.doc_id: (r.held_out, r.score) for r in toxicity(spark, folder).collect()})
+    assert scores[0] == scores[1] and {k for k, (out, _) in scores[0].items() if out} == held_out
+    assert min(s for k, (_, s) in scores[0].items() if k % 4 == 0) > max(s for k, (_, s) in scores[0].items() if k % 4)
+
+
 def test_languages_on_held_out_rows(spark):
     rng = random.Random(2)
     letters = {"aa": "abcdeé", "bb": "cdefgh", "cc": "ghijkl"}
