@@ -1,25 +1,26 @@
 """Groups of words that differ by one letter, such as misspellings of a frequent word.
 
-All words lie in a trie held as a table: a row for each beginning of a word, with
-the letters that can follow. A search is a row too: (word, letters read,
-node, edited). Joining the searches with the trie takes all of them one level
-down, along the word's own letter or, once, along an edit; a search
-that ends where a word ends has found a neighbour. As one edit leaves one half
-of a word whole, each word starts below its first half and, in a trie of the
-words read backwards, below its last half, where few branches are left.
+All words lie in a trie, held as one table of edges for each depth: a row for
+each beginning of a word, with the one or two letters that can follow. A search is
+a row too: (word, letters read, node, edited). Joining the searches at a depth with
+its edges takes them further down, along the word's own letters or, once, along
+an edit; a search past its edit that ends where a word ends has found a
+neighbour. As one edit leaves one half of a word whole, each word starts below its
+first half and, in a trie of the words read backwards, below its last half,
+where few branches are left. Of two neighbours the longer one finds the other
+by leaving out a letter, or that with the smaller letter by replacing it.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.session import reliable_checkpoint, stored
+from ledgerline.session import stored
 
 DEEPEST = 32
-_STATE = "array<struct<at:int,node:string,edited:boolean>>"
 
 
 def letter_runs(docs: DataFrame, shortest: int = 7, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -30,43 +31,43 @@ def letter_runs(docs: DataFrame, shortest: int = 7, id_col: str = "doc_id", text
     return found.withColumn("word", F.translate("word", capitals, capitals.lower()))
 
 
-def _trie(words: DataFrame, shallowest: int) -> DataFrame:
-    """``(backwards, node, letters)``: the letters after each beginning of a word; an empty one says that a word ends there."""
-    depths = words.select("backwards", "word", F.explode(F.sequence(F.lit(shallowest), F.length("word"))).alias("depth"))
-    return depths.groupBy("backwards", F.expr("left(word, depth)").alias("node")).agg(
-        F.collect_set(F.expr("substring(word, depth + 1, 1)")).alias("letters"))
-
-
-def _onward() -> Column:
-    """The states one level below a state, from the letters after its node."""
-    def states(at: str, letters: str, edited: str) -> Column:
-        return F.expr(f"transform({letters}, l -> struct({at} AS at, concat(node, l) AS node, {edited} AS edited))").cast(_STATE)
-
-    others = "filter(letters, l -> l <> '' AND l <> own)"
-    edits = F.concat(states("at", others, "true"), F.when(F.col("own") != "", F.concat(
-        states("at + 1", others, "true"), states("at + 2", f"filter({others}, l -> l = later)", "true"))).otherwise(F.array().cast(_STATE)))
-    kept = states("at + 1", "filter(letters, l -> l <> '' AND l = own)", "edited")
-    return F.when(F.col("edited"), kept).otherwise(F.concat(kept, edits))
+#: The edges that a word has at ``depth``: its next two letters (fewer where it ends), and the same with the first one open.
+_EDGES = """inline(array(struct(left(word, depth + 2) AS edge, '' AS letter),
+    struct(concat(left(word, depth), '?', substring(word, depth + 2, 1)) AS edge, substring(word, depth + 1, 1) AS letter)))"""
+#: The edges that a search can take: past its edit, its next letters; before it, those after a letter left out, or an open letter.
+_STEPS = """inline(if(edited,
+    array(struct(concat(node, substring(word, at + 1, 2)) AS edge, at + 2 AS at, '' AS own)),
+    filter(array(
+        struct(concat(node, substring(word, at + 2, 2)) AS edge, at + 3 AS at, '' AS own),
+        struct(concat(node, '?', substring(word, at + 2, 1)) AS edge, at + 2 AS at, substring(word, at + 1, 1) AS own)),
+        s -> at < length(word) AND (s.own <> '' OR substring(word, at + 1, 1) <> substring(word, at + 2, 1)))))"""
+#: The nodes that an edge leads to; an open letter is one after the word's own.
+_NODES = """explode(if(own = '', array(edge),
+    transform(filter(letters, l -> l > own), l -> concat(left(edge, depth), l, substring(edge, depth + 2)))))"""
 
 
 def _search(words: DataFrame, shortest: int) -> DataFrame:
     """``(word, near)`` for words of up to ``DEEPEST`` letters; a pair may come twice."""
     both = words.select("word", F.lit(False).alias("backwards")).union(words.select(F.reverse("word"), F.lit(True)))
-    trie = stored(_trie(both, shortest // 2))
     half = F.floor(F.length("word") / 2).cast("int")
     start = F.when(F.col("backwards"), F.length("word") - half).otherwise(half)
-    frontier = both.withColumn("at", start).select("backwards", "word", "at", F.expr("left(word, at)").alias("node"), F.lit(False).alias("edited"))
-    found = []
-    for _ in range((words.agg(F.max(F.length("word"))).first()[0] or 0) // 2 + 3):
-        letters = frontier.join(trie, ["backwards", "node"]).withColumns(
-            {"own": F.expr("substring(word, at + 1, 1)"), "later": F.expr("substring(word, at + 2, 1)")})
-        ends = F.array_contains("letters", "") & (F.col("at") == F.length("word") - F.when(F.col("edited"), 0).otherwise(1))
-        level = reliable_checkpoint(letters.select("backwards", "word", F.when(ends, F.col("node")).alias("near"), _onward().alias("next")))
-        found.append(level.where("near IS NOT NULL").select("backwards", "word", "near"))
-        frontier = level.select("backwards", "word", F.inline("next"))
-    pairs = reduce(DataFrame.union, found)
+    longest = words.agg(F.max(F.length("word"))).first()[0] or 0
+    levels: dict[int, DataFrame] = {}
+    for depth in range(shortest // 2, longest + 1):
+        here = both.where(F.length("word") >= depth).withColumn("depth", F.lit(depth))
+        edges = here.select("backwards", F.expr(_EDGES)).groupBy("backwards", "edge").agg(F.collect_set("letter").alias("letters"))
+        searches = here.where(start <= depth).select("backwards", "word", F.expr("left(word, depth)").alias("node"), F.col("depth").alias("at"),
+                                                     F.lit(False).alias("edited"))
+        if depth - 2 in levels:
+            searches = searches.union(levels[depth - 2].where("NOT ended").select("backwards", "word", "node", "at", F.lit(True)))
+        met = searches.select("backwards", "word", F.expr(_STEPS)).join(edges, ["backwards", "edge"]).withColumn("depth", F.lit(depth))
+        reached = met.select("backwards", "word", "at", F.expr(_NODES).alias("node"))
+        levels[depth] = stored(reached.withColumn("ended", F.length("node") < depth + 2))
+    found = [level.where("ended").select("backwards", "word", F.col("node").alias("near")) for level in levels.values()]
+    pairs = reduce(DataFrame.union, found) if found else both.select("backwards", "word", F.col("word").alias("near"))
     ahead = [F.when(F.col("backwards"), F.reverse(c)).otherwise(F.col(c)).alias(c) for c in ("word", "near")]
-    return pairs.select(*ahead)
+    pairs = pairs.select(*ahead)
+    return pairs.union(pairs.select("near", "word"))
 
 
 def _long_pairs(words: DataFrame) -> DataFrame:
