@@ -8,6 +8,7 @@ reproducible; the underlying plan functions take them as parameters.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import os
 
@@ -15,34 +16,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline import DEFAULT_AS_OF, DEFAULT_RUN_AT
-from ledgerline.plans import checks, gold, identity, jobs, reports
+from ledgerline.plans import checks, gold, identity, jobs, layers, profiles, reports, update
 from ledgerline.plans.storage import TableStore
 from ledgerline.plans.warehouse import Warehouse
 from ledgerline.session import work_dir
 from ledgerline.sources import feeds
-from ledgerline.sources.tables import read_feed_files
+from ledgerline.sources.schemas import BRONZE
+from ledgerline.sources.tables import read_feed_files, table_path, table_states
 
 
-_WAREHOUSES: dict[tuple, Warehouse] = {}
-
-
-def _file_state(spark: SparkSession, source_dir: str) -> tuple[int, int]:
-    """Number of source files and a hash of their paths, sizes and modification times; no content is read."""
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
-             .load(source_dir).select(F.xxhash64("path", "length", "modificationTime").alias("state")))
-    return tuple(files.agg(F.count("*"), F.coalesce(F.bit_xor("state"), F.lit(0))).head())
+_WAREHOUSES: dict[tuple, tuple] = {}
 
 
 def _wh(spark: SparkSession, source_dir: str) -> Warehouse:
-    """The warehouse of ``source_dir`` for this session, shared by queries while the source files stay the same.
+    """The warehouse of ``source_dir`` for this session, shared by queries while the source tables stay the same.
 
     Its materialised pieces (rebuilt product intervals, numbered dimensions)
-    are then computed once per state of the files instead of once per query.
+    are then computed once per state of the tables instead of once per query.
     """
-    key = (id(spark), source_dir, _file_state(spark, source_dir))
-    wh = _WAREHOUSES.get(key)
-    if wh is None or wh.spark is not spark:
-        wh = _WAREHOUSES[key] = Warehouse(spark, source_dir)
+    state = table_states(spark, source_dir)
+    known, wh = _WAREHOUSES.get((id(spark), source_dir), (None, None))
+    if known != state or wh.spark is not spark:
+        wh = Warehouse(spark, source_dir)
+        _WAREHOUSES[id(spark), source_dir] = state, wh
     return wh
 
 
@@ -248,7 +244,8 @@ def latest_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 # Jobs that write tables. Each writes under the session's work folder, in a
 # store keyed by the source folder, so reruns on the same input are idempotent.
 
-def _store(spark: SparkSession, source_dir: str, job: str) -> TableStore:
+def job_store(spark: SparkSession, source_dir: str, job: str) -> TableStore:
+    """Where the named job keeps its tables for ``source_dir``; later runs find them again."""
     tag = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
     return TableStore(spark, work_dir(spark, f"{job}-{tag}"))
 
@@ -260,44 +257,44 @@ def feed_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def load_bronze_feeds(spark: SparkSession, source_dir: str) -> DataFrame:
     """Parse all delivered files into the six bronze tables and the quarantine; counts per table."""
-    return jobs.load_bronze_feeds(_store(spark, source_dir, "bronze"), read_feed_files(spark, source_dir))
+    return jobs.load_bronze_feeds(job_store(spark, source_dir, "bronze"), read_feed_files(spark, source_dir))
 
 
 def load_silver(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild the six silver tables from the bronze tables; rows in and out per table."""
     wh = _wh(spark, source_dir)
-    return jobs.load_silver(_store(spark, source_dir, "silver"), wh.bronze, wh.as_of, wh.run_at)
+    return jobs.load_silver(job_store(spark, source_dir, "silver"), wh.bronze, wh.as_of, wh.run_at)
 
 
 def publish_gold(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write both dimensions and the fact from one silver snapshot and publish them as views."""
     wh = _wh(spark, source_dir)
-    return jobs.publish_gold(_store(spark, source_dir, "gold"), wh.silver)
+    return jobs.publish_gold(job_store(spark, source_dir, "gold"), wh.silver)
 
 
 def run_quality_checks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run and store the 22 checks with one as-of date; rows returned per check."""
     wh = _wh(spark, source_dir)
-    return jobs.run_quality_checks(_store(spark, source_dir, "checks"), wh.bronze, wh.silver, wh.as_of)
+    return jobs.run_quality_checks(job_store(spark, source_dir, "checks"), wh.bronze, wh.silver, wh.as_of)
 
 
 def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """Delivered files through bronze, silver, gold and checks; resumes after a stop."""
-    return jobs.refresh_warehouse(_store(spark, source_dir, "refresh"), read_feed_files(spark, source_dir),
+    return jobs.refresh_warehouse(job_store(spark, source_dir, "refresh"), read_feed_files(spark, source_dir),
                                   DEFAULT_AS_OF, DEFAULT_RUN_AT)
 
 
 def incremental_feed_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Append newly delivered sales files to bronze sales once each; one row per file."""
     wh = _wh(spark, source_dir)
-    return jobs.incremental_feed_load(_store(spark, source_dir, "incremental"), read_feed_files(spark, source_dir),
+    return jobs.incremental_feed_load(job_store(spark, source_dir, "incremental"), read_feed_files(spark, source_dir),
                                       base_sales=wh.bronze["crm_sls_details"])
 
 
 def upsert_customers_from_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge weekly customer files into the CRM customers, newest record per id winning."""
     wh = _wh(spark, source_dir)
-    return jobs.upsert_customers_from_feed(_store(spark, source_dir, "customers"), wh.bronze["crm_cust_info"],
+    return jobs.upsert_customers_from_feed(job_store(spark, source_dir, "customers"), wh.bronze["crm_cust_info"],
                                            read_feed_files(spark, source_dir))
 
 
@@ -378,3 +375,59 @@ def product_validity_overlaps(spark: SparkSession, source_dir: str) -> DataFrame
     lines = read_feed_files(spark, source_dir).where(feeds.feed_name("file_name") == "prd_info")
     delivered = feeds.typed_rows(feeds.parse_feed_lines(lines), "crm_prd_info")
     return checks.product_validity_overlaps(_wh(spark, source_dir).bronze["crm_prd_info"].unionByName(delivered))
+
+
+# Keeping a warehouse up to date.
+
+def update_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stored tables brought up to date with all deliveries; rows per table before and after."""
+    return update.update_warehouse(job_store(spark, source_dir, "update"), _wh(spark, source_dir).bronze, read_feed_files(spark, source_dir))
+
+
+def compare_loads(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What bringing the bronze tables up to date added, removed and changed, per table and key."""
+    store, bronze = job_store(spark, source_dir, "update"), _wh(spark, source_dir).bronze
+    update.update_warehouse(store, bronze, read_feed_files(spark, source_dir))
+    return update.compare_loads(store, dict(bronze.items()), {t: store.read(t, BRONZE[t]) for t in BRONZE})
+
+
+def daily_sales_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily totals and distinct customers of the last 30 and 365 days, from a summary that each delivery extends."""
+    store = job_store(spark, source_dir, "summary")
+    profiles.extend_summary(store, read_feed_files(spark, source_dir), _wh(spark, source_dir).bronze["crm_sls_details"])
+    return profiles.daily_sales_summary(store)
+
+
+def publish_layers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The databases bronze, silver and gold, and every column they offer."""
+    wh, store = _wh(spark, source_dir), job_store(spark, source_dir, "layers")
+    gold_tables = {"dim_customer": wh.dim_customer, "dim_product": wh.dim_product, "fact_sales": wh.fact_sales}
+    layers.store_layers(store, {t: table_path(source_dir, t) for t in BRONZE}, wh.silver, gold_tables)
+    layers.open_layers(store)
+    return layers.describe_layers(spark)
+
+
+# People and products.
+
+def golden_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One record per person with the best known attributes and the sales of all accounts."""
+    wh, store = _wh(spark, source_dir), job_store(spark, source_dir, "persons")
+    store.replace(identity.customer_persons(wh.silver["crm_cust_info"], wh.silver["erp_cust_info"]), "customer_persons")
+    return identity.golden_customers(wh.bronze["crm_cust_info"], store.read("customer_persons"), wh.silver["crm_sls_details"])
+
+
+def similar_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each customer's likeliest second account despite misspelt names or partly wrong birth dates."""
+    s = _wh(spark, source_dir).silver
+    return identity.similar_customers(s["crm_cust_info"], s["erp_cust_info"])
+
+
+def product_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales history, buyers, rank and ABC class of every current product."""
+    wh = _wh(spark, source_dir)
+    return profiles.product_profile(wh.silver["crm_sls_details"], wh.product_rows)
+
+
+def predict_repeat_buyers(spark: SparkSession, source_dir: str, cutoff: dt.date = dt.date(2025, 4, 1)) -> DataFrame:
+    """Each customer's chance of ordering again in the quarter that begins on ``cutoff``."""
+    return profiles.predict_repeat_buyers(job_store(spark, source_dir, "models"), _wh(spark, source_dir).silver["crm_sls_details"], cutoff)

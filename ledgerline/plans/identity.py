@@ -1,4 +1,4 @@
-"""Customer identity: probable duplicates and transitive identity clusters.
+"""Customer identity: probable duplicates, transitive identity clusters, merged records and misspelt second accounts.
 
 A record is a CRM customer row with a non-NULL id joined to its ERP
 demographics row (ids equal ignoring case and trailing spaces) with a known
@@ -8,12 +8,13 @@ whitespace character.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.text import WHITESPACE_PATTERN, key, squeeze_name
 from ledgerline.operators.graph import connected_components, star_edges
-from ledgerline.plans.silver import SILVER_CTES_SQL
+from ledgerline.plans.silver import SILVER_CTES_SQL, clean_customers
+from ledgerline.session import stored
 
 
 def identity_records(silver_customers: DataFrame, silver_demographics: DataFrame) -> DataFrame:
@@ -55,6 +56,119 @@ def customer_identity_clusters(silver_customers: DataFrame, silver_demographics:
     return out.select(F.col("id").alias("cst_id"), F.col("component").alias("cluster_id"), "cluster_size")
 
 
+def customer_persons(silver_customers: DataFrame, silver_demographics: DataFrame) -> DataFrame:
+    """``(cst_id, person_id)`` of every customer id: ids of one identity cluster are one person, named by its smallest id."""
+    clusters = customer_identity_clusters(silver_customers, silver_demographics).select("cst_id", "cluster_id")
+    ids = silver_customers.where("cst_id IS NOT NULL").select("cst_id").distinct()
+    return ids.join(clusters, "cst_id", "left").select("cst_id", F.coalesce("cluster_id", "cst_id").alias("person_id"))
+
+
+def golden_customers(customers: DataFrame, persons: DataFrame, silver_sales: DataFrame) -> DataFrame:
+    """One record per person: each attribute from the newest of the person's CRM records that has it, and the sales of all accounts.
+
+    ``customers`` are raw records. The newest is the one created last; ties go
+    to the greatest raw values, so reruns agree. A name is missing if it is
+    blank, a code if it is ``N/A``. All attributes come from one aggregate.
+    """
+    raw = customers.where("cst_id IS NOT NULL").withColumn("_raw", F.struct(
+        "cst_create_date", "cst_id", "cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gendr"))
+    records = clean_customers(raw, keep=("_raw",)).join(persons, "cst_id")
+
+    def best(column: str, known: Column) -> Column:
+        return F.max_by(column, F.when(known, F.col("_raw")))
+
+    def name(column: str) -> Column:
+        return best(column, squeeze_name(column) != "")
+
+    def code(column: str) -> Column:
+        return F.coalesce(best(column, F.col(column) != "N/A"), F.lit("N/A"))
+
+    people = records.groupBy("person_id").agg(
+        F.array_sort(F.collect_set("cst_id")).alias("customer_ids"), name("cst_firstname").alias("first_name"),
+        name("cst_lastname").alias("last_name"), code("cst_marital_status").alias("marital_status"), code("cst_gendr").alias("gender"),
+        F.min("cst_create_date").alias("customer_since"))
+    orders = silver_sales.groupBy(F.col("sls_cust_id").alias("cst_id"), "sls_ord_num").agg(F.sum("sls_sales").alias("sales"))
+    bought = orders.join(persons, "cst_id").groupBy("person_id").agg(
+        F.count_distinct("sls_ord_num").alias("orders"), F.sum("sales").cast("bigint").alias("total_sales"))
+    none = F.lit(0).cast("bigint")
+    return people.join(bought, "person_id", "left").withColumns(
+        {"orders": F.coalesce("orders", none), "total_sales": F.coalesce("total_sales", none)})
+
+
+# Customers alike in spite of misspelt names.
+
+MAX_EDITS = 2
+
+
+def _name_fragments() -> Column:
+    """The thirds of a name, each with its place and the name's length."""
+    third = F.floor(F.length("name") / 3).cast("int")
+    pieces = [F.substring("name", 1 + place * third, third if place < 2 else F.length("name")) for place in range(3)]
+    return F.array(*[F.concat_ws(":", F.length("name"), F.lit(place), piece) for place, piece in enumerate(pieces)])
+
+
+def _sought_fragments() -> Column:
+    """Where thirds of a name at most two letters shorter would lie in this one.
+
+    Two edits leave one third of the shorter name whole. It has moved by no
+    more letters than were inserted before it, and edits left for the rest must
+    make up the difference in length, which leaves twelve places.
+    """
+    sought = []
+    for longer in range(MAX_EDITS + 1):
+        length = F.length("name") - longer
+        third = F.floor(length / 3).cast("int")
+        for place in range(3):
+            left, right = place, MAX_EDITS - place
+            for shift in range(max(-left, longer - right), min(left, longer + right) + 1):
+                start, size = 1 + place * third + shift, third if place < 2 else length - 2 * third
+                inside = (third > 0) & (start >= 1) & (start + size - 1 <= F.length("name"))
+                sought.append(F.when(inside, F.concat_ws(":", length, F.lit(place), F.substring("name", start, size))))
+    return F.array_distinct(F.array_compact(F.array(*sought)))
+
+
+def similar_customers(silver_customers: DataFrame, silver_demographics: DataFrame) -> DataFrame:
+    """``(cst_id, match_id, edits)``: each customer's likeliest second account, for ids that have one.
+
+    Accounts are alike if their full names, without case and white space, are at
+    most two edits apart and two of year, month and day of birth agree. Only
+    names that share two date parts and a third of the name are compared,
+    and each combination of name and birth date only once, however many
+    accounts hold it.
+    """
+    records = identity_records(silver_customers, silver_demographics).select(
+        "cst_id", F.concat_ws(" ", "first_name_norm", "last_name_norm").alias("name"), "birth_date").distinct()
+    members = stored(records)
+    people = stored(_smallest_two(members))
+    parts = [F.date_format("birth_date", form) for form in ("yyyy-MM-'x'", "yyyy-'x'-dd", "'x'-MM-dd")]
+
+    def keyed(fragments: Column, names: dict[str, str]) -> DataFrame:
+        held = people.withColumn("fragment", F.explode(fragments)).withColumn("date_part", F.explode(F.array(*parts)))
+        return held.select("fragment", "date_part", *[F.col(old).alias(new) for old, new in names.items()])
+
+    short = keyed(_name_fragments(), {"name": "short_name", "birth_date": "short_birth"})
+    long = keyed(_sought_fragments(), {"name": "name", "birth_date": "birth_date"})
+    pairs = short.join(long, ["fragment", "date_part"]).where("short_name <> name OR short_birth <> birth_date").select(
+        "short_name", "short_birth", "name", "birth_date").distinct()
+    pairs = pairs.withColumn("edits", F.levenshtein("short_name", "name", MAX_EDITS)).where("edits >= 0")
+    pairs = pairs.union(pairs.select("name", "birth_date", "short_name", "short_birth", "edits")).distinct()
+    others = people.select(F.col("name").alias("short_name"), F.col("birth_date").alias("short_birth"), "ids")
+    near = pairs.join(others, ["short_name", "short_birth"]).select("name", "birth_date", "edits", F.explode("ids").alias("id"))
+    own = people.select("name", "birth_date", F.lit(0).alias("edits"), F.explode("ids").alias("id"))
+    alike = near.unionByName(own).groupBy("name", "birth_date").agg(F.array_sort(F.collect_set(F.struct("edits", "id"))).alias("alike"))
+    found = members.join(alike, ["name", "birth_date"]).select("cst_id", F.expr("get(filter(alike, a -> a.id <> cst_id), 0)").alias("best"))
+    best = found.groupBy("cst_id").agg(F.min("best").alias("best")).where("best IS NOT NULL")
+    return best.select("cst_id", F.col("best.id").alias("match_id"), F.col("best.edits").alias("edits"))
+
+
+def _smallest_two(members: DataFrame) -> DataFrame:
+    """The two smallest ids of each name and birth date: whichever customer asks, one of them is another id."""
+    first = members.groupBy("name", "birth_date").agg(F.min("cst_id").alias("first"))
+    second = members.join(first, ["name", "birth_date"]).groupBy("name", "birth_date", "first").agg(
+        F.min(F.when(F.col("cst_id") > F.col("first"), F.col("cst_id"))).alias("second"))
+    return second.select("name", "birth_date", F.array_compact(F.array("first", "second")).alias("ids"))
+
+
 # SQL statement (DuckDB dialect) of the same result over the bronze tables.
 DUPLICATE_CUSTOMER_CANDIDATES_SQL = f"""WITH {SILVER_CTES_SQL},
 records AS (

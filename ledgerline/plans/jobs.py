@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import datetime as dt
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -22,14 +23,17 @@ from ledgerline import DEFAULT_AS_OF, DEFAULT_RUN_AT
 from ledgerline.plans import checks, gold
 from ledgerline.plans.reports import latest_records
 from ledgerline.plans.silver import silver_tables
-from ledgerline.plans.storage import TableStore
+from ledgerline.plans.storage import TableStore, Transaction
 from ledgerline.sources import feeds
 from ledgerline.sources.csv_files import read_csv_lines
-from ledgerline.sources.schemas import BRONZE, BRONZE_TABLES, SILVER
+from ledgerline.sources.schemas import BRONZE, BRONZE_TABLES, FEED_FILES, SILVER
 
 REJECTS = "bronze_rejects"
 AUDIT = "_audit"
-LOADED_FILES = "_loaded_sales_files"
+#: Delivered files already in the bronze tables, whichever job took them.
+TAKEN_FILES = "_taken_files"
+#: Where a loaded line came from; kept beside the declared columns of bronze sales.
+PROVENANCE = ("file_name", "line_no", "received_at")
 AUDIT_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()), T.StructField("stage", T.StringType()),
     T.StructField("table_name", T.StringType()), T.StructField("row_count", T.LongType()),
@@ -85,27 +89,30 @@ def _rows(spark: SparkSession, schema: str, rows: list[tuple]) -> DataFrame:
 
 # Bronze from delivered files.
 
-def bronze_from_feeds(feed_lines: DataFrame) -> tuple[dict[str, DataFrame], DataFrame, DataFrame]:
-    """Typed bronze tables, rejected lines and per-table load counts from delivered files.
-
-    The parse is persisted because seven writes and the counts read it; it is
-    recomputed from its lineage if an executor is lost.
-    """
+@contextmanager
+def _parsed(feed_lines: DataFrame) -> Iterator[DataFrame]:
+    """The parsed lines, kept while seven writes and the counts read them; what a lost executor held is parsed again."""
     parsed = feeds.parse_feed_lines(feed_lines).persist(StorageLevel.MEMORY_AND_DISK)
-    tables = {t: feeds.typed_rows(parsed, t) for t in BRONZE_TABLES}
-    counts = feeds.load_counts(parsed)
-    all_tables = feed_lines.sparkSession.createDataFrame([(t,) for t in BRONZE_TABLES], "bronze_table string")
-    counts = all_tables.join(counts, "bronze_table", "left").select(
-        "bronze_table", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-                          for c in ("files", "rows_loaded", "rows_rejected")])
-    return tables, feeds.rejected_lines(parsed), counts
+    try:
+        yield parsed
+    finally:
+        parsed.unpersist()
+
+
+def _write_bronze(store: TableStore, parsed: DataFrame, run_id: str) -> None:
+    """Replace the six bronze tables and the quarantine in one commit."""
+    run_stage(store, run_id, "bronze", lambda: {**{t: feeds.typed_rows(parsed, t) for t in BRONZE_TABLES},
+                                                REJECTS: feeds.rejected_lines(parsed)}, notes={REJECTS: "quarantine"})
 
 
 def load_bronze_feeds(store: TableStore, feed_lines: DataFrame, run_id: str = "bronze") -> DataFrame:
     """Load the six bronze tables and the quarantine from delivered files in one commit."""
-    tables, rejects, counts = bronze_from_feeds(feed_lines)
-    run_stage(store, run_id, "bronze", lambda: {**tables, REJECTS: rejects}, notes={REJECTS: "quarantine"})
-    return store.spark.createDataFrame(counts.collect(), counts.schema)
+    with _parsed(feed_lines) as parsed:
+        _write_bronze(store, parsed, run_id)
+        counts = {row.bronze_table: row for row in feeds.load_counts(parsed).collect()}
+    names = ("files", "rows_loaded", "rows_rejected")
+    rows = [(t, *[counts[t][c] if t in counts else 0 for c in names]) for t in BRONZE_TABLES]
+    return _rows(store.spark, "bronze_table string, files bigint, rows_loaded bigint, rows_rejected bigint", rows)
 
 
 # Silver.
@@ -181,8 +188,8 @@ def refresh_warehouse(store: TableStore, feed_lines: DataFrame, as_of=DEFAULT_AS
     run_id = f"refresh:{as_of}:{run_at}:{delivery_fingerprint(feed_lines)}"
     done = store.committed_stages(run_id)
     if "bronze" not in done:
-        tables, rejects, _ = bronze_from_feeds(feed_lines)
-        run_stage(store, run_id, "bronze", lambda: {**tables, REJECTS: rejects}, notes={REJECTS: "quarantine"})
+        with _parsed(feed_lines) as parsed:
+            _write_bronze(store, parsed, run_id)
     if "silver" not in done:
         bronze = read_bronze(store)
         run_stage(store, run_id, "silver", lambda: {
@@ -208,47 +215,58 @@ def refresh_report(store: TableStore, run_id: str) -> DataFrame:
 
 # Incremental sales files.
 
+def untaken_files(store: TableStore, feed_lines: DataFrame, register: str = TAKEN_FILES) -> DataFrame:
+    """``(file_name, received_at)`` of the earliest copy of each file that is not in the register yet."""
+    firsts = feed_lines.groupBy("file_name").agg(F.min("received_at").alias("received_at"))
+    if store.exists(register):
+        firsts = firsts.join(store.read(register).select("file_name"), "file_name", "left_anti")
+    return firsts
+
+
+def file_register(parsed: DataFrame) -> DataFrame:
+    """One row per file of ``parsed`` with its accepted and rejected data lines, as the register of taken files keeps it."""
+    return parsed.groupBy("file_name", "feed").agg(
+        F.min("received_at").alias("received_at"),
+        F.count_if(F.col("is_data") & F.col("reason").isNull()).cast("bigint").alias("rows_loaded"),
+        F.count_if(F.col("is_data") & F.col("reason").isNotNull()).cast("bigint").alias("rows_rejected")).select(
+        "file_name", "received_at", "feed", "rows_loaded", "rows_rejected")
+
+
+def bronze_sales_with_origin(sales: DataFrame) -> DataFrame:
+    """Earlier sales rows with the columns that tell a delivered line's origin, here unknown."""
+    kinds = {f.name: f.dataType for f in FEED_FILES.fields}
+    return sales.select(*[F.lit(None).cast(kinds[c]).alias(c) for c in PROVENANCE], *BRONZE["crm_sls_details"].fieldNames())
+
+
 def incremental_feed_load(store: TableStore, feed_lines: DataFrame, base_sales: DataFrame | None = None,
                           max_files_per_batch: int | None = None) -> DataFrame:
     """Append newly delivered sales files to bronze sales once each, in arrival order.
 
-    The registry of loaded files is committed together with the appended rows
+    The register of taken files is committed together with the appended rows
     and the quarantined lines, so a restart skips exactly the files whose
-    rows are already visible. Re-sent copies of a loaded file are ignored.
+    rows are already visible. Re-sent copies of a taken file are ignored, also
+    if the stream of the same store took it.
     """
     if base_sales is not None and not store.exists("crm_sls_details"):
-        store.replace(base_sales, "crm_sls_details", stage="base")
-    sales = feed_lines.where(F.col("file_name").contains("sales_details_"))
-    firsts = sales.groupBy("file_name").agg(F.min("received_at").alias("received_at"))
+        store.replace(bronze_sales_with_origin(base_sales), "crm_sls_details", stage="base")
+    sales = feed_lines.where(F.col("file_name").contains("sales_details_") & (feeds.feed_name("file_name") == "sales_details"))
     while True:
-        pending = firsts
-        if store.exists(LOADED_FILES):
-            pending = pending.join(store.read(LOADED_FILES).select("file_name"), "file_name", "left_anti")
-        batch = (pending.orderBy("received_at", "file_name").limit(max_files_per_batch)
-                 if max_files_per_batch else pending)
-        if batch.limit(1).count() == 0:
+        batch = untaken_files(store, sales)
+        if max_files_per_batch:
+            batch = batch.orderBy("received_at", "file_name").limit(max_files_per_batch)
+        if batch.isEmpty():
             break
-        lines = sales.join(batch.select("file_name"), "file_name", "left_semi")
-        parsed = feeds.parse_feed_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
-        per_file = parsed.where(F.col("is_data") | (F.col("line_no") == 1)).groupBy("file_name").agg(
-            F.min("received_at").alias("received_at"),
-            F.count_if(F.col("is_data") & F.col("reason").isNull()).cast("bigint").alias("rows_loaded"),
-            F.count_if(F.col("is_data") & F.col("reason").isNotNull()).cast("bigint").alias("rows_rejected"))
-        staged = [
-            ("crm_sls_details", feeds.typed_rows(parsed, "crm_sls_details")),
-            (REJECTS, feeds.rejected_lines(parsed)),
-            (LOADED_FILES, per_file),
-        ]
-        entries = []
-        for table, df in staged:
-            path, rows = store.stage(df, table)
-            entries.append({"table_name": table, "path": path, "mode": "append", "stage": "incremental",
-                            "row_count": rows})
-        store.commit(entries)
+        parsed = feeds.parse_feed_lines(sales.join(batch.select("file_name"), "file_name", "left_semi")).persist(StorageLevel.MEMORY_AND_DISK)
+        change = Transaction(store, stage="incremental")
+        change.append(feeds.typed_rows(parsed, "crm_sls_details", extra=PROVENANCE), "crm_sls_details")
+        change.append(feeds.rejected_lines(parsed), REJECTS)
+        change.append(file_register(parsed), TAKEN_FILES)
+        change.commit()
         parsed.unpersist()
         if not max_files_per_batch:
             break
-    return store.read(LOADED_FILES).select("file_name", "received_at", "rows_loaded", "rows_rejected")
+    return store.read(TAKEN_FILES).where(F.col("feed") == "sales_details").groupBy("file_name").agg(
+        F.min("received_at").alias("received_at"), F.sum("rows_loaded").alias("rows_loaded"), F.sum("rows_rejected").alias("rows_rejected"))
 
 
 # Customer upserts from weekly files.

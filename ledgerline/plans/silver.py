@@ -27,6 +27,7 @@ from ledgerline.functions.text import (
     trim_names,
 )
 from ledgerline.operators.sequence import close_intervals
+from ledgerline.sources.schemas import BRONZE_TABLES
 
 
 def stamp_load_time(df: DataFrame, run_at: str | dt.datetime = DEFAULT_RUN_AT) -> DataFrame:
@@ -34,8 +35,11 @@ def stamp_load_time(df: DataFrame, run_at: str | dt.datetime = DEFAULT_RUN_AT) -
     return df.withColumn("loaded_at", as_timestamp_literal(run_at))
 
 
-def clean_customers(df: DataFrame, run_at=DEFAULT_RUN_AT) -> DataFrame:
-    """Trim names, decode marital status and gender; ids, key and creation date unchanged."""
+def clean_customers(df: DataFrame, run_at=DEFAULT_RUN_AT, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Trim names, decode marital status and gender; ids, key and creation date unchanged.
+
+    ``keep`` names extra input columns passed through unchanged.
+    """
     return df.select(
         F.col("cst_id"), F.col("cst_key"),
         trim_names("cst_firstname").alias("cst_firstname"),
@@ -43,7 +47,7 @@ def clean_customers(df: DataFrame, run_at=DEFAULT_RUN_AT) -> DataFrame:
         decode_marital_status("cst_marital_status").alias("cst_marital_status"),
         decode_gender("cst_gendr").alias("cst_gendr"),
         F.col("cst_create_date"),
-        as_timestamp_literal(run_at).alias("loaded_at"))
+        as_timestamp_literal(run_at).alias("loaded_at"), *keep)
 
 
 def clean_products(df: DataFrame, run_at=DEFAULT_RUN_AT) -> DataFrame:
@@ -107,14 +111,8 @@ def clean_categories(df: DataFrame, run_at=DEFAULT_RUN_AT) -> DataFrame:
 def silver_tables(bronze: dict[str, DataFrame], as_of=DEFAULT_AS_OF,
                   run_at=DEFAULT_RUN_AT) -> dict[str, DataFrame]:
     """All six silver tables, named as their bronze tables."""
-    return {
-        "crm_cust_info": clean_customers(bronze["crm_cust_info"], run_at),
-        "crm_prd_info": clean_products(bronze["crm_prd_info"], run_at),
-        "crm_sls_details": clean_sales(bronze["crm_sls_details"], run_at),
-        "erp_cust_info": clean_demographics(bronze["erp_cust_info"], as_of, run_at),
-        "erp_cust_loc": clean_locations(bronze["erp_cust_loc"], run_at),
-        "erp_prd_cat": clean_categories(bronze["erp_prd_cat"], run_at),
-    }
+    silver = LazySilver(bronze, as_of, run_at)
+    return {name: silver[name] for name in BRONZE_TABLES}
 
 
 class LazySilver(dict):

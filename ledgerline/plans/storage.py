@@ -46,9 +46,13 @@ class TableStore:
 
     # Writing.
 
+    def new_path(self, table: str) -> str:
+        """A folder for ``table`` that no other write uses."""
+        return f"{self.root}/{table}/{dt.datetime.now(dt.UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+
     def stage(self, df: DataFrame, table: str, partition_by: Iterable[str] = ()) -> tuple[str, int]:
         """Write ``df`` to a new folder of ``table``; returns (path, rows written). Not yet visible."""
-        path = f"{self.root}/{table}/{dt.datetime.now(dt.UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+        path = self.new_path(table)
         obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
         writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
         parts = list(partition_by)
@@ -76,7 +80,7 @@ class TableStore:
 
     # Reading.
 
-    def _path_exists(self, path: str) -> bool:
+    def path_exists(self, path: str) -> bool:
         sc = self.spark.sparkContext
         hadoop_path = sc._jvm.org.apache.hadoop.fs.Path(path)
         return hadoop_path.getFileSystem(sc._jsc.hadoopConfiguration()).exists(hadoop_path)
@@ -84,7 +88,7 @@ class TableStore:
     def commits(self) -> DataFrame | None:
         """The commit log, or None before the first commit."""
         path = f"{self.root}/{COMMITS}"
-        if not self._path_exists(path):
+        if not self.path_exists(path):
             return None
         return self.spark.read.schema(COMMIT_SCHEMA).parquet(path)
 
@@ -119,6 +123,11 @@ class TableStore:
         reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
         return reader.parquet(*paths)
 
+    def row_count(self, table: str) -> int:
+        """Rows of the current ``table`` by the commit log."""
+        paths = set(self.current_paths(table))
+        return sum(e["row_count"] for e in self.log_entries() if e["table_name"] == table and e["path"] in paths)
+
     def exists(self, table: str) -> bool:
         return bool(self.current_paths(table))
 
@@ -137,6 +146,47 @@ class TableStore:
         return any(e["run_id"] == run_id for e in self.log_entries())
 
 
+class Transaction:
+    """Writes to several tables that become current together.
+
+    ``read`` shows the tables as they will be; other readers see none of the
+    writes before ``commit``.
+    """
+
+    def __init__(self, store: TableStore, run_id: str | None = None, stage: str | None = None):
+        self.store, self._run_id, self._stage = store, run_id, stage
+        self._entries: list[dict] = []
+
+    def _put(self, df: DataFrame, table: str, mode: str) -> None:
+        path, rows = self.store.stage(df, table)
+        self._entries.append({"table_name": table, "path": path, "mode": mode, "run_id": self._run_id, "stage": self._stage,
+                              "row_count": rows})
+
+    def replace(self, df: DataFrame, table: str) -> None:
+        self._put(df, table, "replace")
+
+    def append(self, df: DataFrame, table: str) -> None:
+        self._put(df, table, "append")
+
+    def adopt(self, path: str, table: str, row_count: int) -> None:
+        """Make files written elsewhere the contents of ``table``, without copying them."""
+        self._entries.append({"table_name": table, "path": path, "run_id": self._run_id, "stage": self._stage, "row_count": row_count})
+
+    def read(self, table: str, schema: T.StructType) -> DataFrame:
+        own = [e for e in self._entries if e["table_name"] == table]
+        replaced = any(e.get("mode", "replace") == "replace" for e in own)
+        paths = [*([] if replaced else self.store.current_paths(table)), *(e["path"] for e in own)]
+        return self.store.spark.read.schema(schema).parquet(*paths)
+
+    def added(self, table: str, schema: T.StructType) -> DataFrame:
+        """Only what this transaction wrote to ``table``."""
+        return self.store.spark.read.schema(schema).parquet(*[e["path"] for e in self._entries if e["table_name"] == table])
+
+    def commit(self) -> None:
+        if self._entries:
+            self.store.commit(self._entries)
+
+
 def full_refresh(store: TableStore, df: DataFrame, table: str, schema: T.StructType | None = None) -> int:
     """Replace ``table`` with ``df`` (cast to ``schema`` when given); the old rows stay until success."""
     if schema is not None:

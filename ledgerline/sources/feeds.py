@@ -99,10 +99,12 @@ def line_problem() -> Column:
         F.get(field_problems, 0))
 
 
-def parse_feed_lines(feed_lines: DataFrame, earliest_copy_only: bool = True, table: str | None = None) -> DataFrame:
+def parse_feed_lines(feed_lines: DataFrame, earliest_copy_only: bool = True, table: str | None = None,
+                     keep: tuple[str, ...] = ()) -> DataFrame:
     """Every line of the known feeds with its feed, bronze table, fields and reject reason.
 
     The file name tells the bronze table unless ``table`` names it for all lines.
+    ``keep`` names further columns to carry along.
 
     Columns: file_name, received_at, line_no, line, feed, bronze_table,
     is_data (line 1 is the header), _fields (the split text), reason (NULL
@@ -110,7 +112,7 @@ def parse_feed_lines(feed_lines: DataFrame, earliest_copy_only: bool = True, tab
     """
     lines = first_copies(feed_lines) if earliest_copy_only else feed_lines
     feed = feed_name("file_name")
-    tagged = lines.select("file_name", "received_at", "line_no", "line", feed.alias("feed"),
+    tagged = lines.select(*keep, "file_name", "received_at", "line_no", "line", feed.alias("feed"),
                           (F.lit(table) if table else bronze_table_of(feed)).alias("bronze_table"))
     tagged = tagged.where(F.col("bronze_table").isNotNull())
     text = F.regexp_replace("line", r"\r\z", "")

@@ -17,6 +17,17 @@ def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
+def table_states(spark: SparkSession, source_dir: str) -> tuple:
+    """Name, size and modification time of what lies in ``source_dir``, one entry per table; no table's files are listed.
+
+    A table kept as a folder counts as changed when files are added to or
+    removed from it.
+    """
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source_dir)
+    found = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
+    return tuple(sorted((f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in found))
+
+
 def read_bronze(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """One bronze table read with its declared schema (no footer inference).
 
