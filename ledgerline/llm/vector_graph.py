@@ -7,7 +7,8 @@ vector has replace it. The first neighbours come from groups of vectors on
 the same side of random planes. A query then walks the finished graph: it
 looks at the neighbours of its best ``BEAM`` vectors until no better one
 turns up or ``STEPS`` steps are done. Turns and steps are Spark joins; only ids,
-half-precision vectors and scores move.
+half-precision vectors and scores move. Equal vectors are one node of the
+graph, which stands for the smallest of their ids.
 """
 
 from __future__ import annotations
@@ -29,17 +30,23 @@ GROUP, TREES = 128, 4
 _EDGE = "id long, near long, score float"
 
 
-def _packed(vectors: DataFrame, planes: int) -> DataFrame:
-    """``(id, vector, sides)``: half-precision bytes, and the side of ``planes`` random planes for each tree."""
+def _packed(vectors: DataFrame, planes: int, largest: float) -> DataFrame:
+    """``(id, vector, sides)``: packed bytes, and the side of ``planes`` random planes for each tree.
+
+    The bytes hold a vector's own largest component, as a share of ``largest``
+    in the whole table, and its components as shares of that one in half
+    precision. So neither large nor small vectors leave the range of numbers.
+    """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [np.asarray(x, np.float32) for x in batch.column(1).to_numpy(zero_copy_only=False)]
-            sides = []
-            for row in rows:
-                normals = _normals(len(row), planes)
-                sides.append(((normals @ row > 0).reshape(TREES, planes) @ (1 << np.arange(planes))).astype(np.int64))
-            yield pa.record_batch({"id": batch.column(0), "vector": pa.array([x.astype(np.float16).tobytes() for x in rows], pa.binary()),
-                                   "sides": pa.array(sides, pa.list_(pa.int64()))})
+            packed, sides = [], []
+            for values in batch.column(1).to_numpy(zero_copy_only=False):
+                row = np.asarray(values, np.float64)
+                size = np.abs(row).max()
+                row = (row / size).astype(np.float32)
+                packed.append(np.float32(size / largest).tobytes() + row.astype(np.float16).tobytes())
+                sides.append(((_normals(len(row), planes) @ row > 0).reshape(TREES, planes) @ (1 << np.arange(planes))).astype(np.int64))
+            yield pa.record_batch({"id": batch.column(0), "vector": pa.array(packed, pa.binary()), "sides": pa.array(sides, pa.list_(pa.int64()))})
 
     return vectors.mapInArrow(pack, "id long, vector binary, sides array<long>")
 
@@ -51,7 +58,8 @@ def _normals(length: int, planes: int) -> np.ndarray:
 
 def _vectors(column: pa.Array) -> np.ndarray:
     values = column.to_pylist()
-    return np.frombuffer(b"".join(values), np.float16).reshape(len(values), -1).astype(np.float32)
+    packed = np.frombuffer(b"".join(values), np.float16).reshape(len(values), -1)
+    return packed[:, 2:].astype(np.float32) * np.ascontiguousarray(packed[:, :2]).view(np.float32)
 
 
 def _introduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,13 +167,25 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 20, id_col:
     usable = F.col(id_col).isNotNull() & finite_vectors(F.col(vector_col)) & F.exists(vector_col, lambda x: x != 0)
     rows = vectors.where(usable).select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"), queries.alias("asked"))
     rows = reliable_checkpoint(rows.groupBy("id").agg(F.min("vector").alias("vector"), F.max("asked").alias("asked")))
-    planes = max(1, int(np.ceil(np.log2(max(2, rows.count() / GROUP)))))
-    packed = reliable_checkpoint(_packed(rows.select("id", "vector"), planes))
-    wanted = packed.join(rows.where("asked").select("id"), "id")
-    found = search_graph(packed, neighbour_graph(packed), wanted, 2 * k)
-    pairs = (found.join(rows.select(F.col("id").alias("query"), F.col("vector").alias("_q")), "query")
-             .join(rows.select(F.col("id").alias("node"), F.col("vector").alias("_v")), "node"))
+    place = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
+    first = rows.withColumn("_place", place).where(F.col("_place") <= k + 1)
+    nodes = first.groupBy("vector").agg(F.array_sort(F.collect_list("id")).alias("ids"))
+    nodes = reliable_checkpoint(nodes.select(F.col("ids")[0].alias("id"), "vector", "ids"))
+    asked = reliable_checkpoint(rows.where("asked").select(F.col("id").alias("query_id"), "vector").join(nodes, "vector")
+                                .select("query_id", F.col("id").alias("query")))
+    count, largest = nodes.agg(F.count("*"), F.max(F.array_max(F.transform("vector", lambda x: F.abs(x.cast("double")))))).first()
+    planes = max(1, int(np.ceil(np.log2(max(2, count / GROUP)))))
+    packed = reliable_checkpoint(_packed(nodes.select("id", "vector"), planes, largest))
+    wanted = asked.select(F.col("query").alias("id")).distinct()
+    found = search_graph(packed, neighbour_graph(packed), packed.join(wanted, "id"), 2 * k).select("query", "node")
+    found = found.unionByName(wanted.select(F.col("id").alias("query"), F.col("id").alias("node")))
+    pairs = (found.join(nodes.select(F.col("id").alias("query"), F.col("vector").alias("_q")), "query")
+             .join(nodes.select(F.col("id").alias("node"), F.col("vector").alias("_v"), "ids"), "node"))
     product = F.aggregate(F.zip_with("_q", "_v", lambda a, b: a.cast("double") * b.cast("double")), F.lit(0.0), lambda total, x: total + x)
-    order = Window.partitionBy("query").orderBy(F.desc("score"), "node")
-    return (pairs.select("query", "node", product.alias("score")).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-            .select(F.col("query").alias("query_id"), "rank", F.col("node").alias("vec_id"), "score"))
+    near = pairs.select("query", product.alias("score"), "ids").select("query", (-F.col("score")).alias("far"), F.explode("ids").alias("vec_id"))
+    order = Window.partitionBy("query").orderBy("far", "vec_id")
+    best = near.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= k + 1)
+    lists = best.groupBy("query").agg(F.array_sort(F.collect_list(F.struct("far", "vec_id"))).alias("near"))
+    others = F.slice(F.filter("near", lambda x: x["vec_id"] != F.col("query_id")), 1, k)
+    return asked.join(lists, "query").select("query_id", F.posexplode(others).alias("place", "found")).select(
+        "query_id", (F.col("place") + 1).alias("rank"), "found.vec_id", (-F.col("found.far")).alias("score"))

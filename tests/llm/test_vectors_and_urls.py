@@ -3,6 +3,7 @@
 import datetime as dt
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.llm.url_filter import filter_captures
@@ -59,6 +60,20 @@ def test_neighbours_reach_recall(spark):
     assert nearest_neighbours(table.where("false"), F.col("vec_id") == 0).count() == 0
 
 
+@pytest.mark.parametrize("size", [1e-6, 1e6])
+def test_neighbours_of_any_size_with_ties_to_the_smaller_id(spark, size):
+    """A third of the vectors are equal; one vector is far larger than all others."""
+    rows = [(k, (np.array(v) * size).astype("f4").tolist()) for k, v in _rows(900)]
+    rows[700] = (700, (np.array(rows[700][1]) * 1000).tolist())
+    got = {}
+    for r in nearest_neighbours(spark.createDataFrame(rows, VECTORS), F.col("vec_id") % 20 == 0).orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append((r.vec_id, r.score))
+    assert sorted(got) == list(range(0, 900, 20)) and {len(found) for found in got.values()} == {20}
+    expected = {query: [i for i, _ in _best(rows, query, 20, False)] for query in got}
+    assert np.mean([len({i for i, _ in found} & set(expected[query])) / 20 for query, found in got.items()]) >= 0.9
+    assert [i for i, _ in got[20]] == expected[20]
+
+
 def test_captures_are_judged_by_the_list_of_their_day(spark):
     def day(k):
         return dt.datetime(2024, 1, 1) + dt.timedelta(days=k)
