@@ -4,6 +4,8 @@ Two models give the probability of each character after the one before it,
 one learned from random strings in every alphabet that keys are written in and
 one from ordinary identifiers and words.
 A long token is a secret when its log-likelihood ratio per character is high.
+A UUID names a thing and is no secret by itself: it is left out of a token
+before the rest is judged. One assigned to a secret's name is still found.
 Everything is a Spark SQL expression; the model is a table of fixed size.
 """
 
@@ -21,16 +23,20 @@ from ledgerline.session import reliable_checkpoint
 _ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]++)"""
 #: What every assigned value of 16 characters matches; quicker to look for.
 _LONG_VALUE = r"""[:=]\x20*["']?[A-Za-z0-9+/_.=-]{16}"""
-_TOKEN = r"[A-Za-z0-9+/_=-]{20,}+"
+_SHORTEST = 20
+_TOKEN = rf"[A-Za-z0-9+/_=-]{{{_SHORTEST},}}+"
+_UUID = r"(?i)[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}"
 BASE_KINDS = "assign", "access", "hex"
 KINDS = *BASE_KINDS, "random"
 #: Characters told apart; any other is the 0th.
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
 _SIDE = len(ALPHABET) + 1
 #: Least log-likelihood ratio per character pair of a secret.
-LEAST_RATIO = 0.7
+LEAST_RATIO = 1.2
 #: Rows learned from, per label.
 MOST_PER_LABEL = 20_000
+#: Places in a text, drawn from all of it, whose words ordinary identifiers are made of.
+PLACES_PER_TEXT = 20
 #: What keys are written in: hexadecimal in both cases, base 32, lower-case, mixed-case, base 64 and its form for URLs.
 _LOWER, _UPPER, _DIGITS = ALPHABET[:26], ALPHABET[26:52], ALPHABET[52:62]
 KEY_ALPHABETS = (_DIGITS + "abcdef", _DIGITS + "ABCDEF", _DIGITS + _UPPER, _DIGITS + _LOWER, _DIGITS + _LOWER + _UPPER,
@@ -93,28 +99,41 @@ def _drawn_strings(spark: SparkSession) -> DataFrame:
     return rows.select(F.concat(F.array_join(drawn, ""), padding).alias("value"))
 
 
-def _as_identifier(word: Column) -> Column:
-    """A word as it is or, half of the time, as part of a constant, a name, a dated slug, a path, a number or a ruled heading."""
-    draw = F.xxhash64(word, F.lit("identifier"))
-    number = F.pmod(F.xxhash64(word, F.lit("number")), F.lit(10 ** 12)).cast("string")
+def _as_identifier(words: Column) -> Column:
+    """What people write with a few words: a name, a constant, a path, a web address, a dated slug, a number or a ruled heading.
+
+    A third of the time it is the first word alone.
+    """
+    lower = F.transform(words, F.lower)
+    draw = F.xxhash64(words, F.lit("identifier"))
+    number = F.pmod(F.xxhash64(words, F.lit("number")), F.lit(10 ** 12)).cast("string")
     day = F.date_add(F.lit("1990-01-01").cast("date"), F.pmod(draw, F.lit(20_000)).cast("int"))
-    forms = [F.concat_ws("_", F.upper(word), F.upper(word)), F.concat(F.lower(word), F.initcap(word), F.substring(number, 1, 2)),
-             F.concat_ws("-", F.lower(word), day.cast("string"), F.lpad(F.substring(number, 1, 3), 4, "0")),
-             F.concat(F.lit("/"), F.lower(word), F.lit("/"), F.date_format(day, "yyyy/MM/dd"), F.lit("/"), word, F.lit("_"), F.substring(number, 1, 4)),
+    capitals = F.array_join(F.transform(words, F.initcap), "")
+    path, slug = F.array_join(lower, "/"), F.array_join(lower, "-")
+    forms = [capitals, F.concat(F.lower(words[0]), capitals, F.substring(number, 1, 1)), F.upper(F.array_join(words, "_")),
+             F.concat(F.array_join(lower, "_"), F.lit("_"), F.substring(number, 1, 4)),
+             F.concat(F.lit("/"), path, F.substring(number, 1, 1), F.lit("/"), slug), F.concat(F.lit("/"), F.array_join(words, "/"), F.lit("/"), capitals),
+             F.concat_ws("-", slug, day.cast("string"), F.lpad(F.substring(number, 1, 3), 4, "0")),
+             F.concat(F.lit("/"), lower[0], F.lit("/"), F.date_format(day, "yyyy/MM/dd"), F.lit("/"), slug, F.lit("_"), F.substring(number, 1, 4)),
              F.concat(F.date_format(day, "yyyyMMdd"), number),
-             F.concat(F.repeat(F.substring(F.lit("=-_/+"), (F.pmod(F.shiftright(draw, 40), F.lit(5)) + 1).cast("int"), F.lit(1)), 24), word)]
-    return F.coalesce(F.get(F.array(*forms), F.pmod(F.shiftright(draw, 20), F.lit(2 * len(forms))).cast("int")), word)
+             F.concat(F.repeat(F.substring(F.lit("=-_/+"), (F.pmod(F.shiftright(draw, 40), F.lit(5)) + 1).cast("int"), F.lit(1)), 24), words[0])]
+    choice, identifier = F.pmod(F.shiftright(draw, 20), F.lit(len(forms) * 3 // 2)), words[0]
+    for place, form in enumerate(forms):
+        identifier = F.when(choice == place, form).otherwise(identifier)
+    return identifier
 
 
-def labelled_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", most: int = MOST_PER_LABEL) -> DataFrame:
+def labelled_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", most: int = MOST_PER_LABEL,
+                     places_per_text: int = PLACES_PER_TEXT) -> DataFrame:
     """``(value, random)`` for learning: random strings and ordinary identifiers, each different one once.
 
     Random are secrets of known forms, values assigned to a secret's name
     that mix letters and digits, and strings drawn from the alphabets of keys;
     those found in texts count as one alphabet more, however many there are.
-    Ordinary are words of at least eight letters and identifiers made of them,
-    since a text's own strings with digits may be secrets. Looks at about
-    ``most`` documents with a secret and as many without.
+    Ordinary are words and identifiers made of up to four words that follow
+    each other, since a text's own strings with digits may be secrets. Looks at
+    about ``most`` documents with a secret and as many without, and takes words
+    from ``places_per_text`` places of each, drawn from the whole text.
     """
     text = F.col(text_col)
     marked = docs.where(text.isNotNull()).select(F.col(id_col).alias("id"), text.alias("text"),
@@ -123,14 +142,15 @@ def labelled_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     forms = F.regexp_extract_all("text", F.lit("AKIA[A-Z0-9]{12,}+|[0-9a-f]{32,}+"), F.lit(0))
     assigned = F.filter(F.regexp_extract_all("text", F.lit(_ASSIGN), F.lit(2)),
                         lambda v: (F.length(v) >= 16) & v.rlike("[0-9]") & v.rlike("[A-Za-z]"))
-    words = F.regexp_extract_all("text", F.lit(r"(?<![A-Za-z0-9+/_=-])(?!AKIA)[A-Za-z_-]{8,}+(?![A-Za-z0-9+/_=-])"), F.lit(0))
-
-    def listed(values: Column, random: bool) -> Column:
-        return F.transform(values, lambda v: F.struct(v.alias("value"), F.lit(random).alias("random")))
-
+    words = F.regexp_extract_all("text", F.lit(r"(?<![A-Za-z0-9+/_=-])(?!AKIA)[A-Za-z]{2,}+(?![A-Za-z0-9+/_=-])"), F.lit(0))
     secrets = F.when(F.col("known"), F.concat(forms, assigned)).otherwise(F.array().cast("array<string>"))
-    ordinary = F.transform(F.slice(words, 1, 20), _as_identifier)
-    seen = reliable_checkpoint(sample.select(F.inline(F.concat(listed(secrets, True), listed(ordinary, False)))).distinct())
+    taken = sample.select("id", secrets.alias("secrets"), words.alias("words"))
+    places = F.slice(F.array_sort(F.transform("words", lambda word, at: F.struct(F.xxhash64("id", at).alias("draw"), at.alias("at")))), 1, places_per_text)
+    ordinary = F.transform(places, lambda place: F.slice("words", place["at"] + 1, F.pmod(place["draw"], F.lit(3)).cast("int") + 2))
+    listed = taken.select(F.explode(F.concat(F.transform("secrets", lambda v: F.struct(F.array(v).alias("words"), F.lit(True).alias("random"))),
+                                             F.transform(ordinary, lambda v: F.struct(v.alias("words"), F.lit(False).alias("random"))))).alias("item"))
+    value = F.when(F.col("item.random"), F.col("item.words")[0]).otherwise(_as_identifier(F.col("item.words")))
+    seen = reliable_checkpoint(listed.select(value.alias("value"), "item.random").distinct())
     found = bounded_sample(seen.where("random"), "value", "random", PER_ALPHABET)
     return seen.where("not random").unionByName(found).unionByName(_drawn_strings(docs.sparkSession).withColumn("random", F.lit(True)))
 
@@ -141,9 +161,9 @@ def secret_spans(text: Column, ratios: list[float]) -> Column:
 
     def unlike_words(value: Column) -> Column:
         total = F.aggregate(_pairs(value), F.lit(0.0), lambda done, pair: done + F.get(table, pair))
-        return total >= LEAST_RATIO * (F.length(value) - 1)
+        return (F.length(value) >= _SHORTEST) & (total >= LEAST_RATIO * (F.length(value) - 1))
 
-    tokens = F.filter(find_spans(text, _TOKEN, "random", text.rlike(_TOKEN)), lambda s: unlike_words(s["value"]))
+    tokens = F.filter(find_spans(text, _TOKEN, "random", text.rlike(_TOKEN)), lambda s: F.exists(F.array(F.regexp_replace(s["value"], _UUID, "")), unlike_words))
     both = F.struct(base_secrets(text).alias("base"), tokens.alias("more"))
     joined = F.transform(F.array(both), lambda b: F.concat(b["base"], F.filter(b["more"], lambda s: ~F.exists(
         b["base"], lambda t: (s["start"] < t["end"]) & (t["start"] < s["end"])))))

@@ -279,3 +279,18 @@ def test_texts_with_few_forms_teach_to_tell_any_key_from_identifiers(spark):
 @pytest.mark.parametrize("find", [find_personal_data, near_duplicate_groups, encode_texts])
 def test_rows_of_nulls(spark, find):
     assert find(spark.createDataFrame([(None, None), (None, None)], DOCS)).count() == 2
+
+
+def test_ordinary_names_are_no_secrets(spark, sf_medium):
+    """Learns from whole documents; the names are common forms that no document holds, the keys are made up for the test."""
+    rng = random.Random(9)
+    letters = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"
+    keys = ["".join(rng.choices(alphabet, k=length)) for alphabet in (letters, letters + "+/", letters[26:]) for length in (20, 32) for _ in range(50)]
+    names = ["/usr/share/doc/python3/examples/readme", "TransactionAwareDataSourceProxy", "/shop/garden/chairs-and-tables/page/3", "DEFAULT_REQUEST_TIMEOUT_SECONDS",
+             "123e4567-e89b-12d3-a456-426614174000", "/orders/123e4567-e89b-12d3-a456-426614174000/lines", "calculateMonthlyPaymentAmount", "/news/2023/11/02/city-opens-new-library",
+             "monthly_sales_by_region_2024", "src/main/resources/templates/invoice", "UserAccountSettingsController", "backup-2025-01-31-full-0007", "/opt/app/releases/20240131/config"]
+    ratios = learn_random_strings(labelled_strings(spark.read.parquet(f"{sf_medium}/documents.parquet")))
+    found = {r.doc_id: r.spans for r in secret_report(scan_secrets(spark.createDataFrame(list(enumerate(keys + names)), DOCS), ratios)).collect()}
+    assert sum(found[k] != "" for k in range(len(keys))) >= 0.95 * len(keys)
+    assert [name for k, name in enumerate(names, len(keys)) if found[k]] == []
+    assert labelled_strings(spark.createDataFrame([], DOCS)).where("not random").count() == 0
