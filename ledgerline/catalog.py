@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline import DEFAULT_AS_OF, DEFAULT_RUN_AT
-from ledgerline.plans import checks, gold, identity, jobs, layers, profiles, reports, update
+from ledgerline.plans import checks, gold, identity, jobs, layers, profiles, recommend, reports, update
+from ledgerline.plans.silver import clean_sales
 from ledgerline.plans.storage import TableStore
 from ledgerline.plans.warehouse import Warehouse
 from ledgerline.session import work_dir
@@ -327,7 +328,6 @@ def sample_sales_by_category(spark: SparkSession, source_dir: str, per_stratum:
                              seed: int = 20260101) -> DataFrame:
     """Stratified random sample of flat sales rows, up to ``per_stratum`` per category."""
     from ledgerline.operators.sampling import with_draw_key
-    from ledgerline.plans.silver import clean_sales
     wh = _wh(spark, source_dir)
     place = F.struct("_metadata.file_path", "_metadata.row_index")
     sales = clean_sales(wh.bronze["crm_sls_details"].withColumn("_place", place), wh.run_at, keep=("_place",))
@@ -343,6 +343,18 @@ def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.customer_segments(reports.customer_rfm(_wh(spark, source_dir).sales_flat))
 
 
+def sales_by_customer_segment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales lines, customers and amount per customer segment and order year; the segments are stored first."""
+    store = job_store(spark, source_dir, "segments")
+    store.replace(customer_segments(spark, source_dir).select("customer_id", "segment"), "customer_segments")
+    return reports.sales_by_customer_segment(_wh(spark, source_dir).sales_flat, store.read("customer_segments"))
+
+
+def recommend_products(spark: SparkSession, source_dir: str, cutoff: dt.date = dt.date(2025, 4, 1)) -> DataFrame:
+    """Five products for each customer that they haven't bought yet, and whether they bought them in the next quarter."""
+    return recommend.recommend_products(job_store(spark, source_dir, "models"), _wh(spark, source_dir).silver["crm_sls_details"], cutoff)
+
+
 def impute_gender(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gender predicted from first names for customers whose gender is unknown."""
     return reports.impute_gender(_wh(spark, source_dir).silver["crm_cust_info"])
@@ -377,6 +389,14 @@ def product_validity_overlaps(spark: SparkSession, source_dir: str) -> DataFrame
     return checks.product_validity_overlaps(_wh(spark, source_dir).bronze["crm_prd_info"].unionByName(delivered))
 
 
+def sales_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the sales figures of each order month changed with the deliveries of later months."""
+    wh = _wh(spark, source_dir)
+    lines = read_feed_files(spark, source_dir).where(feeds.feed_name("file_name") == "sales_details")
+    delivered = feeds.typed_rows(feeds.parse_feed_lines(lines), "crm_sls_details", extra=("received_at",))
+    return reports.sales_restatements(wh.silver["crm_sls_details"], clean_sales(delivered, wh.run_at, keep=("received_at",)))
+
+
 # Keeping a warehouse up to date.
 
 def update_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:

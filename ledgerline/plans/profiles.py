@@ -51,7 +51,7 @@ def product_profile(silver_sales: DataFrame, product_rows: DataFrame) -> DataFra
 BUYER_FEATURES = ["log_orders", "log_recent_orders", "log_year_orders", "log_days_since", "log_days_known", "log_sales"]
 
 
-def _months_after(day: dt.date, months: int) -> dt.date:
+def months_after(day: dt.date, months: int) -> dt.date:
     """The first day of the month that lies ``months`` after the month of ``day``."""
     month = day.year * 12 + day.month - 1 + months
     return dt.date(month // 12, month % 12 + 1, 1)
@@ -59,7 +59,7 @@ def _months_after(day: dt.date, months: int) -> dt.date:
 
 def buyer_features(silver_sales: DataFrame, cutoff: dt.date) -> DataFrame:
     """What lines dated before ``cutoff`` tell about each customer, and whether the three months from then on brought an order."""
-    end, at = _months_after(cutoff, 3), F.col("sls_order_dt")
+    end, at = months_after(cutoff, 3), F.col("sls_order_dt")
     lines = silver_sales.where(F.col("sls_cust_id").isNotNull() & (at < F.lit(end)))
     orders = lines.groupBy(F.col("sls_cust_id").alias("customer_id"), "sls_ord_num", at.alias("day")).agg(F.sum("sls_sales").alias("sales"))
     before, age = F.col("day") < F.lit(cutoff), F.date_diff(F.lit(cutoff), "day")
@@ -75,7 +75,7 @@ def buyer_features(silver_sales: DataFrame, cutoff: dt.date) -> DataFrame:
 
 def learn_repeat_buyers(silver_sales: DataFrame, cutoff: dt.date) -> PipelineModel:
     """Logistic regression fitted to the last quarter before ``cutoff`` whose outcome is known by then."""
-    rows = stored(buyer_features(silver_sales, _months_after(cutoff, -3)).withColumn("label", F.col("bought").cast("double")))
+    rows = stored(buyer_features(silver_sales, months_after(cutoff, -3)).withColumn("label", F.col("bought").cast("double")))
     features = VectorAssembler(inputCols=BUYER_FEATURES, outputCol="features")
     fitted = LogisticRegression(regParam=1e-3).fit(features.transform(rows))
     return PipelineModel([features, fitted])

@@ -7,7 +7,7 @@ scan-based rank from ``operators``; none sorts a whole table in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline import DEFAULT_AS_OF
@@ -281,8 +281,7 @@ def customer_versions(customers: DataFrame) -> DataFrame:
     order = ["cst_create_date", "cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gendr"]
     distinct = (customers.where(F.col("cst_id").isNotNull() & F.col("cst_create_date").isNotNull())
                 .select("cst_id", *order).distinct())
-    scanned = ordered_scan(distinct, ["cst_id"], order, seq="version", lead={"_next_from": "cst_create_date"},
-                           few_rows_per_key=True)
+    scanned = ordered_scan(distinct, ["cst_id"], order, seq="version", lead={"_next_from": "cst_create_date"})
     return scanned.select(
         "cst_id", F.col("version").cast("int").alias("version"), "cst_key",
         trim_names("cst_firstname").alias("first_name"), trim_names("cst_lastname").alias("last_name"),
@@ -547,6 +546,32 @@ def customer_segments(rfm: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     return seg.select("customer_id", "segment", "z_recency", "z_frequency", "z_monetary")
 
 
+def sales_by_customer_segment(flat: DataFrame, segments: DataFrame) -> DataFrame:
+    """Sales lines, customers and amount per segment and order year, given ``(customer_id, segment)``."""
+    dated = flat.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+    buyers = dated.groupBy("customer_id", F.year("order_date").alias("order_year")).agg(F.count("*").alias("lines"), F.sum("sales").alias("sales"))
+    return buyers.join(segments, "customer_id").groupBy("segment", "order_year").agg(
+        F.sum("lines").cast("bigint").alias("lines"), F.count("*").alias("customers"),
+        F.coalesce(F.sum("sales"), F.lit(0)).cast("bigint").alias("sales"))
+
+
+def sales_restatements(base_sales: DataFrame, delivered_sales: DataFrame) -> DataFrame:
+    """How each order month's lines and sales grew with the deliveries of each later month.
+
+    ``base_sales`` are cleaned lines known from the start, ``delivered_sales``
+    cleaned lines with the time ``received_at`` from which they are known. Both are
+    summed by month first, so the running totals see a few rows per order month.
+    """
+    def monthly(sales: DataFrame, known_from: Column) -> DataFrame:
+        return sales.where("sls_order_dt IS NOT NULL").groupBy(month_start("sls_order_dt").alias("order_month"), known_from.alias("report_month")).agg(
+            F.count("*").alias("lines_added"), F.coalesce(F.sum("sls_sales"), F.lit(0)).cast("bigint").alias("sales_added"))
+
+    months = monthly(delivered_sales, month_start(F.col("received_at").cast("date"))).unionByName(monthly(base_sales, F.lit(None).cast("date")))
+    so_far = Window.partitionBy("order_month").orderBy(F.asc_nulls_first("report_month")).rowsBetween(Window.unboundedPreceding, 0)
+    known = months.select("*", F.sum("lines_added").over(so_far).alias("lines_known"), F.sum("sales_added").over(so_far).alias("sales_known"))
+    return known.where("report_month IS NOT NULL")
+
+
 def impute_gender(silver_customers: DataFrame) -> DataFrame:
     """Predict gender for customers without one, from first names of customers with one."""
     from ledgerline.operators.learn import predict_gender_by_name, train_gender_by_name
