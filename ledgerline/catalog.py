@@ -411,6 +411,13 @@ def compare_loads(spark: SparkSession, source_dir: str) -> DataFrame:
     return update.compare_loads(store, dict(bronze.items()), {t: store.read(t, BRONZE[t]) for t in BRONZE})
 
 
+def erase_customers(spark: SparkSession, source_dir: str, since: dt.date = dt.date(2023, 1, 1)) -> DataFrame:
+    """Customers inactive since ``since`` erased from every layer of a stored warehouse; what each table lost."""
+    store = job_store(spark, source_dir, "erasure")
+    update.start_warehouse(store, _wh(spark, source_dir).bronze)
+    return update.erase_customers(store, since)
+
+
 def daily_sales_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily totals and distinct customers of the last 30 and 365 days, from a summary that each delivery extends."""
     store = job_store(spark, source_dir, "summary")

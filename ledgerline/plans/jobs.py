@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from ledgerline import DEFAULT_AS_OF, DEFAULT_RUN_AT
 from ledgerline.plans import checks, gold
+from ledgerline.plans.erasure import REJECTS, without_erased
 from ledgerline.plans.reports import latest_records
 from ledgerline.plans.silver import silver_tables
 from ledgerline.plans.storage import TableStore, Transaction
@@ -28,7 +29,6 @@ from ledgerline.sources import feeds
 from ledgerline.sources.csv_files import read_csv_lines
 from ledgerline.sources.schemas import BRONZE, BRONZE_TABLES, FEED_FILES, SILVER
 
-REJECTS = "bronze_rejects"
 AUDIT = "_audit"
 #: Delivered files already in the bronze tables, whichever job took them.
 TAKEN_FILES = "_taken_files"
@@ -100,9 +100,9 @@ def _parsed(feed_lines: DataFrame) -> Iterator[DataFrame]:
 
 
 def _write_bronze(store: TableStore, parsed: DataFrame, run_id: str) -> None:
-    """Replace the six bronze tables and the quarantine in one commit."""
-    run_stage(store, run_id, "bronze", lambda: {**{t: feeds.typed_rows(parsed, t) for t in BRONZE_TABLES},
-                                                REJECTS: feeds.rejected_lines(parsed)}, notes={REJECTS: "quarantine"})
+    """Replace the six bronze tables and the quarantine in one commit, without customers erased from the store."""
+    tables = {**{t: feeds.typed_rows(parsed, t) for t in BRONZE_TABLES}, REJECTS: feeds.rejected_lines(parsed)}
+    run_stage(store, run_id, "bronze", lambda: {t: without_erased(store, df, t) for t, df in tables.items()}, notes={REJECTS: "quarantine"})
 
 
 def load_bronze_feeds(store: TableStore, feed_lines: DataFrame, run_id: str = "bronze") -> DataFrame:
@@ -258,8 +258,8 @@ def incremental_feed_load(store: TableStore, feed_lines: DataFrame, base_sales:
             break
         parsed = feeds.parse_feed_lines(sales.join(batch.select("file_name"), "file_name", "left_semi")).persist(StorageLevel.MEMORY_AND_DISK)
         change = Transaction(store, stage="incremental")
-        change.append(feeds.typed_rows(parsed, "crm_sls_details", extra=PROVENANCE), "crm_sls_details")
-        change.append(feeds.rejected_lines(parsed), REJECTS)
+        change.append(without_erased(store, feeds.typed_rows(parsed, "crm_sls_details", extra=PROVENANCE), "crm_sls_details"), "crm_sls_details")
+        change.append(without_erased(store, feeds.rejected_lines(parsed), REJECTS), REJECTS)
         change.append(file_register(parsed), TAKEN_FILES)
         change.commit()
         parsed.unpersist()
@@ -304,7 +304,7 @@ def customer_delta(feed_lines: DataFrame) -> DataFrame:
 
 def upsert_customers_from_feed(store: TableStore, customers: DataFrame, feed_lines: DataFrame) -> DataFrame:
     """Replace the merged customer table atomically; a rerun with the same files changes nothing."""
-    merged = merge_customers(customers, customer_delta(feed_lines))
+    merged = without_erased(store, merge_customers(customers, customer_delta(feed_lines)), "crm_cust_info")
     store.replace(merged, "crm_cust_info_merged", stage="upsert")
     return store.read("crm_cust_info_merged")
 

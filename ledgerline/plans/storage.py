@@ -8,8 +8,9 @@ all-or-nothing). Readers take, per table, the newest committed folder, plus
 every later committed append. Folders of failed attempts are never read.
 
 The store lives under a root folder that must be on a shared file system
-(see ``session.work_dir``). Old versions are kept; removing them is an
-operational decision outside these jobs.
+(see ``session.work_dir``). Old versions are kept, except where a job must not
+leave them: it then removes those that it wrote itself, and
+``older_versions`` names the others.
 """
 
 from __future__ import annotations
@@ -43,6 +44,7 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._entries: list[dict] | None = None
+        self._written: set[str] = set()
 
     # Writing.
 
@@ -53,6 +55,7 @@ class TableStore:
     def stage(self, df: DataFrame, table: str, partition_by: Iterable[str] = ()) -> tuple[str, int]:
         """Write ``df`` to a new folder of ``table``; returns (path, rows written). Not yet visible."""
         path = self.new_path(table)
+        self._written.add(path)
         obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
         writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
         parts = list(partition_by)
@@ -78,6 +81,26 @@ class TableStore:
         self.commit([{"table_name": table, "path": path, "run_id": run_id, "stage": stage, "row_count": rows}])
         return rows
 
+    # Older versions.
+
+    def older_versions(self) -> list[tuple[str, str]]:
+        """``(table, folder)`` of committed versions that are no longer part of their table and still exist."""
+        current = self._current()
+        old = {(e["table_name"], e["path"]) for e in self.log_entries() if e["path"] not in current}
+        return sorted(version for version in old if self.path_exists(version[1]))
+
+    def _current(self) -> set[str]:
+        """The folders of all tables as they are now."""
+        return {path for table in {e["table_name"] for e in self.log_entries()} for path in self.current_paths(table)}
+
+    def remove_own_older_versions(self) -> None:
+        """Delete the folders that this object wrote and that no table reads any more; those of earlier runs stay."""
+        sc = self.spark.sparkContext
+        for path in sorted(self._written - self._current()):
+            folder = sc._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(sc._jsc.hadoopConfiguration()).delete(folder, True)
+            self._written.discard(path)
+
     # Reading.
 
     def path_exists(self, path: str) -> bool:

@@ -1,4 +1,4 @@
-"""Bringing a stored warehouse up to date with what was delivered since, and comparing two loads.
+"""Bringing a stored warehouse up to date, comparing two loads, and erasing customers.
 
 Sales lines, the only table that keeps growing, are appended: a delivery's lines
 are parsed, cleaned and keyed by themselves. Master records replace the
@@ -6,10 +6,14 @@ stored rows of their key. What follows from a table is rebuilt only if the
 table got records, and earlier sales facts only if the surrogate keys of
 their customers or products changed. All tables of an update, the register
 of taken files and the quarantine become current in one commit.
+
+Erasing customers rewrites the tables that hold personal data and what follows
+from them, also in one commit.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark import StorageLevel
@@ -17,14 +21,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline import DEFAULT_AS_OF, DEFAULT_RUN_AT
-from ledgerline.functions.text import key, strip_id_prefix, strip_id_separators
-from ledgerline.plans import gold
+from ledgerline.functions.text import key
+from ledgerline.plans import erasure, gold
+from ledgerline.plans.erasure import customer_number, without_erased
 from ledgerline.plans.jobs import PROVENANCE, REJECTS, TAKEN_FILES, bronze_sales_with_origin, file_register, untaken_files
 from ledgerline.plans.silver import LazySilver, clean_sales
 from ledgerline.plans.storage import TableStore, Transaction
 from ledgerline.session import stored
 from ledgerline.sources import feeds
 from ledgerline.sources.schemas import BRONZE, BRONZE_TABLES, GOLD, SILVER
+from ledgerline.streaming.feeds import CUSTOMER_BASE, CUSTOMERS, ORIGINS
 
 SALES = "crm_sls_details"
 CUSTOMER_SOURCES = {"crm_cust_info", "erp_cust_info", "erp_cust_loc"}
@@ -33,8 +39,8 @@ PRODUCT_SOURCES = {"crm_prd_info", "erp_prd_cat"}
 
 def record_key(table: str) -> Column:
     """What identifies a master record: a delivered record replaces the stored rows with the same value."""
-    return {"crm_cust_info": F.col("cst_id"), "crm_prd_info": F.col("prd_id"), "erp_cust_info": key(strip_id_prefix("cid")),
-            "erp_cust_loc": key(strip_id_separators("cid")), "erp_prd_cat": F.col("id")}[table]
+    return {"crm_cust_info": F.col("cst_id"), "crm_prd_info": F.col("prd_id"), "erp_cust_info": customer_number("erp_cust_info"),
+            "erp_cust_loc": customer_number("erp_cust_loc"), "erp_prd_cat": F.col("id")}[table]
 
 
 def merge_records(stored: DataFrame, delivered: DataFrame, table: str) -> DataFrame:
@@ -102,13 +108,13 @@ def take_deliveries(store: TableStore, feed_lines: DataFrame, as_of=DEFAULT_AS_O
     parsed = feeds.parse_feed_lines(known.join(fresh, ["file_name", "received_at"], "left_semi"), earliest_copy_only=False)
     parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
     change = Transaction(store, stage="update")
-    change.append(feeds.rejected_lines(parsed), REJECTS)
+    change.append(without_erased(store, feeds.rejected_lines(parsed), REJECTS), REJECTS)
     change.append(file_register(parsed), TAKEN_FILES)
 
     accepted = parsed.where(F.col("is_data") & F.col("reason").isNull())
     changed = {row[0] for row in accepted.select("bronze_table").distinct().collect()}  # at most the six tables
     for table in sorted(changed - {SALES}):
-        records = feeds.typed_rows(parsed, table, extra=PROVENANCE)
+        records = without_erased(store, feeds.typed_rows(parsed, table, extra=PROVENANCE), table)
         change.replace(merge_records(store.read(table, BRONZE[table]), records, table), table)
     silver = LazySilver({t: change.read(t, BRONZE[t]) for t in BRONZE_TABLES}, as_of, run_at)
     for table in sorted(changed - {SALES}):
@@ -119,7 +125,7 @@ def take_deliveries(store: TableStore, feed_lines: DataFrame, as_of=DEFAULT_AS_O
     rekeyed = changed & CUSTOMER_SOURCES and _rekeyed(change, "dim_customer", F.col("customer_id"), "customer_key", earlier, F.col("sls_cust_id"))
     rekeyed = rekeyed or changed & PRODUCT_SOURCES and _rekeyed(change, "dim_product", key("product_number"), "product_key", earlier, key("sls_prd_key"))
     if SALES in changed:
-        change.append(feeds.typed_rows(parsed, SALES, extra=PROVENANCE), SALES)
+        change.append(without_erased(store, feeds.typed_rows(parsed, SALES, extra=PROVENANCE), SALES), SALES)
         change.append(clean_sales(change.added(SALES, BRONZE[SALES]), run_at), f"silver_{SALES}")
     if rekeyed:
         change.replace(_facts(change, change.read(f"silver_{SALES}", SILVER[SALES])), "fact_sales")
@@ -200,3 +206,55 @@ def compare_loads(store: TableStore, before: dict[str, DataFrame], after: dict[s
         keys.append(compare_tables(rows, table))
     change.commit()
     return reduce(DataFrame.unionByName, keys)
+
+
+# Erasing customers.
+
+ERASURES = "_erasures"
+
+
+def erase_customers(store: TableStore, since: dt.date, as_of=DEFAULT_AS_OF, run_at=DEFAULT_RUN_AT) -> DataFrame:
+    """``(table_name, rows_before, rows_removed, rows_blanked)``: what erasing customers has taken from each bronze table so far.
+
+    Customers without an order and without a record since ``since`` lose
+    their records in every layer, and their sales lines the customer id; sales
+    figures stay. Later loads keep them out, so a second run finds nobody and
+    changes nothing. Older versions written through ``store`` are deleted;
+    ``store.older_versions()`` lists those of earlier runs, for the
+    operator to delete.
+    """
+    customers = store.read("crm_cust_info", BRONZE["crm_cust_info"])
+    change = Transaction(store, stage="erase")
+    change.append(erasure.inactive_customers(customers, store.read(f"silver_{SALES}", SILVER[SALES]), since), erasure.ERASED_IDS)
+    ids = change.added(erasure.ERASED_IDS, erasure.ID_SCHEMA)
+    if not ids.isEmpty() or not store.exists(ERASURES):
+        change.append(erasure.numbers_of(customers, ids), erasure.ERASED_NUMBERS)
+        _erase(change, ids, change.added(erasure.ERASED_NUMBERS, erasure.NUMBER_SCHEMA), as_of, run_at)
+        change.commit()
+        store.publish_views(GOLD)
+    store.remove_own_older_versions()
+    return store.read(ERASURES).groupBy("table_name").agg(
+        F.min_by("rows_before", "erased_at").alias("rows_before"), F.sum("rows_removed").alias("rows_removed"), F.sum("rows_blanked").alias("rows_blanked"))
+
+
+def _erase(change: Transaction, ids: DataFrame, numbers: DataFrame, as_of, run_at) -> None:
+    """Rewrite all tables that name the customers, and count what each bronze table lost."""
+    store, counts = change.store, []
+    for table in (*sorted(CUSTOMER_SOURCES), SALES):
+        schema = ORIGINS if table == SALES else BRONZE[table]
+        rows = store.read(table, schema)
+        blanked = rows.join(ids, F.col("sls_cust_id") == F.col("cst_id"), "left_semi").count() if table == SALES else 0
+        change.replace(erasure.without_customers(rows, table, ids, numbers), table)
+        before = rows.count()
+        counts.append((table, before, before - change.read(table, schema).count(), blanked))
+    copies = {REJECTS: REJECTS, "crm_cust_info_merged": "crm_cust_info", CUSTOMERS: "crm_cust_info", CUSTOMER_BASE: "crm_cust_info"}
+    for name, table in copies.items():
+        if store.exists(name):
+            change.replace(erasure.without_customers(store.read(name), table, ids, numbers), name)
+    silver = LazySilver({t: change.read(t, BRONZE[t]) for t in BRONZE_TABLES}, as_of, run_at)
+    for table in (*sorted(CUSTOMER_SOURCES), SALES):
+        change.replace(silver[table], f"silver_{table}")
+    _build_dimensions(change, CUSTOMER_SOURCES)
+    change.replace(_facts(change, change.read(f"silver_{SALES}", SILVER[SALES])), "fact_sales")
+    report = store.spark.createDataFrame(counts, "table_name string, rows_before bigint, rows_removed bigint, rows_blanked bigint")
+    change.append(report.withColumn("erased_at", F.current_timestamp()), ERASURES)
