@@ -139,21 +139,24 @@ def similar_customers(silver_customers: DataFrame, silver_demographics: DataFram
     records = identity_records(silver_customers, silver_demographics).select(
         "cst_id", F.concat_ws(" ", "first_name_norm", "last_name_norm").alias("name"), "birth_date").distinct()
     members = stored(records)
-    people = stored(_smallest_two(members))
-    parts = [F.date_format("birth_date", form) for form in ("yyyy-MM-'x'", "yyyy-'x'-dd", "'x'-MM-dd")]
-
-    def keyed(fragments: Column, names: dict[str, str]) -> DataFrame:
-        held = people.withColumn("fragment", F.explode(fragments)).withColumn("date_part", F.explode(F.array(*parts)))
-        return held.select("fragment", "date_part", *[F.col(old).alias(new) for old, new in names.items()])
-
-    short = keyed(_name_fragments(), {"name": "short_name", "birth_date": "short_birth"})
-    long = keyed(_sought_fragments(), {"name": "name", "birth_date": "birth_date"})
-    pairs = short.join(long, ["fragment", "date_part"]).where("short_name <> name OR short_birth <> birth_date").select(
-        "short_name", "short_birth", "name", "birth_date").distinct()
-    pairs = pairs.withColumn("edits", F.levenshtein("short_name", "name", MAX_EDITS)).where("edits >= 0")
-    pairs = pairs.union(pairs.select("name", "birth_date", "short_name", "short_birth", "edits")).distinct()
-    others = people.select(F.col("name").alias("short_name"), F.col("birth_date").alias("short_birth"), "ids")
-    near = pairs.join(others, ["short_name", "short_birth"]).select("name", "birth_date", "edits", F.explode("ids").alias("id"))
+    people = stored(_smallest_two(members).withColumn("person", F.monotonically_increasing_id()))
+    parts = F.array(*[F.date_format("birth_date", form) for form in ("yyyy-MM-'x'", "yyyy-'x'-dd", "'x'-MM-dd")])
+
+    def keyed(fragments: Column, person: str) -> DataFrame:
+        held = people.select("person", F.explode(fragments).alias("fragment"), parts.alias("parts")).select(
+            "person", "fragment", F.explode("parts").alias("part"))
+        return held.select(F.xxhash64("fragment", "part").alias("block"), F.col("person").alias(person))
+
+    # Each person has dozens of these rows, which Spark's size estimate misses, so neither side may be broadcast.
+    found = keyed(_name_fragments(), "short").hint("merge").join(keyed(_sought_fragments(), "long"), "block").where("short <> long")
+    pairs = found.select(F.least("short", "long").alias("person"), F.greatest("short", "long").alias("other")).distinct()
+    others = people.select(F.col("person").alias("other"), F.col("name").alias("other_name"), F.col("birth_date").alias("other_birth"),
+                           F.col("ids").alias("other_ids"))
+    compared = pairs.join(people, "person").join(others, "other").where(_same_date_parts("birth_date", "other_birth") >= 2)
+    compared = compared.withColumn("edits", F.levenshtein("name", "other_name", MAX_EDITS)).where("edits >= 0")
+    sides = F.inline(F.array(F.struct("name", "birth_date", F.col("other_ids").alias("ids")),
+                             F.struct(F.col("other_name").alias("name"), F.col("other_birth").alias("birth_date"), "ids")))
+    near = compared.select("edits", sides).select("name", "birth_date", "edits", F.explode("ids").alias("id"))
     own = people.select("name", "birth_date", F.lit(0).alias("edits"), F.explode("ids").alias("id"))
     alike = near.unionByName(own).groupBy("name", "birth_date").agg(F.array_sort(F.collect_set(F.struct("edits", "id"))).alias("alike"))
     found = members.join(alike, ["name", "birth_date"]).select("cst_id", F.expr("get(filter(alike, a -> a.id <> cst_id), 0)").alias("best"))
@@ -161,6 +164,11 @@ def similar_customers(silver_customers: DataFrame, silver_demographics: DataFram
     return best.select("cst_id", F.col("best.id").alias("match_id"), F.col("best.edits").alias("edits"))
 
 
+def _same_date_parts(one: str, other: str) -> Column:
+    """How many of year, month and day two dates share."""
+    return sum((part(one) == part(other)).cast("int") for part in (F.year, F.month, F.day))
+
+
 def _smallest_two(members: DataFrame) -> DataFrame:
     """The two smallest ids of each name and birth date: whichever customer asks, one of them is another id."""
     first = members.groupBy("name", "birth_date").agg(F.min("cst_id").alias("first"))

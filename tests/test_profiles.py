@@ -83,6 +83,13 @@ def test_similar_customers_equal_brute_force(spark):
     assert got == best and {n for n, _ in best.values()} == {0, 1, 2}
 
 
+def test_name_parts_of_similar_customers_are_never_broadcast(spark, sf_small):
+    """Small tables hold many name parts, more than the driver can send to every task."""
+    silver = Warehouse(spark, sf_small).silver
+    plan = identity.similar_customers(silver["crm_cust_info"], silver["erp_cust_info"])._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [block" in plan and "BroadcastHashJoin [block" not in plan
+
+
 def test_product_profile_ranks_ties_together(spark):
     """Twelve made-up products, two of them unsold and several with equal sales, ranked over many small ranges."""
     rows = [(f"O{k}", f"p{k % 10} ", k % 4 or None, dt.date(2024, 1, 1 + k % 28), None, None, amount, 1, amount, None)
