@@ -54,6 +54,14 @@ def test_successors_outweigh_popularity(spark):
     assert recommend.recommend(nothing, *recommend.learn_products(nothing)).count() == 0
 
 
+def test_successors_travel_as_one_row_per_product(spark):
+    """Made-up products: 40 successors of one product are one row of numbers, not 40 rows for each of its buyers."""
+    popular = spark.createDataFrame([(f"P{k:02}", 100 - k, 0.01, k + 1) for k in range(41)], "product_number string, buyers long, share double, place long")
+    successors = spark.createDataFrame([("P00", f"P{k:02}", k) for k in range(1, 41)], "product_number string, successor string, followed long")
+    [row] = recommend._successor_lists(popular, successors).collect()
+    assert row.product_number == "P00" and row.found.place == list(range(2, 42)) and row.found.followed == list(range(1, 41))
+
+
 def test_segment_sales_add_up_to_all_sales(spark):
     """Made-up sales; rows without a customer or date don't count."""
     rng = random.Random(4)
