@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.session import stored
+
 
 def with_draw_key(df: DataFrame, seed: int, identity: Sequence[str], name: str = "_draw") -> DataFrame:
     """Attach the uniform key, from 0 to 1, of the row that the ``identity`` columns name."""
@@ -32,12 +34,13 @@ def stratified_sample(df: DataFrame, strata: Sequence[str], per_stratum: int, ke
     k = float(per_stratum)
     margin = F.lit(k) + F.lit(10.0) * F.sqrt(F.lit(k)) + F.lit(50.0)
     sizes = sizes.withColumn("_rate", F.least(F.lit(1.0), margin / F.col("_n")))
-    renamed = sizes.withColumnsRenamed({s: f"_s_{s}" for s in strata})
+    # Stored, so that Spark sees how few strata there are and doesn't gather each one's rows in one task to join them.
+    renamed = stored(sizes.withColumnsRenamed({s: f"_s_{s}" for s in strata}))
     joined = df.join(renamed, [df[s].eqNullSafe(renamed[f"_s_{s}"]) for s in strata])
     candidates = joined.where(F.col(key) <= F.col("_rate"))
     found = candidates.groupBy(*[F.col(s).alias(f"_f_{s}") for s in strata]).agg(
         F.count(F.lit(1)).alias("_c"))
-    short = (renamed.join(found, [renamed[f"_s_{s}"].eqNullSafe(found[f"_f_{s}"]) for s in strata], "left")
+    short = stored(renamed.join(found, [renamed[f"_s_{s}"].eqNullSafe(found[f"_f_{s}"]) for s in strata], "left")
              .where(F.coalesce(F.col("_c"), F.lit(0)) < F.least(F.col("_n"), F.lit(per_stratum)))
              .select(*[F.col(f"_s_{s}").alias(f"_t_{s}") for s in strata]))
     rescued = joined.join(short, [joined[f"_s_{s}"].eqNullSafe(short[f"_t_{s}"]) for s in strata],

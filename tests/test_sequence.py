@@ -5,6 +5,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from ledgerline.operators import sampling
 from ledgerline.operators.ranking import competition_rank, top_k_with_ties
 from ledgerline.operators.sequence import number_rows, ordered_scan
 
@@ -80,3 +81,11 @@ def test_interval_join_matches_brute_force(spark):
     expected = sorted((eid, vid) for k, d, eid in events for kk, s, x, vid in intervals
                       if k == kk and d is not None and s is not None and s <= d and (x is None or d <= x))
     assert got == expected
+
+
+def test_sampling_leaves_the_rows_of_a_stratum_spread(spark):
+    """Two strata of many rows: joining their sizes must not bring each one's rows into one task."""
+    rows = sampling.with_draw_key(spark.range(3_000_000).withColumn("half", F.col("id") % 2), 1, ["id"])
+    drawn = sampling.stratified_sample(rows, ["half"], 5, tiebreak=["id"])
+    assert "SortMergeJoin" not in drawn._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in drawn.groupBy("half").count().orderBy("half").collect()] == [(0, 5), (1, 5)]
