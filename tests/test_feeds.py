@@ -98,3 +98,19 @@ def test_random_lines_match_plain_python(spark):
             values, reason = parse_line(tables[feed], ",".join(fields) + ("\r" if cr else ""))
             assert got[name] == (reason is None), (name, fields, reason)
     check()
+
+
+def test_keeping_accepted_lines_splits_each_line_once_for_all_rules(spark, sf_small):
+    parsed = feeds.parse_feed_lines(read_feed_files(spark, sf_small), earliest_copy_only=False)
+    plan = feeds.typed_rows(parsed, "crm_sls_details")._jdf.queryExecution().optimizedPlan().toString()
+    # Once where the lines are filtered, once for the fields that are kept; the file name once for each and its table.
+    assert plan.count("split(") <= 2
+    assert plan.count("regexp_extract(") <= 3
+
+
+def test_the_feed_is_the_last_part_of_the_path(spark):
+    names = ["a/b.csv/cust_info_20250101.csv", "cust_info.csv", "x/.csv", "x/cust_info.csv/", "x/_20250101.csv", "cust_info_2025.csv", "x/cust_info.CSV"]
+    rows = spark.createDataFrame([(n,) for n in names], "file_name string").select(feeds.feed_name(), feeds.bronze_table_of(feeds.feed_name()))
+    found = [tuple(r) for r in rows.collect()]
+    assert found == [("cust_info", "crm_cust_info"), ("cust_info", "crm_cust_info"), ("", None), ("", None), ("_20250101", None),
+                     ("cust_info_2025", None), ("", None)]
