@@ -1,12 +1,13 @@
 """Delivered-file parsing against a plain-Python statement of the same rules."""
 
+import datetime as dt
 from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
 
 from ledgerline.sources import feeds
-from ledgerline.sources.schemas import BRONZE
+from ledgerline.sources.schemas import BRONZE, FEED_FILES
 from ledgerline.sources.tables import read_feed_files
 from tests.feed_rules import parse_feed
 
@@ -100,8 +101,9 @@ def test_random_lines_match_plain_python(spark):
     check()
 
 
-def test_keeping_accepted_lines_splits_each_line_once_for_all_rules(spark, sf_small):
-    parsed = feeds.parse_feed_lines(read_feed_files(spark, sf_small), earliest_copy_only=False)
+def test_keeping_accepted_lines_splits_each_line_once_for_all_rules(spark):
+    lines = spark.createDataFrame([("sales_details.csv", dt.datetime(2025, 1, 1), 1, "header")], FEED_FILES)
+    parsed = feeds.parse_feed_lines(lines, earliest_copy_only=False)
     plan = feeds.typed_rows(parsed, "crm_sls_details")._jdf.queryExecution().optimizedPlan().toString()
     # Once where the lines are filtered, once for the fields that are kept; the file name once for each and its table.
     assert plan.count("split(") <= 2
