@@ -5,6 +5,7 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerline.sources import feeds
 from ledgerline.sources.schemas import BRONZE, FEED_FILES
@@ -116,3 +117,17 @@ def test_the_feed_is_the_last_part_of_the_path(spark):
     found = [tuple(r) for r in rows.collect()]
     assert found == [("cust_info", "crm_cust_info"), ("cust_info", "crm_cust_info"), ("", None), ("", None), ("_20250101", None),
                      ("cust_info_2025", None), ("", None)]
+
+
+def test_the_quick_pattern_passes_good_lines_only(spark):
+    """Made-up lines: plain ones pass by the pattern alone; a line with a problem never does."""
+    plain = ["SO1,P1,7,20250101,20250102,20250103,10,1,10", "SO1,P1,,,,,,,", "SO1,P1,-7,1,1,1,-10,1,10"]
+    other = ["", "SO1,P1,7", "SO1,P1,7,1,1,1,1,1,1,1", "SO1,P1,7x,1,1,1,1,1,1", "SO1,P1, 7,1,1,1,1,1,1", "SO1,P1,7,1,1,1,1,1,99999999999",
+             "x" * 51 + ",P1,7,1,1,1,1,1,1", "SO1,P1,7,1,1,1,1,1,1\n", "SO1,P1,7,1,1,1,1.5,1,1", "SO1,P1,7,2147483647,1,1,1,1,1"]
+    lines = spark.createDataFrame([(x,) for x in plain + other], "line string")
+    table = F.lit("crm_sls_details")
+    got = {r.line: (r.good, r.problem) for r in lines.select(
+        "line", feeds.plainly_good(table, F.col("line")).alias("good"), feeds.line_problem(table, F.col("line")).alias("problem")).collect()}
+    assert all(got[x] == (True, None) for x in plain)
+    assert not any(got[x][0] for x in other)
+    assert [x for x in other if got[x][1] is None] == other[-1:]
