@@ -5,6 +5,9 @@ tables: released (its customer is known), waiting, or without a customer id.
 They change in the same commit as the rest of the batch, so that a restart
 neither loses nor repeats a line. Waiting lines are rewritten only by a batch
 that releases some of them; all else is appended.
+
+Customers are joined by merging: their ids fill small files, so Spark would
+otherwise send all of them through the driver with every batch.
 """
 
 from __future__ import annotations
@@ -36,13 +39,13 @@ class HoldingIngestStream(FeedIngestStream):
             base = self.base_customers.select("cst_id").where("cst_id IS NOT NULL").distinct()
             change.append(base.withColumn("known_since", F.lit(FROM_THE_START).cast("timestamp_ntz")), KNOWN)
         change.append(met, KNOWN)
-        known = change.read(KNOWN, KNOWN_SCHEMA).select(F.col("cst_id").alias("sls_cust_id")).distinct()
+        known = _ids(change.read(KNOWN, KNOWN_SCHEMA))
         named = sales.where("sls_cust_id IS NOT NULL")
         change.append(sales.where("sls_cust_id IS NULL"), NAMELESS)
         change.append(_columns(named.join(known, "sls_cust_id", "left_semi")), RELEASED)
         still = _columns(named.join(known, "sls_cust_id", "left_anti"))
         if self.store.exists(WAITING):
-            held, arrived = self.store.read(WAITING, ORIGINS), change.added(KNOWN, KNOWN_SCHEMA).select(F.col("cst_id").alias("sls_cust_id"))
+            held, arrived = self.store.read(WAITING, ORIGINS), _ids(change.added(KNOWN, KNOWN_SCHEMA))
             freed = _columns(held.join(arrived, "sls_cust_id", "left_semi"))
             if not freed.isEmpty():
                 change.append(freed, RELEASED)
@@ -62,7 +65,7 @@ class HoldingIngestStream(FeedIngestStream):
         read in any order and the first record need not be the first one read.
         """
         known = self.store.read(KNOWN, KNOWN_SCHEMA).groupBy(F.col("cst_id").alias("sls_cust_id")).agg(F.min("known_since").alias("known_since"))
-        lines = self.store.read(RELEASED, ORIGINS).join(known, "sls_cust_id")
+        lines = self.store.read(RELEASED, ORIGINS).join(known.hint("merge"), "sls_cust_id")
         return lines.select(*ORIGINS.fieldNames(), F.greatest("received_at", "known_since").alias("released_at"))
 
     def all_lines(self) -> DataFrame:
@@ -71,5 +74,9 @@ class HoldingIngestStream(FeedIngestStream):
         return self.released().unionByName(held).select("file_name", "line_no", "sls_ord_num", "sls_cust_id", "received_at", "released_at")
 
 
+def _ids(known: DataFrame) -> DataFrame:
+    return known.select(F.col("cst_id").alias("sls_cust_id")).hint("merge")
+
+
 def _columns(sales: DataFrame) -> DataFrame:
     return sales.select(*ORIGINS.fieldNames())

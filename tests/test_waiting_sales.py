@@ -63,3 +63,16 @@ def test_a_customer_releases_lines_that_wait(spark):
         waiting.append({r.sls_ord_num for r in job.waiting().collect()})
     assert waiting == [{"SO1", "SO2"}, {"SO2"}, {"SO2"}]
     assert {r.sls_ord_num: r.released_at and str(r.released_at)[:10] for r in job.all_lines().collect()} == {"SO1": "2025-01-13", "SO2": None, "SO3": None}
+
+
+def test_customers_are_never_broadcast(spark):
+    """Files of customer ids are small, but hold more ids than the driver can send to every task."""
+    line = ("a/sales_details_20250106.csv", None, 2, "SO1,P,7,20250101,20250102,20250103,10,1,10")
+    landing = tempfile.mkdtemp(prefix="landing-") + "/in"
+    base = spark.createDataFrame([(7,)], "cst_id bigint").select("cst_id", *[F.lit(None).cast(f.dataType).alias(f.name) for f in BRONZE["crm_cust_info"].fields[1:]])
+    spark.createDataFrame([line], FEED_FILES).withColumn("received_at", F.lit("2025-01-06").cast("timestamp_ntz")).write.parquet(landing)
+    job = HoldingIngestStream(spark, landing, TableStore(spark, tempfile.mkdtemp(prefix="waiting-")), base)
+    job.run_available()
+    plan = job.released()._jdf.queryExecution().executedPlan().toString()
+    assert job.released().count() == 1
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
