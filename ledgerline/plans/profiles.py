@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.text import key
@@ -124,10 +125,11 @@ def extend_summary(store: TableStore, feed_lines: DataFrame, base_sales: DataFra
     if not store.exists(SUMMARY):
         store.replace(summarise_days(clean_sales(base_sales)), SUMMARY, stage="base")
     sales = feed_lines.where(feeds.feed_name("file_name") == "sales_details")
-    fresh = untaken_files(store, sales, SUMMARISED_FILES)
+    fresh = stored(untaken_files(store, sales, SUMMARISED_FILES))
     if fresh.isEmpty():
         return
     parsed = feeds.parse_feed_lines(sales.join(fresh, ["file_name", "received_at"], "left_semi"), earliest_copy_only=False)
+    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
     days = summarise_days(clean_sales(feeds.typed_rows(parsed, "crm_sls_details")))
     merged = store.read(SUMMARY).unionByName(days).groupBy("order_date").agg(
         F.sum("lines").alias("lines"), F.sum("sales").alias("sales"), F.sum("quantity").alias("quantity"),
@@ -136,6 +138,7 @@ def extend_summary(store: TableStore, feed_lines: DataFrame, base_sales: DataFra
     change.replace(merged, SUMMARY)
     change.append(file_register(parsed), SUMMARISED_FILES)
     change.commit()
+    parsed.unpersist()
 
 
 def distinct_customers(store: TableStore, first: dt.date, last: dt.date) -> int:
@@ -144,16 +147,30 @@ def distinct_customers(store: TableStore, first: dt.date, last: dt.date) -> int:
     return days.agg(F.hll_sketch_estimate(F.hll_union_agg("customers"))).first()[0] or 0
 
 
-def daily_sales_summary(store: TableStore) -> DataFrame:
-    """The stored summary with the estimated different customers of the 30 and 365 days that end with each date.
+def _widened(sketches: DataFrame, shifts: list[int]) -> DataFrame:
+    """``(day, customers)`` in which each day's sketch also holds those of the days that lie ``shifts`` before it.
 
-    The window runs over calendar days, so one task holds it at any size of the sales table.
+    A day's few sketches are united in the order of ``shifts``, as estimates depend a little on it and reruns should agree.
     """
-    day = F.date_diff("order_date", F.lit(dt.date(1970, 1, 1)))
+    moves = F.explode(F.array(*map(F.lit, shifts))).alias("shift")
+    moved = sketches.select("day", "customers", moves).select((F.col("day") + F.col("shift")).alias("day"), F.struct("shift", "customers").alias("part"))
+    parts = moved.groupBy("day").agg(F.array_sort(F.collect_list("part")).alias("parts"))
+    united = F.reduce(F.slice("parts", 2, len(shifts)), F.col("parts")[0]["customers"], lambda held, part: F.hll_union(held, part["customers"]))
+    return parts.select("day", united.alias("customers"))
+
 
-    def within(days: int):
-        return F.hll_sketch_estimate(F.hll_union_agg("customers").over(Window.orderBy(day).rangeBetween(1 - days, 0)))
+def daily_sales_summary(store: TableStore) -> DataFrame:
+    """The stored summary with the estimated different customers of the 30 and 365 days that end with each date.
 
+    Sketches of short periods are united to longer ones: 6 days, 30, then 365.
+    Periods may overlap, as a customer met twice counts once. A day so needs 24
+    unions instead of 395, spread over many tasks.
+    """
+    summary = store.read(SUMMARY).withColumn("day", F.date_diff("order_date", F.lit(dt.date(1970, 1, 1))))
+    month = _widened(_widened(summary, list(range(6))), list(range(0, 30, 6)))
+    year = _widened(month, [*range(0, 335, 30), 335])
     nothing = F.lit(0).cast("bigint")
-    return store.read(SUMMARY).select("order_date", "lines", F.coalesce("sales", nothing).alias("sales"), F.coalesce("quantity", nothing).alias("quantity"),
-                                      within(30).alias("customers_30d"), within(365).alias("customers_365d"))
+    found = summary.select("day", "order_date", "lines", F.coalesce("sales", nothing).alias("sales"), F.coalesce("quantity", nothing).alias("quantity"))
+    for sketches, name in ((month, "customers_30d"), (year, "customers_365d")):
+        found = found.join(sketches.select("day", F.hll_sketch_estimate("customers").alias(name)), "day")
+    return found.drop("day")

@@ -120,6 +120,7 @@ def test_daily_summary_extends_by_deliveries(spark, sf_small):
         profiles.extend_summary(twice, feed, base)
     first, second = ({r.order_date: tuple(r) for r in profiles.daily_sales_summary(s).collect()} for s in (once, twice))
     assert first == second
+    assert "Window" not in profiles.daily_sales_summary(once)._jdf.queryExecution().executedPlan().toString()  # one task would hold all days
 
     from ledgerline.plans.silver import clean_sales
     from ledgerline.sources import feeds
