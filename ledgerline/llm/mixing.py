@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.session import reliable_checkpoint, stored
+from ledgerline.session import reliable_checkpoint, with_row_key
 
 #: Words as runs of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -126,7 +126,7 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", **options: object)
 
     Rows that repeat an id or have none are documents of their own.
     """
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()))
+    rows = with_row_key(docs, "_row")
     plan = mix_sources(rows, id_col=id_col, row_col="_row", **options).where("taken > 0").select(
         F.col("row").alias("_row"), F.explode("times").alias("_time"))
     return rows.join(plan, "_row").orderBy("_time", id_col, "_row").select(*docs.columns)

@@ -5,6 +5,7 @@ import random
 import re
 import zlib
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -20,6 +21,7 @@ from ledgerline.llm.personal_data import find_personal_data, personal_data_repor
 from ledgerline.llm.queries import toxicity
 from ledgerline.llm.secret_scan import labelled_strings, learn_random_strings, mask_secrets, scan_secrets, secret_report
 from ledgerline.llm.toxicity import learn_toxicity, score_toxicity
+from ledgerline.session import checkpoint_dir, with_row_key
 
 DOCS = "doc_id long, text string"
 
@@ -179,6 +181,22 @@ def test_mix_takes_repeated_rows_as_planned(spark):
     assert planned[None] and planned[1]
 
 
+def test_documents_in_files_are_not_copied_for_their_row_keys(spark, tmp_path):
+    rng = random.Random(9)
+    rows = [(k // 2, " ".join(_words(rng, 200)), "ab"[k % 2]) for k in range(400)]
+    spark.createDataFrame(rows + rows[:3], DOCS + ", source string").repartition(3).write.parquet(f"{tmp_path}/docs")
+    docs = spark.read.parquet(f"{tmp_path}/docs")
+    folder = Path(checkpoint_dir(spark).removeprefix("file:"))
+    before = set(folder.glob("stored-*"))
+    assert deduplicated(spark, docs, "").count() == len(rows)
+    assert mixed_documents(docs).distinct().count() > len(rows) / 2
+    copies = [spark.read.parquet(str(path)).columns for path in set(folder.glob("stored-*")) - before]
+    assert copies and not any("text" in columns for columns in copies)
+    keys = {r.key for r in with_row_key(docs, "key").collect()}
+    assert len(keys) == len(rows) + 3 and keys == {r.key for r in with_row_key(docs, "key").where("length(text) > 0").select("key").collect()}
+    assert with_row_key(docs.crossJoin(spark.range(2)), "key").select("key").distinct().count() == 2 * len(rows) + 6
+
+
 def _digest(spans):
     return hashlib.sha256(",".join(f"{kind}:{a}:{b}" for a, _, kind, b in sorted(spans)).encode()).hexdigest()
 
