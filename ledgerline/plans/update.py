@@ -237,16 +237,21 @@ def erase_customers(store: TableStore, since: dt.date, as_of=DEFAULT_AS_OF, run_
         F.min_by("rows_before", "erased_at").alias("rows_before"), F.sum("rows_removed").alias("rows_removed"), F.sum("rows_blanked").alias("rows_blanked"))
 
 
+def _rows_and_named(rows: DataFrame) -> tuple[int, int]:
+    """Number of rows, and of sales lines that name a customer (0 for other tables)."""
+    named = F.count("sls_cust_id") if "sls_cust_id" in rows.columns else F.lit(0)
+    return tuple(rows.agg(F.count("*"), named).head())
+
+
 def _erase(change: Transaction, ids: DataFrame, numbers: DataFrame, as_of, run_at) -> None:
     """Rewrite all tables that name the customers, and count what each bronze table lost."""
     store, counts = change.store, []
     for table in (*sorted(CUSTOMER_SOURCES), SALES):
         schema = ORIGINS if table == SALES else BRONZE[table]
         rows = store.read(table, schema)
-        blanked = rows.join(ids, F.col("sls_cust_id") == F.col("cst_id"), "left_semi").count() if table == SALES else 0
         change.replace(erasure.without_customers(rows, table, ids, numbers), table)
-        before = rows.count()
-        counts.append((table, before, before - change.read(table, schema).count(), blanked))
+        (before, named), (after, still_named) = _rows_and_named(rows), _rows_and_named(change.read(table, schema))
+        counts.append((table, before, before - after, named - still_named))
     copies = {REJECTS: REJECTS, "crm_cust_info_merged": "crm_cust_info", CUSTOMERS: "crm_cust_info", CUSTOMER_BASE: "crm_cust_info"}
     for name, table in copies.items():
         if store.exists(name):

@@ -82,3 +82,10 @@ def test_versions_of_earlier_runs_are_listed_not_deleted(spark, odd_dir):
     store = TableStore(spark, root)
     update.erase_customers(store, SINCE)
     assert {"crm_cust_info", "dim_customer", "silver_erp_cust_loc"} <= {table for table, _ in store.older_versions()}
+
+
+def test_lines_that_name_a_customer_are_counted_without_a_join(spark):
+    lines = spark.createDataFrame([("o1", 7), ("o1", 7), ("o2", None)], "sls_ord_num string, sls_cust_id long")
+    assert update._rows_and_named(lines) == (3, 2)
+    assert update._rows_and_named(lines.select("sls_ord_num")) == (3, 0)
+    assert update._rows_and_named(lines.where("false")) == (0, 0)
